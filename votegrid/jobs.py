@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votegrid.plans import crosstab
+from votegrid.plans import canvass, crosstab
 from votegrid.sources.tables import read_table
 
 
@@ -33,3 +33,78 @@ def voter_crosstab_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_voter_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crosstab.approx_voter_crosstab(*_t(spark, tables_dir, "voters",
                                               "voter_districts", "vote_history"))
+
+
+# --- canvass ----------------------------------------------------------------
+
+
+# The as-of date the stored canvass reports are computed for.
+CANVASS_AS_OF = "2022-11-01"
+
+
+def turf_universe_counts(spark, tables_dir):
+    return canvass.universe_counts(*_t(spark, tables_dir, "canvass_universe",
+                                       "precinct_districts"))
+
+
+def turf_attempt_counts(spark, tables_dir):
+    return canvass.attempt_counts(*_t(spark, tables_dir, "contact_attempts"))
+
+
+def turf_door_knocks(spark, tables_dir):
+    u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
+                 "contact_attempts")
+    return canvass.door_knocks(u, p, a, as_of=CANVASS_AS_OF)
+
+
+def turf_saturation(spark, tables_dir):
+    u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
+                 "contact_attempts")
+    return canvass.turf_saturation(u, p, a, as_of=CANVASS_AS_OF)
+
+
+def turf_saturation_by_region(spark, tables_dir):
+    u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
+                 "contact_attempts")
+    return canvass.turf_saturation(u, p, a, as_of=CANVASS_AS_OF, match_region=True)
+
+
+def turf_passes(spark, tables_dir):
+    return canvass.turf_passes(*_t(spark, tables_dir, "contact_attempts"))
+
+
+def universes_by_state(spark, tables_dir):
+    return canvass.universes_by_state(*_t(spark, tables_dir, "canvass_universe",
+                                          "universe_plan"))
+
+
+def precinct_saturation(spark, tables_dir):
+    return canvass.precinct_saturation(*_t(spark, tables_dir, "canvass_universe",
+                                           "contact_attempts"))
+
+
+def daily_door_progress(spark, tables_dir):
+    return canvass.daily_door_progress(*_t(spark, tables_dir, "contact_attempts"))
+
+
+def precinct_hourly_knocks(spark, tables_dir):
+    u, a = _t(spark, tables_dir, "canvass_universe", "contact_attempts")
+    return canvass.precinct_hourly_knocks(u, a, as_of=CANVASS_AS_OF)
+
+
+def approx_people_attempted(spark, tables_dir):
+    return canvass.approx_people_attempted(*_t(spark, tables_dir, "contact_attempts"))
+
+
+def contact_repeat_audit(spark, tables_dir):
+    return canvass.contact_repeat_audit(*_t(spark, tables_dir, "contact_attempts"))
+
+
+def attempts_outside_universe(spark, tables_dir):
+    return canvass.attempts_outside_universe(*_t(spark, tables_dir, "contact_attempts",
+                                                 "canvass_universe"))
+
+
+def universe_precincts_unmatched(spark, tables_dir):
+    return canvass.universe_precincts_unmatched(*_t(spark, tables_dir, "canvass_universe",
+                                                    "precinct_districts"))
