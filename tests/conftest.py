@@ -19,13 +19,10 @@ def spark():
     session = build_session(
         master="local[8]", app_name="votegrid-tests", shuffle_partitions=8,
         extra_conf={"spark.ui.enabled": "false",
+                    "spark.checkpoint.dir": tempfile.mkdtemp(prefix="votegrid-tests-"),
                     "spark.driver.memory": "8g",
                     "spark.sql.execution.arrow.pyspark.enabled": "true"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="votegrid-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
 

@@ -68,7 +68,7 @@ def pad_code(code: ColumnOrName, width: int = 2, pad: str = "0") -> Column:
 
 def is_digits(code: ColumnOrName, width: int) -> Column:
     """True when the text is exactly ``width`` ASCII digits; null is false."""
-    return F.coalesce(_col(code).rlike(f"^[0-9]{{{width}}}$"), F.lit(False))
+    return F.coalesce(_col(code).rlike(rf"\A[0-9]{{{width}}}\z"), F.lit(False))
 
 
 # --- labels ---------------------------------------------------------------

@@ -8,10 +8,15 @@ working folder (see :mod:`votegrid.session`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from votegrid.plans import canvass, crosstab
-from votegrid.sources.tables import read_table
+from votegrid.plans import canvass, census, checks, crosstab, registration
+from votegrid.session import run_folder, stable_folder
+from votegrid.sources.sinks import materialize_table
+from votegrid.sources.tables import SCHEMAS, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -108,3 +113,208 @@ def attempts_outside_universe(spark, tables_dir):
 def universe_precincts_unmatched(spark, tables_dir):
     return canvass.universe_precincts_unmatched(*_t(spark, tables_dir, "canvass_universe",
                                                     "precinct_districts"))
+
+
+# --- census mart --------------------------------------------------------------
+
+def _mart_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Stored mart tables of one input folder, replaced by each rebuild."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return stable_folder(spark, f"mart-{digest}")
+
+
+def _store(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
+           sort_by=(), key=()) -> DataFrame:
+    path = f"{_mart_folder(spark, tables_dir)}/{name}"
+    materialize_table(df, path, sort_by=sort_by, key=key)
+    return spark.read.parquet(path)
+
+
+def _counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The county lookup with every code kept as text."""
+    raw = read_table(spark, tables_dir, "fips_counties")
+    return raw.select(*[F.col(f.name).cast("string") for f in SCHEMAS["fips_counties"].fields])
+
+
+def _block_cw(spark, tables_dir):
+    return census.block_crosswalk(census.census_blocks(read_table(spark, tables_dir,
+                                                                  "block_districts")),
+                                  _counties(spark, tables_dir))
+
+
+def _bg_cw(spark, tables_dir):
+    return census.blockgroup_crosswalk(_block_cw(spark, tables_dir))
+
+
+def _cvap_race(spark, tables_dir):
+    return census.cvap_by_race(read_table(spark, tables_dir, "cvap_lines"))
+
+
+def _cvap_district(spark, tables_dir):
+    return census.cvap_by_district(_cvap_race(spark, tables_dir), _bg_cw(spark, tables_dir))
+
+
+def _voters(spark, tables_dir):
+    return read_table(spark, tables_dir, "voters")
+
+
+def census_blocks(spark, tables_dir):
+    return census.census_blocks(read_table(spark, tables_dir, "block_districts"))
+
+
+def block_crosswalk(spark, tables_dir):
+    return _store(spark, tables_dir, "block_crosswalk", _block_cw(spark, tables_dir),
+                  *checks.MART_LAYOUT["block_crosswalk"])
+
+
+def blockgroup_crosswalk(spark, tables_dir):
+    return _store(spark, tables_dir, "blockgroup_crosswalk", _bg_cw(spark, tables_dir),
+                  *checks.MART_LAYOUT["blockgroup_crosswalk"])
+
+
+def cvap_by_race(spark, tables_dir):
+    return _store(spark, tables_dir, "cvap_by_race", _cvap_race(spark, tables_dir),
+                  *checks.MART_LAYOUT["cvap_by_race"])
+
+
+def cvap_by_district(spark, tables_dir):
+    return _store(spark, tables_dir, "cvap_by_district", _cvap_district(spark, tables_dir),
+                  *checks.MART_LAYOUT["cvap_by_district"])
+
+
+def apportion_population_loss(spark, tables_dir):
+    return census.apportion_population_loss(_cvap_race(spark, tables_dir),
+                                            _bg_cw(spark, tables_dir))
+
+
+def blockgroup_split_summary(spark, tables_dir):
+    return census.blockgroup_split_summary(_bg_cw(spark, tables_dir))
+
+
+def block_id_format_check(spark, tables_dir):
+    return census.block_id_format_check(read_table(spark, tables_dir, "block_districts"))
+
+
+def county_lookup_width_check(spark, tables_dir):
+    return census.county_lookup_width_check(read_table(spark, tables_dir, "fips_counties"))
+
+
+def voters_by_race_probability(spark, tables_dir):
+    return _store(spark, tables_dir, "voters_by_race_probability",
+                  registration.voters_by_race_probability(_voters(spark, tables_dir)),
+                  *checks.MART_LAYOUT["voters_by_race_probability"])
+
+
+def precinct_expected_voters(spark, tables_dir):
+    return registration.precinct_expected_voters(_voters(spark, tables_dir))
+
+
+def district_race_totals(spark, tables_dir):
+    return registration.district_race_totals(_voters(spark, tables_dir))
+
+
+def pivot_domains(spark, tables_dir):
+    return registration.pivot_domains(_voters(spark, tables_dir))
+
+
+def district_profile_long(spark, tables_dir):
+    return registration.district_profile_long(_voters(spark, tables_dir))
+
+
+def district_pivot(spark, tables_dir):
+    return registration.district_pivot(_voters(spark, tables_dir))
+
+
+def registration_fact_core(spark, tables_dir):
+    core = registration.registration_fact_core(_cvap_district(spark, tables_dir),
+                                               _voters(spark, tables_dir))
+    return _store(spark, tables_dir, "registration_fact_core", core,
+                  ["statecode", "congressionaldistrict"])
+
+
+def registration_fact(spark, tables_dir):
+    return registration.registration_fact(_cvap_district(spark, tables_dir),
+                                          registration.district_pivot(_voters(spark, tables_dir)))
+
+
+def registration_rate_by_district(spark, tables_dir):
+    core = registration.registration_fact_core(_cvap_district(spark, tables_dir),
+                                               _voters(spark, tables_dir))
+    return registration.registration_rate_by_district(core)
+
+
+# --- mart assertions ----------------------------------------------------------
+
+def block_crosswalk_checks(spark, tables_dir):
+    return checks.block_crosswalk_checks(_block_cw(spark, tables_dir))
+
+
+def blockgroup_crosswalk_checks(spark, tables_dir):
+    return checks.blockgroup_crosswalk_checks(_bg_cw(spark, tables_dir))
+
+
+def cvap_by_race_checks(spark, tables_dir):
+    return checks.cvap_by_race_checks(_cvap_race(spark, tables_dir),
+                                      read_table(spark, tables_dir, "cvap_lines"))
+
+
+def cvap_by_district_checks(spark, tables_dir):
+    return checks.cvap_by_district_checks(_cvap_district(spark, tables_dir),
+                                          _cvap_race(spark, tables_dir))
+
+
+def race_probability_checks(spark, tables_dir):
+    v = _voters(spark, tables_dir)
+    return checks.race_probability_checks(registration.voters_by_race_probability(v), v)
+
+
+def district_pivot_checks(spark, tables_dir):
+    v = _voters(spark, tables_dir)
+    return checks.district_pivot_checks(registration.district_race_totals(v),
+                                        registration.voters_by_race_probability(v), v)
+
+
+def registration_fact_checks(spark, tables_dir):
+    v = _voters(spark, tables_dir)
+    district = _cvap_district(spark, tables_dir)
+    return checks.registration_fact_checks(
+        registration.registration_fact_core(district, v), district)
+
+
+def _build(spark, tables_dir, target):
+    return checks.build_mart(spark, read_table(spark, tables_dir, "block_districts"),
+                             _counties(spark, tables_dir),
+                             read_table(spark, tables_dir, "cvap_lines"),
+                             _voters(spark, tables_dir), target)
+
+
+def mart_quality_report(spark, tables_dir):
+    target = _mart_folder(spark, tables_dir)
+    mart, _ = _build(spark, tables_dir, target)
+    report = checks.mart_quality_report(mart, read_table(spark, tables_dir, "cvap_lines"),
+                                        _voters(spark, tables_dir))
+    path = f"{target}/mart_quality_report"
+    materialize_table(report.coalesce(1), path)
+    return spark.read.parquet(path)
+
+
+def census_mart_build(spark, tables_dir):
+    """Build the mart into a fresh folder; one row per stored table, in
+    build order, with its row count and its failed assertions."""
+    target = run_folder(spark, "census-mart")
+    mart, rows = _build(spark, tables_dir, target)
+    report = checks.mart_quality_report(mart, read_table(spark, tables_dir, "cvap_lines"),
+                                        _voters(spark, tables_dir))
+    materialize_table(report.coalesce(1), f"{target}/mart_quality_report")
+    stored = spark.read.parquet(f"{target}/mart_quality_report")
+    failed = stored.groupBy("model").agg(F.count(F.lit(1)).alias("rules"),
+                                         F.count_if(~F.col("passed")).alias("failed_rules"))
+    manifest = spark.createDataFrame(
+        [(i + 1, name, n, f"{target}/{name}") for i, (name, n) in enumerate(rows.items())],
+        "step int, table string, rows bigint, path string")
+    return (manifest.join(failed, manifest["table"] == failed["model"], "left")
+            .select("step", "table", "rows",
+                    F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"),
+                    F.coalesce("failed_rules", F.lit(0)).cast("bigint").alias("failed_rules"),
+                    "path")
+            .orderBy("step"))

@@ -48,16 +48,19 @@ def build_session(master: str | None = None, app_name: str = "votegrid",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, reports and streaming progress.
 
-    It is the session's ``spark.checkpoint.dir``, which a cluster points at
-    shared storage. Only when the session names none (a local run) is a fresh
-    local folder created and registered as the checkpoint folder.
+    It is the session's checkpoint folder: ``spark.checkpoint.dir`` as the
+    cluster configures it (shared storage), or one set earlier with
+    ``SparkContext.setCheckpointDir``. Only when neither exists (a local
+    run) is a fresh local folder created and registered as the checkpoint
+    folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="votegrid-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        local = tempfile.mkdtemp(prefix="votegrid-")
+        log.warning("no checkpoint folder is configured; using local folder %s", local)
+        sc.setCheckpointDir(local)
+        root = sc.getCheckpointDir() or local
     return root.rstrip("/")
 
 
