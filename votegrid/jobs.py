@@ -8,12 +8,14 @@ working folder (see :mod:`votegrid.session`).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegrid.plans import canvass, census, checks, crosstab, registration
+from votegrid.plans import (canvass, census, checks, crosstab, extracts, lists,
+                            registration, tracker)
 from votegrid.session import run_folder, stable_folder
 from votegrid.sources.sinks import materialize_table
 from votegrid.sources.tables import SCHEMAS, read_table
@@ -318,3 +320,60 @@ def census_mart_build(spark, tables_dir):
                     F.coalesce("failed_rules", F.lit(0)).cast("bigint").alias("failed_rules"),
                     "path")
             .orderBy("step"))
+
+
+# --- lists, extracts and the tracker refresh ------------------------------------
+
+def _reports_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return stable_folder(spark, f"reports-{digest}/{name}")
+
+
+def threshold_lists(spark, tables_dir):
+    return lists.threshold_lists(read_table(spark, tables_dir, "canvass_universe"))
+
+
+def threshold_list_export(spark, tables_dir):
+    return lists.export_threshold_lists(spark, read_table(spark, tables_dir, "canvass_universe"),
+                                        _reports_folder(spark, tables_dir, "upload-lists"))
+
+
+def approx_score_quantiles(spark, tables_dir):
+    return lists.approx_score_quantiles(read_table(spark, tables_dir, "canvass_universe"))
+
+
+def table_extract(spark, tables_dir):
+    return extracts.table_extract(read_table(spark, tables_dir, "precinct_districts"),
+                                  _reports_folder(spark, tables_dir, "extracts"),
+                                  "precinct_districts", n=10)
+
+
+# Door attempts and people reached per state, as a warehouse query with
+# bound parameters.
+DOOR_ATTEMPTS_BY_STATE_SQL = """
+SELECT statecode,
+       count(DISTINCT avccid) AS door_attempts,
+       count(DISTINCT dwid) AS people_attempted
+FROM contact_attempts
+WHERE array_contains(:door_types, contacttypeid) AND datecanvassed >= :start
+GROUP BY statecode
+"""
+
+
+def warehouse_query_extract(spark, tables_dir):
+    read_table(spark, tables_dir, "contact_attempts").createOrReplaceTempView("contact_attempts")
+    params = {"door_types": F.array(*[F.lit(t) for t in canvass.DOOR_CONTACT_TYPES]),
+              "start": F.lit(dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc))}
+    return extracts.warehouse_extract(spark, DOOR_ATTEMPTS_BY_STATE_SQL,
+                                      _reports_folder(spark, tables_dir, "extracts"),
+                                      "door_attempts_by_state", params)
+
+
+def turf_tracker_refresh(spark, tables_dir):
+    """Refresh the three tracker tabs; return the stored saturation tab."""
+    u, p, a, plan = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
+                       "contact_attempts", "universe_plan")
+    target = _reports_folder(spark, tables_dir, "turf-tracker")
+    tracker.refresh_turf_tracker(u, p, a, plan, target, as_of=CANVASS_AS_OF)
+    return (spark.read.parquet(f"{target}/{tracker.SATURATION_TAB}")
+            .orderBy(*[F.asc_nulls_last(c) for c in ("state", "region", "uniqueprecinctcode")]))

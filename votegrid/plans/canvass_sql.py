@@ -177,3 +177,11 @@ WHERE u.is_canvassable = 1
                   WHERE p.statecode = u.statecode AND p.uniqueprecinctcode = u.uniqueprecinctcode)
 GROUP BY ALL
 """
+
+DOOR_ATTEMPTS_BY_STATE_SQL = f"""
+SELECT statecode, count(DISTINCT avccid) AS door_attempts,
+  count(DISTINCT dwid) AS people_attempted
+FROM contact_attempts
+WHERE contacttypeid IN {_DOORS} AND datecanvassed >= {_START}
+GROUP BY statecode
+"""

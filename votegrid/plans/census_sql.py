@@ -335,3 +335,12 @@ SELECT model, rule, failures, failures = 0 AS passed FROM (
          CVAP_BY_DISTRICT_CHECKS_SQL, RACE_PROBABILITY_CHECKS_SQL, DISTRICT_PIVOT_CHECKS_SQL,
          REGISTRATION_FACT_CHECKS_SQL])}) r
 """
+
+THRESHOLD_LISTS_SQL = """
+SELECT t.threshold::INTEGER AS threshold, 'Latinx List > ' || t.threshold AS list_name,
+  u.vb_smartvan_id, u.latino_combined_field_score
+FROM canvass_universe u
+JOIN range(1, 15) t(threshold) ON u.latino_combined_field_score >= t.threshold
+WHERE u.record_state = 'GA' AND u.vb_smartvan_id IS NOT NULL
+  AND u.latino_combined_field_score IS NOT NULL
+"""

@@ -53,21 +53,24 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_report(df: DataFrame, target: str, tab: str,
+def publish_report(df: DataFrame, target: str, tab: str, fmt: str = "parquet",
                    audit_rows: int = 5) -> int:
-    """Replace report tab ``tab`` under ``target`` with ``df`` as CSV.
+    """Replace report tab ``tab`` under ``target`` with ``df``.
 
-    Values are written as computed (no reformatting). Logs the row count and
-    the first ``audit_rows`` rows, read back from what was written.
+    Parquet (the default) stores values exactly as computed; ``fmt='csv'``
+    writes header-led text for spreadsheet tools. The row count is observed
+    during the write; it and the first ``audit_rows`` rows, read back from
+    what was written, are logged.
     """
     path = f"{target.rstrip('/')}/{tab}"
     obs = Observation()
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").format(fmt).option("header", True).save(path))
     rows = int(obs.get["rows"])
     log.info("%s: %d rows found.", tab, rows)
     if audit_rows and rows:
-        head = df.sparkSession.read.option("header", True).csv(path).take(audit_rows)
+        head = (df.sparkSession.read.format(fmt).option("header", True).load(path)
+                .take(audit_rows))
         log.info("%s: first rows %s", tab, [r.asDict() for r in head])
     return rows
 
