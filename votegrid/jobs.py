@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from votegrid.plans import (canvass, census, checks, crosstab, extracts, lists,
                             registration, tracker)
 from votegrid.session import run_folder, stable_folder
 from votegrid.sources.sinks import materialize_table
-from votegrid.sources.tables import SCHEMAS, read_table
+from votegrid.sources.tables import SCHEMAS, read_table, table_path
+from votegrid.streaming import contact_stream as cs
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -377,3 +379,96 @@ def turf_tracker_refresh(spark, tables_dir):
     tracker.refresh_turf_tracker(u, p, a, plan, target, as_of=CANVASS_AS_OF)
     return (spark.read.parquet(f"{target}/{tracker.SATURATION_TAB}")
             .orderBy(*[F.asc_nulls_last(c) for c in ("state", "region", "uniqueprecinctcode")]))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _contact_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact log of ``tables_dir`` as a stream: the table's folder, or,
+    when the table is a single file, its parent folder filtered to it."""
+    path = table_path(tables_dir, "contact_attempts")
+    if "://" not in path and os.path.isfile(path):
+        return cs.contact_log_stream(spark, os.path.dirname(path), os.path.basename(path))
+    return cs.contact_log_stream(spark, path)
+
+
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    materialize_table(df, path)
+    return spark.read.parquet(path)
+
+
+def contact_log_ingest(spark, tables_dir):
+    run = run_folder(spark, "contact-log-ingest")
+    cs.ingest_contact_log(_contact_log(spark, tables_dir), f"{run}/table", f"{run}/progress")
+    return spark.read.parquet(f"{run}/table")
+
+
+def _keep_current(spark, name, counts, report):
+    run = run_folder(spark, name)
+    cs.keep_report_current(counts, report, f"{run}/report", f"{run}/progress")
+    return spark.read.parquet(f"{run}/report")
+
+
+def turf_attempt_counts_stream(spark, tables_dir):
+    counts = cs.fact_counts(cs.attempt_facts(_contact_log(spark, tables_dir)))
+    return _keep_current(spark, "attempt-counts-stream", counts, cs.attempt_counts_from)
+
+
+def _knock_inputs(spark, tables_dir, run):
+    u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
+    people = _stored(spark, cs.knock_people(u, p), f"{run}/universe_people")
+    doors = _stored(spark, cs.universe_doors(people), f"{run}/universe_doors")
+    return people, doors
+
+
+def turf_door_knocks_stream(spark, tables_dir):
+    people, doors = _knock_inputs(spark, tables_dir, run_folder(spark, "knock-inputs"))
+    counts = cs.fact_counts(cs.knock_facts(_contact_log(spark, tables_dir), people,
+                                           as_of=CANVASS_AS_OF))
+    return _keep_current(spark, "door-knocks-stream", counts,
+                         lambda c: cs.door_knocks_from(c, doors))
+
+
+def turf_saturation_stream(spark, tables_dir):
+    inputs = run_folder(spark, "saturation-inputs")
+    people, doors = _knock_inputs(spark, tables_dir, inputs)
+    u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
+    univ = _stored(spark, canvass.universe_counts(u, p), f"{inputs}/universe_counts")
+    log = _contact_log(spark, tables_dir)
+    facts = cs.attempt_facts(log).unionByName(cs.knock_facts(log, people, as_of=CANVASS_AS_OF))
+    return _keep_current(
+        spark, "saturation-stream", cs.fact_counts(facts),
+        lambda c: canvass.combine_saturation(univ, cs.attempt_counts_from(c),
+                                             cs.door_knocks_from(c, doors))).orderBy(
+        *[F.asc_nulls_last(c) for c in ("state", "region", "uniqueprecinctcode")])
+
+
+def turf_passes_stream(spark, tables_dir):
+    return _keep_current(spark, "passes-stream", cs.pass_counts(_contact_log(spark, tables_dir)),
+                         lambda c: c).orderBy(
+        *[F.asc_nulls_last(k) for k in ("statecode", "region", "uniqueprecinctcode")])
+
+
+def daily_door_progress_stream(spark, tables_dir):
+    return _keep_current(spark, "daily-progress-stream",
+                         cs.day_counts(_contact_log(spark, tables_dir)), cs.daily_progress_from)
+
+
+# Lateness allowance of the hourly knock stream: an hour closes once the
+# stream has reached hours this far past it.
+HOURLY_KNOCK_LATENESS = "6 hours"
+
+
+def hourly_knocks_watermarked(spark, tables_dir):
+    run = run_folder(spark, "hourly-knocks")
+    u = read_table(spark, tables_dir, "canvass_universe")
+    households = _stored(spark, canvass.canvassable(u)
+                         .where(F.col("van_door_hhid").isNotNull())
+                         .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"),
+                         f"{run}/households")
+    hourly = cs.hourly_knocks_watermarked(_contact_log(spark, tables_dir), households,
+                                          HOURLY_KNOCK_LATENESS)
+    writer = hourly.writeStream.format("parquet").outputMode("append").option(
+        "path", f"{run}/report")
+    cs.run_available(writer, f"{run}/progress")
+    return spark.read.parquet(f"{run}/report")
