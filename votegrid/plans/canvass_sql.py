@@ -185,3 +185,7 @@ FROM contact_attempts
 WHERE contacttypeid IN {_DOORS} AND datecanvassed >= {_START}
 GROUP BY statecode
 """
+
+CONTACT_LOG_DEDUPLICATED_SQL = """
+SELECT DISTINCT * FROM contact_attempts
+"""
