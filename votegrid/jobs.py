@@ -237,8 +237,8 @@ def registration_fact_core(spark, tables_dir):
 
 
 def registration_fact(spark, tables_dir):
-    return registration.registration_fact(_cvap_district(spark, tables_dir),
-                                          registration.district_pivot(_voters(spark, tables_dir)))
+    return registration.registration_fact_from_voters(_cvap_district(spark, tables_dir),
+                                                      _voters(spark, tables_dir))
 
 
 def registration_rate_by_district(spark, tables_dir):

@@ -123,11 +123,12 @@ def pivot_domains(voters: DataFrame,
             .orderBy(order[F.col("dimension")], "value"))
 
 
-def _district_dimension_rows(voters: DataFrame, pad: str,
-                             dimensions: Sequence[str]) -> DataFrame:
-    """Per district, dimension combination and race class: the measures."""
+def _district_dimension_rows(voters: DataFrame, pad: str, dimensions: Sequence[str],
+                             keys: Sequence[str] = DISTRICT_KEYS) -> DataFrame:
+    """Per group of ``keys``, dimension combination and race class: the
+    measures."""
     base = _padded_districts(living_registered(voters), pad)
-    return expected_by_class(base, DISTRICT_KEYS + list(dimensions))
+    return expected_by_class(base, list(keys) + list(dimensions))
 
 
 def district_profile_long(voters: DataFrame, pad: str = "0",
@@ -181,6 +182,21 @@ def registration_fact(cvap_district: DataFrame, pivot: DataFrame) -> DataFrame:
     return join_on_fields(cvap_district, _voter_groups(pivot, metrics), FACT_KEYS, how="left")
 
 
+def registration_fact_from_voters(cvap_district: DataFrame, voters: DataFrame,
+                                  pad: str = "0",
+                                  domains: Mapping[str, Sequence[str]] | None = None,
+                                  dimensions: Sequence[str] = PIVOT_DIMENSIONS) -> DataFrame:
+    """:func:`registration_fact` without building the district pivot first:
+    the voter metrics are pivoted directly at the fact table's grain, which
+    gives the same sums from far fewer rows."""
+    if domains is None:
+        domains = collect_domains(living_registered(voters), dimensions)
+    grain = [k for k in FACT_KEYS if k not in RACE_KEYS]
+    rows = _district_dimension_rows(voters, pad, dimensions, keys=grain)
+    voters_v = multi_pivot(rows, FACT_KEYS, MEASURES, {d: domains.get(d, []) for d in dimensions})
+    return join_on_fields(cvap_district, voters_v, FACT_KEYS, how="left")
+
+
 def registration_rate_by_district(core: DataFrame) -> DataFrame:
     """Expected registered voters over CVAP per state, district and race
     (null when either side is null or CVAP is 0; rates above 1 are kept)."""
