@@ -234,27 +234,28 @@ def daily_door_progress(attempts: DataFrame, start: str = CANVASS_START,
     people that day, and distinct people reached from ``start`` through
     that day.
 
-    Distinct attempts per day are summed from per-person counts (an attempt
-    id belongs to one person). The running count is a window over the small
-    (state, day) table of first-contact days, never over raw attempts.
+    One scan: attempts are reduced to (state, day, person) rows with their
+    distinct attempt count (an attempt id belongs to one person, so these
+    add up to the day's distinct attempts). A window per (state, person),
+    whose size is bounded by that person's contact days, marks each
+    person's first day; the running count is then a window over the small
+    (state, day) table, never over raw attempts.
     """
     per_person_day = (door_attempts(attempts, start, None, door_types)
                       .select("statecode", utc_date("datecanvassed").alias("day"),
                               "dwid", "avccid")
                       .groupBy("statecode", "day", "dwid")
                       .agg(F.count_distinct("avccid").alias("_n")))
-    daily = per_person_day.groupBy("statecode", "day").agg(
+    person = Window.partitionBy("statecode", "dwid")
+    marked = per_person_day.withColumn("_first", F.col("day") == F.min("day").over(person))
+    daily = marked.groupBy("statecode", "day").agg(
         F.sum("_n").cast("bigint").alias("attempts"),
-        F.count(F.lit(1)).alias("people"))
-    first_days = (per_person_day.groupBy("statecode", "dwid")
-                  .agg(F.min("day").alias("day"))
-                  .groupBy("statecode", "day").agg(F.count(F.lit(1)).alias("_new")))
+        F.count(F.lit(1)).alias("people"),
+        F.count_if("_first").alias("_new"))
     running = Window.partitionBy("statecode").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (daily.join(first_days, ["statecode", "day"], "left")
-            .select("statecode", "day", "attempts", "people",
-                    F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(running)
-                    .cast("bigint").alias("cumulative_people")))
+    return daily.select("statecode", "day", "attempts", "people",
+                        F.sum("_new").over(running).cast("bigint").alias("cumulative_people"))
 
 
 def precinct_hourly_knocks(universe: DataFrame, attempts: DataFrame,

@@ -246,16 +246,17 @@ def _day_levels(key: tuple, batches: Iterator[pd.DataFrame],
     day, -1 on the old one). State: the person's contact days."""
     seen = set(state.get[0]) if state.exists else set()
     old_first = min(seen) if seen else None
-    frames = [pdf for pdf in batches]
-    if not frames:
+    per_day: dict[int, int] = {}
+    for pdf in batches:
+        for d, c in pdf["day"].astype("int64").value_counts().items():
+            per_day[int(d)] = per_day.get(int(d), 0) + int(c)
+    if not per_day:
         return
-    days = pd.concat(frames)["day"].astype("int64")
-    per_day = days.value_counts()
-    new_days = [int(d) for d in per_day.index if int(d) not in seen]
-    seen.update(int(d) for d in per_day.index)
+    new_days = [d for d in per_day if d not in seen]
+    seen.update(per_day)
     state.update((sorted(seen),))
     new_first = min(seen)
-    out = {int(d): [int(c), 0, 0] for d, c in per_day.items()}
+    out = {d: [c, 0, 0] for d, c in per_day.items()}
     for d in new_days:
         out[d][1] = 1
     if old_first != new_first:
