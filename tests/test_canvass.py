@@ -19,6 +19,7 @@ CASES = [
     ("contact_repeat_audit", q.CONTACT_REPEAT_AUDIT_SQL, False),
     ("attempts_outside_universe", q.ATTEMPTS_OUTSIDE_UNIVERSE_SQL, False),
     ("universe_precincts_unmatched", q.UNIVERSE_PRECINCTS_UNMATCHED_SQL, False),
+    ("turf_saturation_rates", q.TURF_SATURATION_RATES_SQL, False),
 ]
 
 

@@ -30,6 +30,7 @@ CASES = [
     ("district_pivot_checks", q.DISTRICT_PIVOT_CHECKS_SQL),
     ("registration_fact_checks", q.REGISTRATION_FACT_CHECKS_SQL),
     ("mart_quality_report", q.MART_QUALITY_REPORT_SQL),
+    ("cvap_moe_by_district", q.CVAP_MOE_BY_DISTRICT_SQL),
 ]
 
 

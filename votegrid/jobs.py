@@ -472,3 +472,14 @@ def hourly_knocks_watermarked(spark, tables_dir):
         "path", f"{run}/report")
     cs.run_available(writer, f"{run}/progress")
     return spark.read.parquet(f"{run}/report")
+
+
+# --- further reports ----------------------------------------------------------
+
+def cvap_moe_by_district(spark, tables_dir):
+    return census.cvap_moe_by_district(read_table(spark, tables_dir, "cvap_lines"),
+                                       _bg_cw(spark, tables_dir))
+
+
+def turf_saturation_rates(spark, tables_dir):
+    return canvass.turf_saturation_rates(turf_saturation_by_region(spark, tables_dir))

@@ -321,3 +321,19 @@ def universe_precincts_unmatched(universe: DataFrame, precincts: DataFrame) -> D
             .join(known, ["statecode", "uniqueprecinctcode"], "left_anti")
             .groupBy("statecode", "uniqueprecinctcode")
             .agg(F.count_distinct("dwid").alias("people")))
+
+
+def turf_saturation_rates(saturation_by_region: DataFrame) -> DataFrame:
+    """Rates the saturation report leaves to the reader, one row per universe
+    group (use the region-matched report so no group fans out): share of the
+    universe attempted, share of doors ever knocked, and knocks per door.
+    A rate is null when its numerator or denominator is null or the
+    denominator is 0."""
+    def rate(num: str, den: str) -> Column:
+        return F.when(F.col(den) != 0, F.col(num) / F.col(den))
+    return saturation_by_region.select(
+        "state", "region", "uniqueprecinctcode", "precinctname", "ppl_in_univ",
+        "ppl_attempted", rate("ppl_attempted", "ppl_in_univ").alias("attempted_share"),
+        "uni_doors", "uni_doors_ever_knocked",
+        rate("uni_doors_ever_knocked", "uni_doors").alias("doors_knocked_share"),
+        "uni_knocks", rate("uni_knocks", "uni_doors").alias("knocks_per_door"))

@@ -189,3 +189,13 @@ GROUP BY statecode
 CONTACT_LOG_DEDUPLICATED_SQL = """
 SELECT DISTINCT * FROM contact_attempts
 """
+
+TURF_SATURATION_RATES_SQL = f"""
+SELECT state, region, uniqueprecinctcode, precinctname, ppl_in_univ, ppl_attempted,
+  CASE WHEN ppl_in_univ <> 0 THEN ppl_attempted::DOUBLE / ppl_in_univ END AS attempted_share,
+  uni_doors, uni_doors_ever_knocked,
+  CASE WHEN uni_doors <> 0 THEN uni_doors_ever_knocked::DOUBLE / uni_doors END AS doors_knocked_share,
+  uni_knocks,
+  CASE WHEN uni_doors <> 0 THEN uni_knocks::DOUBLE / uni_doors END AS knocks_per_door
+FROM ({TURF_SATURATION_BY_REGION_SQL}) s
+"""

@@ -193,3 +193,37 @@ def county_lookup_width_check(counties: DataFrame) -> DataFrame:
           & F.col("statecode").isNotNull() & F.col("countyname").isNotNull())
     return counties.where(~ok).select("fips_state", "fips_county", "fips_statecounty",
                                       "statecode", "countyname")
+
+
+def cvap_moe_by_district(lines: DataFrame, bg_cw: DataFrame) -> DataFrame:
+    """Apportioned citizen and CVAP estimates with approximate margins of
+    error per (state, county, district, race bin).
+
+    Margins combine as the square root of the sum of squared margins (the
+    usual approximation for sums of survey estimates): first over the race
+    lines of a block group, then over block groups, each margin scaled by the
+    block group's share in the district as its estimate is. Block groups
+    missing from the crosswalk land in a null-geography group, as in
+    :func:`cvap_by_district`. A margin with nothing to combine is null.
+    """
+    rows = (lines.where(~F.col("line_number").isin(*SUBTOTAL_LINES))
+            .withColumn("bin_race", race_bin(F.col("line_title"))))
+    rows = rows.withColumn("bin_race_bipoc",
+                           collapse_categories("bin_race", NON_BIPOC_BINS, "BIPOC"))
+    per_bg = rows.groupBy("census_bg_geoid", "bin_race", "bin_race_bipoc").agg(
+        F.sum("cit_est").alias("cit_est"), F.sum("cvap_est").alias("cvap_est"),
+        F.sum(F.col("cit_moe") * F.col("cit_moe")).alias("_cit_sq"),
+        F.sum(F.col("cvap_moe") * F.col("cvap_moe")).alias("_cvap_sq"))
+    v, c = per_bg.alias("v"), bg_cw.alias("c")
+    w = F.col("c.pct_of_bg_in_cd")
+    joined = v.join(c, F.col("v.census_bg_geoid") == F.col("c.census_bg_geoid"), "left").select(
+        F.col("c.statecode").alias("statecode"), F.col("c.countyname").alias("countyname"),
+        F.col("c.fips_county").alias("countyfips"),
+        F.col("c.congressionaldistrict").alias("congressionaldistrict"),
+        F.col("v.bin_race").alias("bin_race"), F.col("v.bin_race_bipoc").alias("bin_race_bipoc"),
+        (w * F.col("v.cit_est")).alias("cit_est"), (w * w * F.col("v._cit_sq")).alias("_cit_sq"),
+        (w * F.col("v.cvap_est")).alias("cvap_est"),
+        (w * w * F.col("v._cvap_sq")).alias("_cvap_sq"))
+    return joined.groupBy(*CVAP_DISTRICT_KEYS).agg(
+        F.sum("cit_est").alias("cit_est"), F.sqrt(F.sum("_cit_sq")).alias("cit_moe"),
+        F.sum("cvap_est").alias("cvap_est"), F.sqrt(F.sum("_cvap_sq")).alias("cvap_moe"))

@@ -344,3 +344,37 @@ JOIN range(1, 15) t(threshold) ON u.latino_combined_field_score >= t.threshold
 WHERE u.record_state = 'GA' AND u.vb_smartvan_id IS NOT NULL
   AND u.latino_combined_field_score IS NOT NULL
 """
+
+CVAP_MOE_BY_DISTRICT_SQL = f"""
+WITH r AS (
+  SELECT census_bg_geoid, bin_race,
+    CASE WHEN bin_race IN ('White', 'Unknown / Other') THEN bin_race ELSE 'BIPOC' END AS bin_race_bipoc,
+    cit_est, cvap_est, cit_moe, cvap_moe
+  FROM (SELECT *, CASE line_title
+      WHEN 'American Indian or Alaska Native Alone' THEN 'Native American'
+      WHEN 'American Indian or Alaska Native and White' THEN 'Native American'
+      WHEN 'Asian Alone' THEN 'AAPI'
+      WHEN 'Native Hawaiian or Other Pacific Islander Alone' THEN 'AAPI'
+      WHEN 'Asian and White' THEN 'AAPI'
+      WHEN 'Black or African American Alone' THEN 'Black'
+      WHEN 'Black or African American and White' THEN 'Black'
+      WHEN 'White Alone' THEN 'White'
+      WHEN 'American Indian or Alaska Native and Black or African American' THEN 'Unknown / Other'
+      WHEN 'Remainder of Two or More Race Responses' THEN 'Unknown / Other'
+      WHEN 'Hispanic or Latino' THEN 'Latinx'
+      ELSE line_title END AS bin_race
+    FROM cvap_lines WHERE line_number NOT IN (1, 2)) x
+), bg AS (
+  SELECT census_bg_geoid, bin_race, bin_race_bipoc, sum(cit_est) AS cit_est,
+    sum(cvap_est) AS cvap_est, sum(cit_moe * cit_moe) AS cit_sq, sum(cvap_moe * cvap_moe) AS cvap_sq
+  FROM r GROUP BY ALL
+)
+SELECT w.statecode, w.countyname, w.fips_county AS countyfips, w.congressionaldistrict,
+  bg.bin_race, bg.bin_race_bipoc,
+  sum(w.pct_of_bg_in_cd * bg.cit_est) AS cit_est,
+  sqrt(sum(w.pct_of_bg_in_cd * w.pct_of_bg_in_cd * bg.cit_sq)) AS cit_moe,
+  sum(w.pct_of_bg_in_cd * bg.cvap_est) AS cvap_est,
+  sqrt(sum(w.pct_of_bg_in_cd * w.pct_of_bg_in_cd * bg.cvap_sq)) AS cvap_moe
+FROM bg LEFT JOIN ({BLOCKGROUP_CROSSWALK_SQL}) w ON w.census_bg_geoid = bg.census_bg_geoid
+GROUP BY ALL
+"""
