@@ -40,3 +40,38 @@ def test_door_filters_reach_the_scan(spark):
 def test_threshold_lists_scan_once(spark):
     plan = _plan(jobs.threshold_lists(spark, tables("sf0.001")))
     assert plan.count("FileScan parquet") == 1
+
+
+def _depth(line):
+    return len(line) - len(line.lstrip(" :+-|"))
+
+
+def _ancestors_to_exchange(lines, i):
+    """Operator names on the path from line ``i`` up to the first shuffle."""
+    names, depth = [], _depth(lines[i])
+    for line in reversed(lines[:i]):
+        d = _depth(line)
+        if d < depth:
+            depth = d
+            name = line.strip(" :+-|").split("(")[0].split(" ")[0].lstrip("*0123456789() ")
+            names.append(name)
+            if name.startswith("Exchange"):
+                break
+    return names
+
+
+LOG_REPORTS = ["turf_attempt_counts", "turf_door_knocks", "turf_passes", "precinct_saturation",
+               "daily_door_progress", "precinct_hourly_knocks", "attempts_outside_universe",
+               "contact_repeat_audit", "approx_people_attempted", "turf_saturation"]
+
+
+@pytest.mark.parametrize("name", LOG_REPORTS)
+def test_contact_log_is_reduced_before_any_shuffle(spark, name):
+    lines = _plan(getattr(jobs, name)(spark, tables("sf0.001"))).splitlines()
+    scans = [i for i, line in enumerate(lines)
+             if "FileScan parquet" in line and "contact_attempts" in line]
+    assert scans
+    for i in scans:
+        path = _ancestors_to_exchange(lines, i)
+        assert path and path[-1].startswith("Exchange"), path
+        assert "HashAggregate" in path[:-1], f"{name}: raw attempts shuffled via {path}"
