@@ -2,7 +2,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.oracle import assert_same, duck

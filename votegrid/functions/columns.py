@@ -41,12 +41,6 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
-def as_of_date(as_of: str | dt.date | None) -> Column:
-    """The end of a reporting range: the given date, or today."""
-    return F.current_date() if as_of is None else F.lit(
-        as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
-
-
 # --- codes ----------------------------------------------------------------
 
 def code_slice(code: ColumnOrName, start: int, length: int) -> Column:

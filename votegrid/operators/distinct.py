@@ -78,9 +78,3 @@ def approx_conditional_distinct_counts(df: DataFrame, keys: Sequence[str],
     if total:
         aggs.append(F.approx_count_distinct(ent, rsd).cast("double").alias(total))
     return df.groupBy(*keys).agg(*aggs)
-
-
-def distinct_count(df: DataFrame, keys: Sequence[str], entity: str,
-                   name: str) -> DataFrame:
-    """Exact distinct count of one column per group (two-phase aggregate)."""
-    return df.groupBy(*keys).agg(F.count_distinct(entity).alias(name))

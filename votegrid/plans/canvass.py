@@ -22,8 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votegrid.functions.columns import (as_of_date, null_default, utc_date,
-                                        utc_hour, utc_instant)
+from votegrid.functions.columns import null_default, utc_date, utc_hour, utc_instant
 from votegrid.operators.distinct import conditional_distinct_counts
 from votegrid.operators.funnel import frequency_funnel
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votegrid.functions.columns import column_suffix, pad_code, participation_flag
+from votegrid.operators.apportion import sum_measures
 from votegrid.operators.joins import join_on_fields
 from votegrid.operators.reshape import (collect_domains, dimension_values,
                                         metric_columns, multi_pivot)
@@ -61,8 +62,8 @@ def living_registered(voters: DataFrame) -> DataFrame:
     return base
 
 
-def expected_by_class(base: DataFrame, keys: Sequence, measures: Sequence[str] = MEASURES
-                      ) -> DataFrame:
+def expected_by_class(base: DataFrame, keys: Sequence[str],
+                      measures: Sequence[str] = MEASURES) -> DataFrame:
     """Sum race probabilities per group of ``keys`` and race class: one row
     per group and class (even when the sum is 0 or null). The ``_active``
     and ``_inactive`` measures only sum over voters of that status; a sum
@@ -76,13 +77,11 @@ def expected_by_class(base: DataFrame, keys: Sequence, measures: Sequence[str] =
                  F.when(status == ("active" if m.endswith("_active") else "inactive"), p))
             aggs.append(F.sum(v).alias(f"_{i}_{m}"))
     grouped = base.groupBy(*keys).agg(*aggs)
-    key_names = [k if isinstance(k, str) else grouped.columns[j]
-                 for j, k in enumerate(keys)]
     classes = F.array(*[
         F.struct(F.lit(race).alias("bin_race"), F.lit(bipoc).alias("bin_race_bipoc"),
                  *[F.col(f"_{i}_{m}").alias(m) for m in measures])
         for i, (_, race, bipoc) in enumerate(RACE_PROBABILITY_CLASSES)])
-    return grouped.select(*key_names, F.inline(classes))
+    return grouped.select(*keys, F.inline(classes))
 
 
 def voters_by_race_probability(voters: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ def district_pivot(voters: DataFrame, pad: str = "0",
 
 
 def _voter_groups(per_district: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return per_district.groupBy(*FACT_KEYS).agg(*[F.sum(m).alias(m) for m in metrics])
+    return sum_measures(per_district, FACT_KEYS, metrics)
 
 
 def registration_fact_core(cvap_district: DataFrame, voters: DataFrame,

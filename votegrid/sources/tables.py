@@ -70,10 +70,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str,
+def read_stream(spark: SparkSession, source: str, name: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, under the table's declared schema."""
+    """Read the files of a table under folder ``source`` (optionally only
+    file names matching ``file_glob``) as a stream, under the table's
+    declared schema, in file arrival order."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(source)

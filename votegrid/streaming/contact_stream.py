@@ -41,22 +41,16 @@ from votegrid.plans import canvass
 from votegrid.plans.canvass import (CANVASS_START, DOOR_CONTACT_TYPES, PASS_COLUMNS,
                                     RACE_BIN_CELLS)
 from votegrid.sources.sinks import materialize_table
-from votegrid.sources.tables import SCHEMAS
+from votegrid.sources.tables import read_stream
 
 FACT_KEYS = ["family", "statecode", "region", "uniqueprecinctcode"]
 
 
 def contact_log_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The contact log files under folder ``source`` (optionally only file
-    names matching ``file_glob``) as a stream with the declared schema, in
-    file arrival order."""
-    reader = spark.readStream.schema(SCHEMAS["contact_attempts"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    """The contact log files under folder ``source`` as a stream with the
+    declared schema, in file arrival order."""
+    return read_stream(spark, source, "contact_attempts", file_glob, max_files_per_trigger)
 
 
 def run_available(query_writer, checkpoint: str):
