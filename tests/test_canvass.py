@@ -31,3 +31,16 @@ def test_canvass_report_matches_sql(spark, scale, name, sql, ordered):
     # Sorted reports have ties only in rows that are fully equal or in the
     # sort keys' nulls; compare as multisets, and check order separately.
     assert_same(df, duck(d), sql, ordered=False)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_people_attempted_within_five_percent(spark, scale):
+    d = tables(scale)
+    keys = ("statecode", "region", "uniqueprecinctcode")
+    exact = {tuple(r[k] for k in keys): r.ppl_attempted
+             for r in jobs.turf_attempt_counts(spark, d).collect()}
+    approx = {tuple(r[k] for k in keys): r.people_est
+              for r in jobs.approx_people_attempted(spark, d).collect()}
+    assert exact.keys() == approx.keys()
+    for k, e in exact.items():
+        assert abs(approx[k] - e) <= 0.05 * e, (k, e, approx[k])

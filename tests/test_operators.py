@@ -21,7 +21,7 @@ def test_conditional_counts_match_per_cell_distinct(spark):
     assert (got["b"].x, got["b"].y, got["b"].n) == (0, 0, 1)
     approx = {r.g: r for r in approx_conditional_distinct_counts(
         df, ["g"], "id", {"x": F.col("c") == "x"}, total="n").collect()}
-    assert (approx["a"].x, approx["a"].n, approx["b"].x) == (1.0, 2.0, 0.0)
+    assert (approx["a"].x, approx["a"].n, approx["b"].x, approx["b"].n) == (1.0, 2.0, 0.0, 1.0)
 
 
 def test_funnel_merges_outer_groups_without_double_counting(spark):

@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from votegrid.operators.joins import join_on_fields
+
 ColumnOrName = Column | str
 
 
@@ -63,18 +65,42 @@ def conditional_distinct_counts(df: DataFrame, keys: Sequence[str],
 def approx_conditional_distinct_counts(df: DataFrame, keys: Sequence[str],
                                        entity: str, cells: Mapping[str, Column],
                                        total: str | None = None,
-                                       rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of :func:`conditional_distinct_counts`.
+                                       rsd: float = 0.01,
+                                       exact_below: int | None = 100) -> DataFrame:
+    """Estimates of :func:`conditional_distinct_counts`, as doubles.
 
-    One aggregation, no distinct shuffle: each task builds a fixed-size
-    sketch per group and cell, and only sketches cross the network. ``rsd``
-    is the target relative standard deviation; repeated rows never raise an
-    estimate because sketches ignore repeats. Cells with no qualifying
-    entity are exactly 0.
+    Every cell is first estimated with a HyperLogLog++ sketch (relative
+    standard deviation ``rsd``): one aggregation of fixed-size sketches, no
+    distinct shuffle, and repeated rows never raise an estimate. A sketch's
+    error is small relative to large counts but not to tiny ones (two ids
+    sharing a register turn 2 into 1), so cells estimated below
+    ``exact_below`` are recounted exactly from only the rows of those cells.
+    Large cells, where sketches save the most, never take the exact path.
+    Empty cells are exactly 0.
     """
     ent = F.col(entity)
-    aggs = [F.approx_count_distinct(F.when(F.coalesce(pred, F.lit(False)), ent), rsd)
-            .cast("double").alias(name) for name, pred in cells.items()]
-    if total:
-        aggs.append(F.approx_count_distinct(ent, rsd).cast("double").alias(total))
-    return df.groupBy(*keys).agg(*aggs)
+    names = list(cells) + ([total] if total else [])
+    preds = [F.coalesce(p, F.lit(False)) for p in cells.values()]
+    preds += [F.lit(True)] if total else []
+    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(F.when(p, ent), rsd).alias(n)
+                                  for n, p in zip(names, preds)])
+    if not exact_below:
+        return est.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
+    small = (est.select(*keys, F.inline(F.array(*[
+                 F.struct(F.lit(n).alias("_cell"), F.col(n).alias("_est")) for n in names])))
+             .where((F.col("_est") > 0) & (F.col("_est") < exact_below))
+             .drop("_est").alias("s"))
+    facts = (df.where(ent.isNotNull())
+             .select(*keys, ent, F.explode(F.array_compact(F.array(
+                 *[F.when(p, F.lit(n)) for n, p in zip(names, preds)]))).alias("_cell"))
+             .alias("f"))
+    cond = F.col("f._cell") == F.col("s._cell")
+    for k in keys:
+        cond = cond & F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}"))
+    exact = (facts.join(small, cond, "left_semi")
+             .groupBy(*keys, "_cell").agg(F.count_distinct(entity).alias("_n"))
+             .groupBy(*keys).agg(*[F.max(F.when(F.col("_cell") == n, F.col("_n"))).alias(f"_x{i}")
+                                   for i, n in enumerate(names)]))
+    joined = join_on_fields(est, exact, keys, how="left", null_safe=True)
+    return joined.select(*keys, *[F.coalesce(F.col(f"_x{i}"), F.col(n)).cast("double").alias(n)
+                                  for i, n in enumerate(names)])

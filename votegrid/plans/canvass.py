@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votegrid.functions.columns import null_default, utc_date, utc_hour, utc_instant
-from votegrid.operators.distinct import conditional_distinct_counts
+from votegrid.operators.distinct import (approx_conditional_distinct_counts,
+                                         conditional_distinct_counts)
 from votegrid.operators.funnel import frequency_funnel
 
 # Contact types that are door knocks.
@@ -274,12 +275,14 @@ def precinct_hourly_knocks(universe: DataFrame, attempts: DataFrame,
 def approx_people_attempted(attempts: DataFrame, start: str = CANVASS_START,
                             door_types: Sequence[int] = DOOR_CONTACT_TYPES,
                             rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of people attempted at the door per state,
-    region and precinct: one aggregation of fixed-size sketches, no
-    distinct shuffle. Groups are exact; repeats never raise an estimate."""
+    """Estimated people attempted at the door per state, region and precinct
+    for fast dashboards: HyperLogLog++ sketches, with small counts recounted
+    exactly (see :func:`approx_conditional_distinct_counts`). Groups are
+    exact; repeats never raise an estimate."""
     rows = door_attempts(attempts, start, None, door_types).where(F.col("is_canvassable") == 1)
-    return (rows.groupBy("statecode", "region", "uniqueprecinctcode")
-            .agg(F.approx_count_distinct("dwid", rsd).cast("double").alias("people_est")))
+    return approx_conditional_distinct_counts(
+        rows, ["statecode", "region", "uniqueprecinctcode"], "dwid", {}, total="people_est",
+        rsd=rsd)
 
 
 def contact_repeat_audit(attempts: DataFrame) -> DataFrame:
