@@ -99,3 +99,18 @@ def test_utc_buckets_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.d == dt.date(2022, 3, 5)
     assert row.h == int(dt.datetime(2022, 3, 5, 23, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_approx_counts_sketch_large_groups_and_recount_small_cells(spark):
+    # Group "a": 600 rows over 500 ids (sketched); its cell "rare" has 3 ids
+    # (recounted exactly). Group "b": 3 rows (counted exactly).
+    ids = [("a", i % 500, "rare" if i % 500 < 3 else "common") for i in range(600)]
+    ids += [("b", 1, "common"), ("b", 2, "common"), ("b", 2, "rare")]
+    df = spark.createDataFrame(ids, "g string, id long, kind string")
+    cells = {"rare": F.col("kind") == "rare", "common": F.col("kind") == "common",
+             "none": F.col("kind") == "none"}
+    got = {r.g: r for r in approx_conditional_distinct_counts(
+        df, ["g"], "id", cells, total="n").collect()}
+    assert (got["a"].rare, got["a"].none) == (3.0, 0.0)
+    assert abs(got["a"].n - 500) <= 25 and abs(got["a"].common - 497) <= 25
+    assert (got["b"].rare, got["b"].common, got["b"].none, got["b"].n) == (1.0, 2.0, 0.0, 2.0)
