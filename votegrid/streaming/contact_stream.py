@@ -53,12 +53,25 @@ def contact_log_stream(spark: SparkSession, source: str, file_glob: str | None =
     return read_stream(spark, source, "contact_attempts", file_glob, max_files_per_trigger)
 
 
-def run_available(query_writer, checkpoint: str):
+def run_available(query_writer, checkpoint: str, state_partitions: int | None = None):
     """Process everything available now, in as many batches as the source's
     rate limit gives, then stop. Progress is committed per batch under
-    ``checkpoint``, so rerunning later continues where this run ended."""
-    q = (query_writer.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    ``checkpoint``, so rerunning later continues where this run ended.
+
+    A stateful query keeps its number of state partitions from its first
+    run; ``state_partitions`` (default: the cluster's default parallelism)
+    sets it for a new checkpoint without changing the caller's session.
+    """
+    spark = SparkSession.active()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(parts))
+    try:
+        q = (query_writer.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
