@@ -160,3 +160,39 @@ def test_hourly_knocks_close_hours_and_drop_late_rows(spark, scratch):
     hours = {h.hour for h, _ in got}
     assert 11 not in hours
     assert {(h.hour, n) for h, n in got} == {(10, 1), (19, 1), (20, 1)}
+
+
+def test_stored_side_of_stream_join_is_not_reshuffled(spark, scratch):
+    from votegrid.sources.sinks import materialize_bucketed
+    d = tables("sf0.01")
+    u, p = (read_table(spark, d, t) for t in ("canvass_universe", "precinct_districts"))
+    parts = spark.sparkContext.defaultParallelism
+    people = materialize_bucketed(cs.knock_people(u, p), "knock_people_test",
+                                  f"{scratch}/people", ["statecode", "dwid"], parts)
+    stream = cs.contact_log_stream(spark, d, "contact_attempts.parquet")
+    # Treat the stored side as too large to broadcast, as at full scale.
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        q = cs.run_available(cs.knock_facts(stream, people, as_of="2022-11-01")
+                             .writeStream.format("noop"), f"{scratch}/progress")
+    finally:
+        spark.conf.set(key, old)
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        q.explain()
+    plan = out.getvalue().splitlines()
+    scans = [i for i, line in enumerate(plan) if "Bucketed: true" in line]
+    assert scans
+    for i in scans:
+        depth = len(plan[i]) - len(plan[i].lstrip(" :+-|"))
+        for line in reversed(plan[:i]):
+            d2 = len(line) - len(line.lstrip(" :+-|"))
+            if d2 < depth:
+                depth = d2
+                assert "Exchange" not in line, "stored side reshuffled"
+                if "Join" in line:
+                    break

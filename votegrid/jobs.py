@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from votegrid.plans import (canvass, census, checks, crosstab, extracts, lists,
                             registration, tracker)
 from votegrid.session import run_folder, stable_folder
-from votegrid.sources.sinks import materialize_table
+from votegrid.sources.sinks import materialize_bucketed, materialize_table
 from votegrid.sources.tables import SCHEMAS, read_table, table_path
 from votegrid.streaming import contact_stream as cs
 
@@ -414,9 +414,17 @@ def turf_attempt_counts_stream(spark, tables_dir):
     return _keep_current(spark, "attempt-counts-stream", counts, cs.attempt_counts_from)
 
 
+def _bucketed(spark: SparkSession, df: DataFrame, folder: str, label: str) -> DataFrame:
+    """The stored side of a stream-static join on (state, person), bucketed
+    like the stream's shuffle so micro-batches never reshuffle it."""
+    name = f"{label}_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+    return materialize_bucketed(df, name, f"{folder}/{label}", ["statecode", "dwid"],
+                                spark.sparkContext.defaultParallelism)
+
+
 def _knock_inputs(spark, tables_dir, run):
     u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
-    people = _stored(spark, cs.knock_people(u, p), f"{run}/universe_people")
+    people = _bucketed(spark, cs.knock_people(u, p), run, "universe_people")
     doors = _stored(spark, cs.universe_doors(people), f"{run}/universe_doors")
     return people, doors
 
@@ -462,10 +470,10 @@ HOURLY_KNOCK_LATENESS = "6 hours"
 def hourly_knocks_watermarked(spark, tables_dir):
     run = run_folder(spark, "hourly-knocks")
     u = read_table(spark, tables_dir, "canvass_universe")
-    households = _stored(spark, canvass.canvassable(u)
-                         .where(F.col("van_door_hhid").isNotNull())
-                         .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"),
-                         f"{run}/households")
+    households = _bucketed(spark, canvass.canvassable(u)
+                           .where(F.col("van_door_hhid").isNotNull())
+                           .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"),
+                           run, "households")
     hourly = cs.hourly_knocks_watermarked(_contact_log(spark, tables_dir), households,
                                           HOURLY_KNOCK_LATENESS)
     writer = hourly.writeStream.format("parquet").outputMode("append").option(

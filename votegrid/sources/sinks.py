@@ -100,3 +100,19 @@ def export_lists(df: DataFrame, target: str, list_column: str,
     for v, n in result.items():
         log.info("list %s=%s: %d rows", list_column, v, n)
     return result
+
+
+def materialize_bucketed(df: DataFrame, name: str, path: str, keys: Sequence[str],
+                         buckets: int) -> DataFrame:
+    """Store ``df`` at ``path`` as catalog table ``name``, hash-bucketed and
+    sorted on ``keys`` into ``buckets`` buckets, replacing any earlier copy,
+    and return the table.
+
+    Joins on ``keys`` whose other side is shuffled into the same number of
+    partitions read this side in place: a stream-static join then shuffles
+    only each micro-batch, never the stored table again.
+    """
+    (df.write.mode("overwrite").format("parquet")
+     .bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
