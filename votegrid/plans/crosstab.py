@@ -107,7 +107,7 @@ def approx_voter_crosstab(voters: DataFrame, districts: DataFrame,
     return counts.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
-def _reference_sql(grain: Sequence[tuple[str, str]]) -> str:
+def _plain_sql(grain: Sequence[tuple[str, str]]) -> str:
     cells = ([(c, f"h.e2018gvm = '{v}'") for c, v in VOTE_METHOD_CELLS.items()]
              + [(c, f"p.race = '{v}'") for c, v in RACE_CELLS.items()]
              + [(c, f"p.gender = '{v}'") for c, v in GENDER_CELLS.items()])
@@ -126,8 +126,8 @@ def _reference_sql(grain: Sequence[tuple[str, str]]) -> str:
 
 # Plain-SQL statement of the crosstab (one FILTERed distinct count per cell),
 # used by the tests to check the two-level plan above.
-VOTER_CROSSTAB_SQL = _reference_sql(
+VOTER_CROSSTAB_SQL = _plain_sql(
     [("zip", "p.regaddrzip"), ("county", "d.countyname"), ("precinct", "d.precinctname")])
-VOTER_CROSSTAB_BY_STATE_SQL = _reference_sql(
+VOTER_CROSSTAB_BY_STATE_SQL = _plain_sql(
     [("state", "p.statecode"), ("zip", "p.regaddrzip"), ("county", "d.countyname"),
      ("precinct", "d.precinctname")])
