@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.operators.joins import join_on_fields
+from votegrid.operators.joins import bounded_broadcast, join_on_fields
 
 ColumnOrName = Column | str
 
@@ -94,14 +94,21 @@ def approx_conditional_distinct_counts(df: DataFrame, keys: Sequence[str],
             .unionByName(sketched))
 
 
+# Largest lookup list (large groups, small cells) broadcast to tag rows
+# where they are read; beyond it the lists are joined by shuffling.
+MAX_TAG_ROWS = 500_000
+
+
 def _tag_large_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     """``df`` with ``_large``: whether its group has at least ``min_rows``
-    rows. The list of large groups is at most rows / ``min_rows`` long; the
-    join to it is left to adaptive execution (broadcast when small)."""
+    rows. The list of large groups (at most rows / ``min_rows`` long) is
+    broadcast after a size check, so rows are tagged where they are read and
+    no raw row is shuffled for it."""
     big = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") >= min_rows).drop("_rows")
            .withColumn("_large", F.lit(True)))
-    tagged = join_on_fields(df, big, keys, how="left", null_safe=True)
+    tagged = join_on_fields(df, bounded_broadcast(big, MAX_TAG_ROWS), keys, how="left",
+                            null_safe=True)
     return tagged.withColumn("_large", F.coalesce(F.col("_large"), F.lit(False)))
 
 
@@ -121,7 +128,8 @@ def _sketch_counts(df: DataFrame, keys: Sequence[str], entity: str,
                  *[F.when(p, F.lit(n)) for n, p in zip(names, preds)]))).alias("_cell")))
     est = facts.groupBy(*keys, "_cell").agg(
         F.approx_count_distinct(entity, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).drop("_est").alias("s")
+    small = bounded_broadcast(est.where(F.col("_est") < exact_below).drop("_est"),
+                              MAX_TAG_ROWS).alias("s")
     f = facts.alias("f")
     cond = F.col("f._cell") == F.col("s._cell")
     for k in keys:
