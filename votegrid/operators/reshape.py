@@ -79,11 +79,13 @@ def multi_pivot(df: DataFrame, keys: Sequence[str | Column],
                 totals: bool = True) -> DataFrame:
     """Pivot several dimensions independently for several measures, in one
     aggregation: column ``<measure>_<dimension>_<value>`` sums the measure
-    over rows whose dimension equals the value (rows that do not match add
-    0). With ``totals`` the plain sums of the measures come first."""
+    over rows whose dimension equals the value, and is 0 when no such row
+    has a value. With ``totals`` the plain sums of the measures come first.
+    Each cell adds only matching rows and fills 0 once at the end, which is
+    cheaper per row than adding an explicit 0 for every other row."""
     aggs = [F.sum(m).alias(m) for m in measures] if totals else []
     for name, m, d, v in pivot_column_names(measures, domains):
-        aggs.append(F.sum(F.when(F.col(d) == F.lit(v), F.col(m)).otherwise(F.lit(0.0)))
+        aggs.append(F.coalesce(F.sum(F.when(F.col(d) == F.lit(v), F.col(m))), F.lit(0.0))
                     .alias(name))
     return df.groupBy(*keys).agg(*aggs)
 
