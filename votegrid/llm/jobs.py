@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegrid.llm import exact_dedup, mixing, packing, sharding, token_files
+from votegrid.llm import (exact_dedup, language, mixing, packing, sharding, simhash, syncmers,
+                          token_files, toxicity, url_filter)
 from votegrid.llm.common import ascii_lower
 
 
@@ -62,3 +63,51 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack_sequences(docs, _tokenizer("byte_bpe_50k.json"), end_id=0, length=1024)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash over three-word shingles differs in at most two bits."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    return simhash.near_duplicates(docs, shingle_words=3, radius=2)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with an edited copy and with the next document."""
+    return syncmers.compare_with_next(_read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+# Verdicts on hosts with their subdomains, by how the path starts.
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict on every page's URL; pages that no rule names are allowed."""
+    pages = _read(spark, tables_dir, "pages", "page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, otherwise="allow").drop("url")
+
+
+def _fold(folds: int):
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside the held-out fold."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text").withColumn("held_out", _fold(5) == 0)
+    labels = _read(spark, tables_dir, "labels", "doc_id", "toxic").where(_fold(5) != 0)
+    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity.score(docs, model).drop("text")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned outside the held-out fold."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text", "lang").withColumn(
+        "held_out", _fold(3) == 1)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).drop("text")

@@ -69,6 +69,8 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
     draw of a shard for every slot makes each shard's counts multinomial,
     given that the sources keep their totals.
     """
+    # Few rows become many here, so their own size must not decide on the tasks.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size, wanted = F.col("source_size"), F.round("target").cast("long")
     blocks = F.ceil(size / BLOCK_WORDS)
     passes = (sources.where("source_size > 0").select("source_no", size, wanted.alias("wanted"),
@@ -80,7 +82,7 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
     runs = (passes.withColumn("slots", slots)
             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1,
                                                       F.lit(SLOTS_AT_ONCE).cast("long"))))
-            .repartition("source_no", "pass", "first"))
+            .repartition(tasks, "source_no", "pass", "first"))
     rows = runs.withColumn("slot", F.explode(F.sequence("first", F.least(
         F.col("slots"), F.col("first") + SLOTS_AT_ONCE) - 1)))
     # The source's last block may be short; it keeps the last place.
@@ -130,7 +132,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
     begin = F.col("block") * BLOCK_WORDS
     first = F.greatest(F.col("start"), begin)
     last = F.least(F.col("end"), begin + F.col("taken_to"))
-    spans = (pieces.join(_slots(sources, seed), ["source_no", "block"])
+    # Both sides grow with the corpus; neither may be broadcast.
+    spans = (pieces.join(_slots(sources, seed).hint("merge"), ["source_no", "block"])
              .where(last > first)
              .select("source_no", "start", "pass", "shard",
                      (first - F.col("start")).alias("first_word"), (last - first).alias("words")))
