@@ -104,8 +104,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
     """Choose words of all documents so that sources meet their target weights.
 
     Returns two tables. ``documents``: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target``, ``source_no`` and ``start``, the document's
-    place among its source's words. ``spans``: the words that the mix takes,
+    ``source_size``, ``target``, ``content``, a hash of the text, and
+    ``source_no`` and ``start``, its place among its source's words. ``spans``: the words that the mix takes,
     as ``source_no``, ``start``, ``pass`` (0 for a first copy), ``shard``,
     ``first_word`` and ``words``, one row for each block a document lies in.
     Null texts have no words and nothing is taken of them; a null source is a
@@ -114,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
     rows = stored(docs.select(
         F.col(f"`{key}`").alias("doc_id"), F.col(f"`{source}`").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long")
-        .alias("size")), "mix-sizes")
+        .alias("size"), F.xxhash64(F.col(f"`{text}`")).alias("content")), "mix-sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(sizes, weights, share, most_repeats).withColumn(
         "source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
@@ -148,3 +148,33 @@ def words_taken(placed: DataFrame, spans: DataFrame) -> DataFrame:
             F.col("p.size") > 0]
     return (placed.alias("p").join(taken.alias("t"), join, "left")
             .select("p.*", F.coalesce("t.taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
+                    most_repeats: float = 2, seed: int = 0, text: str = "text",
+                    key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The documents of the mix, with all their columns: a row for each time one is taken.
+
+    A document taken whole keeps its text as it is; one that lies partly in
+    blocks not taken keeps its other words, joined by blanks. Documents of
+    which nothing is taken are left out. Rows repeated with the same key and
+    text all get what the first of them takes.
+    """
+    placed, spans = mix_sources(docs, weights, share, most_repeats, seed, text, key, source)
+    first = (placed.where("size > 0").groupBy("doc_id", "content")
+             .agg(F.min_by(F.struct("source_no", "start", "size"), F.struct("source_no", "start")).alias("at"))
+             .select("doc_id", "content", "at.*"))
+    taken = (spans.groupBy("source_no", "start", "pass")
+             .agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("parts"),
+                  F.sum("words").alias("taken")))
+    chosen = (first.join(taken, ["source_no", "start"])
+              .select(F.col("doc_id").alias("_key"), "content",
+                      F.when(F.col("taken") < F.col("size"), F.col("parts")).alias("parts")))
+    body = F.col(f"`{text}`")
+    words = F.regexp_extract_all(body, F.lit(WORD), F.lit(0))
+    some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
+        words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    match = F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(body) == F.col("content"))
+    return docs.join(chosen, match).select(*(
+        F.when(F.col("parts").isNull(), body).otherwise(some).alias(text) if c == text else docs[f"`{c}`"]
+        for c in docs.columns))
