@@ -10,7 +10,8 @@ import pandas as pd
 
 PROJECT_TABLES = ["voters", "voter_districts", "vote_history", "canvass_universe",
                   "universe_plan", "contact_attempts", "precinct_districts",
-                  "fips_counties", "block_districts", "cvap_lines"]
+                  "fips_counties", "block_districts", "cvap_lines", "block_precincts",
+                  "canvass_shifts", "shift_contacts"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegrid.plans import (canvass, census, checks, crosstab, extracts, lists,
+from votegrid.plans import (canvass, census, checks, crosstab, extracts, followup, lists,
                             registration, tracker)
 from votegrid.session import run_folder, stable_folder
 from votegrid.sources.sinks import materialize_bucketed, materialize_table
@@ -491,3 +491,35 @@ def cvap_moe_by_district(spark, tables_dir):
 
 def turf_saturation_rates(spark, tables_dir):
     return canvass.turf_saturation_rates(turf_saturation_by_region(spark, tables_dir))
+
+
+# --- follow-up ----------------------------------------------------------------
+
+def precinct_pass_gaps(spark, tables_dir):
+    return followup.precinct_pass_gaps(*_t(spark, tables_dir, "canvass_universe",
+                                           "contact_attempts"))
+
+
+def turnout_by_contact(spark, tables_dir):
+    return followup.turnout_by_contact(*_t(spark, tables_dir, "canvass_universe",
+                                           "contact_attempts", "voters"))
+
+
+def canvasser_productivity(spark, tables_dir):
+    return followup.canvasser_productivity(*_t(spark, tables_dir, "canvass_shifts",
+                                               "shift_contacts", "contact_attempts",
+                                               "canvass_universe"))
+
+
+def district_assignment_audit(spark, tables_dir):
+    return followup.district_assignment_audit(*_t(spark, tables_dir, "voters", "block_precincts",
+                                                  "block_districts"))
+
+
+def registration_gap_by_precinct(spark, tables_dir):
+    return followup.registration_gap_by_precinct(_cvap_race(spark, tables_dir),
+                                                 *_t(spark, tables_dir, "block_precincts", "voters"))
+
+
+def turnout_dropoff_by_district(spark, tables_dir):
+    return followup.turnout_dropoff_by_district(_voters(spark, tables_dir))

@@ -57,6 +57,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("fips_county", _S), ("census_tract", _S), ("census_bg", _S),
         ("line_number", _I), ("line_title", _S), ("cit_est", _L),
         ("cvap_est", _L), ("cit_moe", _L), ("cvap_moe", _L)),
+    "block_precincts": _schema(("geoid", _S), ("statecode", _S), ("uniqueprecinctcode", _S)),
+    "canvass_shifts": _schema(
+        ("shift_id", _L), ("canvasser_id", _L), ("statecode", _S), ("started_at", _TS),
+        ("ended_at", _TS)),
+    "shift_contacts": _schema(("avccid", _L), ("shift_id", _L)),
 }
 
 
