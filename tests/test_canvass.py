@@ -44,3 +44,10 @@ def test_approx_people_attempted_within_five_percent(spark, scale):
     assert exact.keys() == approx.keys()
     for k, e in exact.items():
         assert abs(approx[k] - e) <= 0.05 * e, (k, e, approx[k])
+
+
+def test_saturation_rates_are_shares(spark):
+    rates = jobs.turf_saturation_rates(spark, tables("sf0.1"))
+    assert rates.count() > 0
+    assert rates.where("attempted_share NOT BETWEEN 0 AND 1 "
+                       "OR doors_knocked_share NOT BETWEEN 0 AND 1").count() == 0

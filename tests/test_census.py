@@ -4,6 +4,7 @@ from tests.conftest import tables
 from tests.oracle import assert_same, duck
 from votegrid import jobs
 from votegrid.plans import census_sql as q
+from votegrid.plans import checks, registration
 
 CASES = [
     ("census_blocks", q.CENSUS_BLOCKS_SQL),
@@ -39,3 +40,35 @@ CASES = [
 def test_census_model_matches_sql(spark, scale, name, sql):
     d = tables(scale)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+def test_pivot_cells_equal_the_long_profile(spark):
+    d = tables("sf0.001")
+    keys, measures = registration.DISTRICT_RACE_KEYS, registration.MEASURES
+    names = {(r.dimension, r.value): r.column_suffix for r in jobs.pivot_domains(spark, d).collect()}
+    wide = {tuple(r[k] for k in keys): r for r in jobs.district_pivot(spark, d).collect()}
+    for r in jobs.district_profile_long(spark, d).collect():
+        row = wide[tuple(r[k] for k in keys)]
+        for m in measures:
+            assert row[f"{m}_{names[r.dimension, r.value]}"] == pytest.approx(r[m] or 0.0)
+
+
+def test_fact_equals_the_route_over_the_pivot(spark):
+    d = tables("sf0.001")
+    fact = jobs.registration_fact(spark, d)
+    route = registration.registration_fact(jobs.cvap_by_district(spark, d),
+                                           jobs.district_pivot(spark, d)).select(fact.columns)
+    order = lambda r: tuple(str(x) for x in r[:6])
+    rows, other = sorted(fact.collect(), key=order), sorted(route.collect(), key=order)
+    assert len(rows) == len(other) > 0
+    for a, b in zip(rows, other):
+        assert tuple(a)[:6] == tuple(b)[:6]
+        assert [x or 0 for x in a[6:]] == pytest.approx([x or 0 for x in b[6:]])
+
+
+def test_mart_build_lists_its_tables(spark):
+    d = tables("sf0.001")
+    built = jobs.census_mart_build(spark, d).collect()
+    assert [r.table for r in built] == list(checks.MART_LAYOUT)
+    for r in built:
+        assert r.rows == getattr(jobs, r.table)(spark, d).count() > 0

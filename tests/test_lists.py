@@ -7,6 +7,7 @@ from tests.conftest import tables
 from tests.oracle import assert_same, duck
 from votegrid import jobs
 from votegrid.plans import canvass_sql, census_sql, lists, tracker
+from votegrid.sources.sinks import read_stored
 from votegrid.sources.tables import read_table
 
 
@@ -29,10 +30,11 @@ def test_threshold_lists_edge_scores(spark):
 
 
 def _lines(folder):
+    """The list's parts joined in order of name."""
     out = []
     for f in sorted(glob.glob(os.path.join(folder, "*.csv"))):
         with open(f) as fh:
-            out.append(fh.read().splitlines())
+            out += fh.read().splitlines()
     return out
 
 
@@ -48,13 +50,20 @@ def test_export_replaces_written_lists_and_keeps_empty_ones(spark, scratch):
     out2 = lists.export_threshold_lists(spark, second, scratch, thresholds=[1, 2, 3])
     assert sorted(map(tuple, out2.collect())) == [(1, "Latinx List > 1", 1),
                                                    (2, "Latinx List > 2", 1)]
-    data = lambda t: sorted(line for part in _lines(f"{scratch}/threshold={t}")
-                            for line in part[1:])
-    heads = {part[0] for t in (1, 2, 3) for part in _lines(f"{scratch}/threshold={t}")}
-    assert heads == {"vb_smartvan_id,latino_combined_field_score"}
-    assert data(1) == ["7,2.0"]
-    assert data(2) == ["7,2.0"]
-    assert data(3) == ["2,3.0"]
+    head = "vb_smartvan_id,latino_combined_field_score"
+    assert _lines(f"{scratch}/threshold=1") == [head, "7,2.0"]
+    assert _lines(f"{scratch}/threshold=2") == [head, "7,2.0"]
+    assert _lines(f"{scratch}/threshold=3") == [head, "2,3.0"]
+
+
+def test_lists_written_in_parts_have_one_header(spark, scratch):
+    schema = "vb_smartvan_id long, latino_combined_field_score double, record_state string"
+    rows = spark.createDataFrame([(i, 2.5, "GA") for i in range(60)], schema).repartition(6)
+    lists.export_threshold_lists(spark, rows, scratch, thresholds=[1, 2])
+    assert len(glob.glob(f"{scratch}/threshold=2/*.csv")) > 2
+    lines = _lines(f"{scratch}/threshold=2")
+    assert lines[0] == "vb_smartvan_id,latino_combined_field_score"
+    assert sorted(lines[1:]) == sorted(f"{i},2.5" for i in range(60))
 
 
 def test_approx_score_quantiles_rank_bound(spark):
@@ -94,11 +103,11 @@ def test_tracker_refresh_is_idempotent(spark, scratch):
                      ("canvass_universe", "precinct_districts", "contact_attempts",
                       "universe_plan"))
     first = tracker.refresh_turf_tracker(u, p, a, plan, scratch, as_of="2022-11-01")
-    snap = {t: sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=repr)
+    snap = {t: sorted(map(tuple, read_stored(spark, f"{scratch}/{t}").collect()), key=repr)
             for t in first}
     second = tracker.refresh_turf_tracker(u, p, a, plan, scratch, as_of="2022-11-01")
     assert first == second
     for t in first:
-        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=repr) == snap[t]
+        assert sorted(map(tuple, read_stored(spark, f"{scratch}/{t}").collect()), key=repr) == snap[t]
     assert_same(jobs.turf_tracker_refresh(spark, d), duck(d), canvass_sql.TURF_SATURATION_SQL)
     assert first[tracker.PASSES_TAB] == jobs.turf_passes(spark, d).count()

@@ -7,9 +7,8 @@ from votegrid.functions.columns import column_suffix, pad_code, utc_date, utc_ho
 from votegrid.operators.distinct import (approx_conditional_distinct_counts,
                                          conditional_distinct_counts)
 from votegrid.operators.funnel import frequency_funnel
-from votegrid.operators.joins import bounded_broadcast, join_on_fields
-from votegrid.operators.reshape import (collect_domains, multi_pivot, pivot_column_names,
-                                        unpivot_classes)
+from votegrid.operators.joins import join_on_fields
+from votegrid.operators.reshape import (collect_domains, multi_pivot, pivot_column_names)
 
 
 def test_conditional_counts_match_per_cell_distinct(spark):
@@ -34,12 +33,6 @@ def test_funnel_merges_outer_groups_without_double_counting(spark):
     assert (row.one, row.two) == (2, 1)
 
 
-def test_unpivot_keeps_null_values_and_labels(spark):
-    df = spark.createDataFrame([(1, 0.25, None)], "id long, p_a double, p_b double")
-    out = unpivot_classes(df, ["id"], [({"cls": "A"}, "p_a"), ({"cls": "B"}, "p_b")], "p")
-    assert sorted((r.cls, r.p) for r in out.collect()) == [("A", 0.25), ("B", None)]
-
-
 def test_multi_pivot_names_and_zero_fill(spark):
     df = spark.createDataFrame([("k", "didnt vote", "65+", 1.0), ("k", "voted", "18-34", 2.0)],
                                "k string, e string, age string, m double")
@@ -52,10 +45,9 @@ def test_multi_pivot_names_and_zero_fill(spark):
         pivot_column_names(["m"], {"e": ["a b", "a-b"]})
 
 
-def test_domains_are_bounded(spark):
-    df = spark.range(20).select(F.col("id").cast("string").alias("d"))
-    with pytest.raises(ValueError):
-        collect_domains(df, ["d"], max_values=10)
+def test_domains_are_sorted_and_without_null(spark):
+    df = spark.createDataFrame([("b", 2), ("a", None), ("b", 1), (None, 10)], "d string, e long")
+    assert collect_domains(df, ["d", "e"]) == {"d": ["a", "b"], "e": ["1", "10", "2"]}
 
 
 def test_join_on_fields_keeps_left_keys_and_null_rules(spark):
@@ -69,15 +61,6 @@ def test_join_on_fields_keeps_left_keys_and_null_rules(spark):
         join_on_fields(left, right, [])
 
 
-def test_bounded_broadcast_only_under_the_bound(spark):
-    big_plan = spark.range(50).join(bounded_broadcast(spark.range(50), 10), "id")._jdf \
-        .queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in big_plan.lower()
-    small_plan = spark.range(50).join(bounded_broadcast(spark.range(5), 10), "id")._jdf \
-        .queryExecution().optimizedPlan().toString()
-    assert "broadcast" in small_plan.lower()
-
-
 def test_column_functions(spark):
     df = spark.createDataFrame([("7", "e2020g", "didnt vote")], "cd string, d string, v string")
     row = df.select(pad_code("cd").alias("p"), pad_code(F.lit("123")).alias("t"),
@@ -101,9 +84,7 @@ def test_utc_buckets_ignore_session_time_zone(spark):
     assert row.h == int(dt.datetime(2022, 3, 5, 23, tzinfo=dt.timezone.utc).timestamp())
 
 
-def test_approx_counts_sketch_large_groups_and_recount_small_cells(spark):
-    # Group "a": 600 rows over 500 ids (sketched); its cell "rare" has 3 ids
-    # (recounted exactly). Group "b": 3 rows (counted exactly).
+def test_approximate_counts_are_exact_when_small(spark):
     ids = [("a", i % 500, "rare" if i % 500 < 3 else "common") for i in range(600)]
     ids += [("b", 1, "common"), ("b", 2, "common"), ("b", 2, "rare")]
     df = spark.createDataFrame(ids, "g string, id long, kind string")
@@ -114,3 +95,15 @@ def test_approx_counts_sketch_large_groups_and_recount_small_cells(spark):
     assert (got["a"].rare, got["a"].none) == (3.0, 0.0)
     assert abs(got["a"].n - 500) <= 25 and abs(got["a"].common - 497) <= 25
     assert (got["b"].rare, got["b"].common, got["b"].none, got["b"].n) == (1.0, 2.0, 0.0, 2.0)
+
+
+def test_approximate_counts_stay_within_five_percent(spark):
+    ids = spark.range(200_000).selectExpr("id % 2 AS g", "id", "id % 100 < 30 AS some")
+    few = spark.range(7).selectExpr("5L AS g", "id", "id < 2 AS some")
+    rows = ids.union(few)
+    rows = rows.union(rows.where("id % 3 = 0"))  # repeats never count
+    got = {r.g: (r.part, r.n) for r in approx_conditional_distinct_counts(
+        rows, ["g"], "id", {"part": F.col("some")}, total="n").collect()}
+    assert got[5] == (2.0, 7.0)
+    for g in (0, 1):
+        assert abs(got[g][0] - 30_000) <= 1500 and abs(got[g][1] - 100_000) <= 5000

@@ -74,4 +74,4 @@ def test_contact_log_is_reduced_before_any_shuffle(spark, name):
     for i in scans:
         path = _ancestors_to_exchange(lines, i)
         assert path and path[-1].startswith("Exchange"), path
-        assert "HashAggregate" in path[:-1], f"{name}: raw attempts shuffled via {path}"
+        assert any("HashAggregate" in step for step in path[:-1]), f"{name}: raw attempts shuffled via {path}"

@@ -1,16 +1,16 @@
 """Streaming reports: after a stop and restart from saved progress, the
 final result equals the batch report over the whole input."""
 
-import datetime as dt
 import os
 import time
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import tables
+from votegrid import jobs
 from votegrid.plans import canvass
+from votegrid.sources.sinks import read_stored, stored_bucketed
 from votegrid.sources.tables import read_table
 from votegrid.streaming import contact_stream as cs
 
@@ -59,7 +59,7 @@ def _report_case(spark, scratch, scale, counts_of, report, batch):
     target, cp = f"{scratch}/report", f"{scratch}/progress"
     _run_twice(spark, scale, scratch,
                lambda s: cs.keep_report_current(counts_of(s), report, target, cp))
-    assert _rows(spark.read.parquet(target)) == _rows(batch)
+    assert _rows(read_stored(spark, target)) == _rows(batch)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -72,13 +72,13 @@ def test_attempt_counts_stream(spark, scratch, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_passes_stream(spark, scratch, scale):
     a = read_table(spark, tables(scale), "contact_attempts")
-    _report_case(spark, scratch, scale, cs.pass_counts, lambda c: c, canvass.turf_passes(a))
+    _report_case(spark, scratch, scale, cs.pass_counts, cs.passes_from, canvass.turf_passes(a))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_daily_progress_stream(spark, scratch, scale):
     a = read_table(spark, tables(scale), "contact_attempts")
-    _report_case(spark, scratch, scale, cs.day_counts, cs.daily_progress_from,
+    _report_case(spark, scratch, scale, cs.day_counts, canvass.daily_progress_from,
                  canvass.daily_door_progress(a))
 
 
@@ -112,63 +112,57 @@ def test_door_knocks_stream(spark, scratch):
                  canvass.door_knocks(u, p, a, as_of="2022-11-01"))
 
 
-def test_hourly_knocks_close_hours_and_drop_late_rows(spark, scratch):
-    # Made-up contact rows: one household, door knocks at chosen hours.
-    utc = dt.timezone.utc
-
-    def log_file(name, rows):
-        cols = {"avccid": [], "dwid": [], "statecode": [], "region": [],
-                "uniqueprecinctcode": [], "bin_race": [], "bin_race_bipoc": [],
-                "is_canvassable": [], "datecanvassed": [], "contacttypeid": [],
-                "loaded_at": []}
-        for i, (hour, minute) in enumerate(rows):
-            ts = dt.datetime(2022, 6, 1, hour, minute, tzinfo=utc)
-            for k, v in zip(cols, [hash((name, i)) % 10**9, 1, "GA", None, "GA-1", "White",
-                                   "White", 1, ts, 2, ts]):
-                cols[k].append(v)
-        schema = pa.schema([("avccid", pa.int64()), ("dwid", pa.int64()),
-                            ("statecode", pa.string()), ("region", pa.string()),
-                            ("uniqueprecinctcode", pa.string()), ("bin_race", pa.string()),
-                            ("bin_race_bipoc", pa.string()), ("is_canvassable", pa.int32()),
-                            ("datecanvassed", pa.timestamp("us", tz="UTC")),
-                            ("contacttypeid", pa.int32()),
-                            ("loaded_at", pa.timestamp("us", tz="UTC"))])
-        pq.write_table(pa.table(cols, schema=schema), f"{src}/{name}.parquet")
-        time.sleep(0.05)
+def test_hourly_knocks_do_not_depend_on_the_cut_into_files(spark, scratch):
+    table = pq.read_table(os.path.join(tables("sf0.01"), "contact_attempts.parquet"))
+    table = table.sort_by("loaded_at")
+    universe = read_table(spark, tables("sf0.01"), "canvass_universe")
+    households = (canvass.canvassable(universe).where("van_door_hhid IS NOT NULL")
+                  .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"))
+
+    def closed(parts):
+        src, step = f"{scratch}/src-{parts}", -(-table.num_rows // parts)
+        os.makedirs(src)
+        for i in range(parts):
+            pq.write_table(table.slice(i * step, step), f"{src}/part-{i:03d}.parquet")
+            os.utime(f"{src}/part-{i:03d}.parquet", (i + 1, i + 1))  # in order of arrival
+        log = cs.contact_log_stream(spark, src, max_files_per_trigger=1)
+        out = f"{scratch}/out-{parts}"
+        cs.run_available(cs.hourly_knocks_watermarked(log, households, 24).writeStream
+                         .format("parquet").outputMode("append").option("path", out),
+                         f"{scratch}/progress-{parts}")
+        return _rows(spark.read.parquet(out))
+
+    whole = closed(1)
+    assert len(whole) > 1000
+    assert closed(12) == whole
+
+
+def test_registered_job_reads_only_new_files(spark, scratch):
+    src = f"{scratch}/contact_attempts.parquet"
+    chunks = _split_log("sf0.01", src)
+    _deliver(chunks, src, 0, 2)
+    assert _rows(jobs.turf_passes_stream(spark, scratch)) == _rows(jobs.turf_passes(spark, scratch))
+    progress = f"{jobs._stream_folder(spark, scratch, 'passes')}/progress".removeprefix("file:")
+
+    def offsets():
+        return {f for f in os.listdir(f"{progress}/sources/0") if not f.startswith(".")}
 
-    src = f"{scratch}/src"
-    os.makedirs(src)
-    households = spark.createDataFrame([("GA", "P-1", 1, 77)],
-                                       "statecode string, uniqueprecinctcode string, "
-                                       "dwid long, van_door_hhid long")
-    out, cp = f"{scratch}/out", f"{scratch}/progress"
-
-    def run():
-        q = cs.hourly_knocks_watermarked(
-            cs.contact_log_stream(spark, src, max_files_per_trigger=1), households, "2 hours")
-        cs.run_available(q.writeStream.format("parquet").outputMode("append")
-                         .option("path", out), cp)
-
-    log_file("a", [(10, 5), (10, 50), (20, 0)])   # closes nothing yet
-    run()
-    log_file("b", [(11, 0), (19, 30)])            # 11:00 is behind the allowance
-    run()
-    log_file("c", [(23, 0)])                      # moves the stream past 19:00 and 20:00
-    run()
-    got = {(r.hour.replace(tzinfo=None) if r.hour.tzinfo else r.hour, r.doors_knocked)
-           for r in spark.read.parquet(out).collect()}
-    hours = {h.hour for h, _ in got}
-    assert 11 not in hours
-    assert {(h.hour, n) for h, n in got} == {(10, 1), (19, 1), (20, 1)}
+    first = offsets()
+    _deliver(chunks, src, 2, 4)
+    assert _rows(jobs.turf_passes_stream(spark, scratch)) == _rows(jobs.turf_passes(spark, scratch))
+    (new,) = offsets() - first
+    with open(f"{progress}/sources/0/{new}") as f:
+        assert f.read().count("part-") == 2
 
 
 def test_stored_side_of_stream_join_is_not_reshuffled(spark, scratch):
-    from votegrid.sources.sinks import materialize_bucketed
     d = tables("sf0.01")
     u, p = (read_table(spark, d, t) for t in ("canvass_universe", "precinct_districts"))
     parts = spark.sparkContext.defaultParallelism
-    people = materialize_bucketed(cs.knock_people(u, p), "knock_people_test",
-                                  f"{scratch}/people", ["statecode", "dwid"], parts)
+    args = ("knock_people_test", f"{scratch}/people", ["statecode", "dwid"], parts)
+    stored_bucketed(spark, lambda: cs.knock_people(u, p), *args)
+    spark.sql("DROP TABLE knock_people_test")  # as in a new session
+    people = stored_bucketed(spark, None, *args)
     stream = cs.contact_log_stream(spark, d, "contact_attempts.parquet")
     # Treat the stored side as too large to broadcast, as at full scale.
     key = "spark.sql.autoBroadcastJoinThreshold"

@@ -31,6 +31,11 @@ def utc_instant(value: str | dt.date | dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def utc_today() -> dt.date:
+    """Today's date in UTC, whatever the machine's time zone."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def utc_hour(ts: ColumnOrName) -> Column:
     """Floor a timestamp to its UTC clock hour (session time zone ignored)."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from votegrid.plans import (canvass, census, checks, crosstab, extracts, followup, lists,
                             registration, tracker)
-from votegrid.session import run_folder, stable_folder
-from votegrid.sources.sinks import materialize_bucketed, materialize_table
+from votegrid.session import stable_folder
+from votegrid.sources.sinks import (input_stamp, is_single_file, materialize_table, read_stored,
+                                    stored_bucketed, stored_versions)
 from votegrid.sources.tables import SCHEMAS, read_table, table_path
 from votegrid.streaming import contact_stream as cs
 
@@ -47,7 +48,7 @@ def approx_voter_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- canvass ----------------------------------------------------------------
 
 
-# The as-of date the stored canvass reports are computed for.
+# The as-of date of the canvass reports, unless a job is given another.
 CANVASS_AS_OF = "2022-11-01"
 
 
@@ -60,19 +61,19 @@ def turf_attempt_counts(spark, tables_dir):
     return canvass.attempt_counts(*_t(spark, tables_dir, "contact_attempts"))
 
 
-def turf_door_knocks(spark, tables_dir):
+def turf_door_knocks(spark, tables_dir, as_of=CANVASS_AS_OF):
     u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
                  "contact_attempts")
-    return canvass.door_knocks(u, p, a, as_of=CANVASS_AS_OF)
+    return canvass.door_knocks(u, p, a, as_of=as_of)
 
 
-def turf_saturation(spark, tables_dir):
+def turf_saturation(spark, tables_dir, as_of=CANVASS_AS_OF):
     u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
                  "contact_attempts")
-    return canvass.turf_saturation(u, p, a, as_of=CANVASS_AS_OF)
+    return canvass.turf_saturation(u, p, a, as_of=as_of)
 
 
-def turf_saturation_by_region(spark, tables_dir):
+def turf_saturation_by_region(spark, tables_dir, as_of=CANVASS_AS_OF):
     u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
                  "contact_attempts")
     return canvass.turf_saturation(u, p, a, as_of=CANVASS_AS_OF, match_region=True)
@@ -96,9 +97,9 @@ def daily_door_progress(spark, tables_dir):
     return canvass.daily_door_progress(*_t(spark, tables_dir, "contact_attempts"))
 
 
-def precinct_hourly_knocks(spark, tables_dir):
+def precinct_hourly_knocks(spark, tables_dir, as_of=CANVASS_AS_OF):
     u, a = _t(spark, tables_dir, "canvass_universe", "contact_attempts")
-    return canvass.precinct_hourly_knocks(u, a, as_of=CANVASS_AS_OF)
+    return canvass.precinct_hourly_knocks(u, a, as_of=as_of)
 
 
 def approx_people_attempted(spark, tables_dir):
@@ -131,7 +132,7 @@ def _store(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
            sort_by=(), key=()) -> DataFrame:
     path = f"{_mart_folder(spark, tables_dir)}/{name}"
     materialize_table(df, path, sort_by=sort_by, key=key)
-    return spark.read.parquet(path)
+    return read_stored(spark, path)
 
 
 def _counties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,9 +141,8 @@ def _counties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select(*[F.col(f.name).cast("string") for f in SCHEMAS["fips_counties"].fields])
 
 
-def _block_cw(spark, tables_dir):
-    return census.block_crosswalk(census.census_blocks(read_table(spark, tables_dir,
-                                                                  "block_districts")),
+def _block_cw(spark, tables_dir, states=census.DEFAULT_STATE_FIPS):
+    return census.block_crosswalk(census_blocks(spark, tables_dir, states),
                                   _counties(spark, tables_dir))
 
 
@@ -162,8 +162,8 @@ def _voters(spark, tables_dir):
     return read_table(spark, tables_dir, "voters")
 
 
-def census_blocks(spark, tables_dir):
-    return census.census_blocks(read_table(spark, tables_dir, "block_districts"))
+def census_blocks(spark, tables_dir, states=census.DEFAULT_STATE_FIPS):
+    return census.census_blocks(read_table(spark, tables_dir, "block_districts"), states)
 
 
 def block_crosswalk(spark, tables_dir):
@@ -226,19 +226,23 @@ def district_profile_long(spark, tables_dir):
 
 
 def district_pivot(spark, tables_dir):
-    return registration.district_pivot(_voters(spark, tables_dir))
+    return _store(spark, tables_dir, "district_pivot",
+                  registration.district_pivot(_voters(spark, tables_dir)),
+                  *checks.MART_LAYOUT["district_pivot"])
 
 
 def registration_fact_core(spark, tables_dir):
     core = registration.registration_fact_core(_cvap_district(spark, tables_dir),
                                                _voters(spark, tables_dir))
     return _store(spark, tables_dir, "registration_fact_core", core,
-                  ["statecode", "congressionaldistrict"])
+                  *checks.MART_LAYOUT["registration_fact"])
 
 
 def registration_fact(spark, tables_dir):
-    return registration.registration_fact_from_voters(_cvap_district(spark, tables_dir),
+    fact = registration.registration_fact_from_voters(_cvap_district(spark, tables_dir),
                                                       _voters(spark, tables_dir))
+    return _store(spark, tables_dir, "registration_fact", fact,
+                  *checks.MART_LAYOUT["registration_fact"])
 
 
 def registration_rate_by_district(spark, tables_dir):
@@ -299,18 +303,18 @@ def mart_quality_report(spark, tables_dir):
                                         _voters(spark, tables_dir))
     path = f"{target}/mart_quality_report"
     materialize_table(report.coalesce(1), path)
-    return spark.read.parquet(path)
+    return read_stored(spark, path)
 
 
 def census_mart_build(spark, tables_dir):
-    """Build the mart into a fresh folder; one row per stored table, in
-    build order, with its row count and its failed assertions."""
-    target = run_folder(spark, "census-mart")
+    """Build the mart; one row per stored table, in build order, with its row
+    count and its failed assertions."""
+    target = _mart_folder(spark, tables_dir)
     mart, rows = _build(spark, tables_dir, target)
     report = checks.mart_quality_report(mart, read_table(spark, tables_dir, "cvap_lines"),
                                         _voters(spark, tables_dir))
     materialize_table(report.coalesce(1), f"{target}/mart_quality_report")
-    stored = spark.read.parquet(f"{target}/mart_quality_report")
+    stored = read_stored(spark, f"{target}/mart_quality_report")
     failed = stored.groupBy("model").agg(F.count(F.lit(1)).alias("rules"),
                                          F.count_if(~F.col("passed")).alias("failed_rules"))
     manifest = spark.createDataFrame(
@@ -356,126 +360,145 @@ DOOR_ATTEMPTS_BY_STATE_SQL = """
 SELECT statecode,
        count(DISTINCT avccid) AS door_attempts,
        count(DISTINCT dwid) AS people_attempted
-FROM contact_attempts
+FROM {attempts}
 WHERE array_contains(:door_types, contacttypeid) AND datecanvassed >= :start
 GROUP BY statecode
 """
 
 
 def warehouse_query_extract(spark, tables_dir):
-    read_table(spark, tables_dir, "contact_attempts").createOrReplaceTempView("contact_attempts")
     params = {"door_types": F.array(*[F.lit(t) for t in canvass.DOOR_CONTACT_TYPES]),
               "start": F.lit(dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc))}
     return extracts.warehouse_extract(spark, DOOR_ATTEMPTS_BY_STATE_SQL,
                                       _reports_folder(spark, tables_dir, "extracts"),
-                                      "door_attempts_by_state", params)
+                                      "door_attempts_by_state", params,
+                                      {"attempts": read_table(spark, tables_dir, "contact_attempts")})
 
 
-def turf_tracker_refresh(spark, tables_dir):
+def turf_tracker_refresh(spark, tables_dir, as_of=CANVASS_AS_OF):
     """Refresh the three tracker tabs; return the stored saturation tab."""
     u, p, a, plan = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
                        "contact_attempts", "universe_plan")
     target = _reports_folder(spark, tables_dir, "turf-tracker")
-    tracker.refresh_turf_tracker(u, p, a, plan, target, as_of=CANVASS_AS_OF)
-    return (spark.read.parquet(f"{target}/{tracker.SATURATION_TAB}")
+    tracker.refresh_turf_tracker(u, p, a, plan, target, as_of=as_of)
+    return (read_stored(spark, f"{target}/{tracker.SATURATION_TAB}")
             .orderBy(*[F.asc_nulls_last(c) for c in ("state", "region", "uniqueprecinctcode")]))
 
 
 # --- streaming ------------------------------------------------------------------
 
+# Files of the contact log taken in one batch.
+FILES_PER_BATCH = 100
+
+
 def _contact_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contact log of ``tables_dir`` as a stream: the table's folder, or,
     when the table is a single file, its parent folder filtered to it."""
     path = table_path(tables_dir, "contact_attempts")
-    if "://" not in path and os.path.isfile(path):
-        return cs.contact_log_stream(spark, os.path.dirname(path), os.path.basename(path))
-    return cs.contact_log_stream(spark, path)
+    if is_single_file(spark, path):
+        return cs.contact_log_stream(spark, tables_dir, os.path.basename(path), FILES_PER_BATCH)
+    return cs.contact_log_stream(spark, path, None, FILES_PER_BATCH)
+
+
+def _stream_folder(spark: SparkSession, tables_dir: str, name: str, *tables: str) -> str:
+    """Where a stream job keeps its progress and results: the same folder on
+    every call, so that a call continues where the last one ended.
 
+    A table that only gains files keeps its folder. One that is a single file
+    starts anew when the file is replaced, since a stream never reads a known
+    file again."""
+    stamps = [input_stamp(spark, table_path(tables_dir, t)) for t in ("contact_attempts", *tables)]
+    digest = hashlib.sha1("|".join(stamps).encode()).hexdigest()[:12]
+    return stable_folder(spark, f"streams/{name}-{digest}")
 
-def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    materialize_table(df, path)
-    return spark.read.parquet(path)
+
+def _once(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table stored at ``path``, built on the first call only."""
+    if not stored_versions(spark, path):
+        materialize_table(build(), path)
+    return read_stored(spark, path)
 
 
 def contact_log_ingest(spark, tables_dir):
-    run = run_folder(spark, "contact-log-ingest")
+    run = _stream_folder(spark, tables_dir, "ingest")
     cs.ingest_contact_log(_contact_log(spark, tables_dir), f"{run}/table", f"{run}/progress")
     return spark.read.parquet(f"{run}/table")
 
 
-def _keep_current(spark, name, counts, report):
-    run = run_folder(spark, name)
+def _keep_current(spark, run, counts, report):
     cs.keep_report_current(counts, report, f"{run}/report", f"{run}/progress")
-    return spark.read.parquet(f"{run}/report")
+    return read_stored(spark, f"{run}/report")
 
 
 def turf_attempt_counts_stream(spark, tables_dir):
     counts = cs.fact_counts(cs.attempt_facts(_contact_log(spark, tables_dir)))
-    return _keep_current(spark, "attempt-counts-stream", counts, cs.attempt_counts_from)
+    return _keep_current(spark, _stream_folder(spark, tables_dir, "attempt-counts"), counts,
+                         cs.attempt_counts_from)
 
 
-def _bucketed(spark: SparkSession, df: DataFrame, folder: str, label: str) -> DataFrame:
+def _people(spark: SparkSession, run: str, build) -> DataFrame:
     """The stored side of a stream-static join on (state, person), bucketed
     like the stream's shuffle so micro-batches never reshuffle it."""
-    name = f"{label}_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
-    return materialize_bucketed(df, name, f"{folder}/{label}", ["statecode", "dwid"],
-                                spark.sparkContext.defaultParallelism)
+    buckets = spark.sparkContext.defaultParallelism
+    name = f"people_{hashlib.sha1(run.encode()).hexdigest()[:12]}_{buckets}"
+    return stored_bucketed(spark, build, name, f"{run}/people-{buckets}", ["statecode", "dwid"],
+                           buckets)
 
 
 def _knock_inputs(spark, tables_dir, run):
     u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
-    people = _bucketed(spark, cs.knock_people(u, p), run, "universe_people")
-    doors = _stored(spark, cs.universe_doors(people), f"{run}/universe_doors")
-    return people, doors
+    people = _people(spark, run, lambda: cs.knock_people(u, p))
+    return people, _once(spark, f"{run}/doors", lambda: cs.universe_doors(people))
 
 
-def turf_door_knocks_stream(spark, tables_dir):
-    people, doors = _knock_inputs(spark, tables_dir, run_folder(spark, "knock-inputs"))
+def turf_door_knocks_stream(spark, tables_dir, as_of=CANVASS_AS_OF):
+    run = _stream_folder(spark, tables_dir, f"door-knocks-{as_of}", "canvass_universe", "precinct_districts")
+    people, doors = _knock_inputs(spark, tables_dir, run)
     counts = cs.fact_counts(cs.knock_facts(_contact_log(spark, tables_dir), people,
-                                           as_of=CANVASS_AS_OF))
-    return _keep_current(spark, "door-knocks-stream", counts,
-                         lambda c: cs.door_knocks_from(c, doors))
+                                           as_of=as_of))
+    return _keep_current(spark, run, counts, lambda c: cs.door_knocks_from(c, doors))
 
 
-def turf_saturation_stream(spark, tables_dir):
-    inputs = run_folder(spark, "saturation-inputs")
-    people, doors = _knock_inputs(spark, tables_dir, inputs)
+def turf_saturation_stream(spark, tables_dir, as_of=CANVASS_AS_OF):
+    run = _stream_folder(spark, tables_dir, f"saturation-{as_of}", "canvass_universe", "precinct_districts")
+    people, doors = _knock_inputs(spark, tables_dir, run)
     u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
-    univ = _stored(spark, canvass.universe_counts(u, p), f"{inputs}/universe_counts")
+    univ = _once(spark, f"{run}/universe-counts", lambda: canvass.universe_counts(u, p))
     log = _contact_log(spark, tables_dir)
-    facts = cs.attempt_facts(log).unionByName(cs.knock_facts(log, people, as_of=CANVASS_AS_OF))
+    facts = cs.attempt_facts(log).unionByName(cs.knock_facts(log, people, as_of=as_of))
     return _keep_current(
-        spark, "saturation-stream", cs.fact_counts(facts),
+        spark, run, cs.fact_counts(facts),
         lambda c: canvass.combine_saturation(univ, cs.attempt_counts_from(c),
                                              cs.door_knocks_from(c, doors))).orderBy(
         *[F.asc_nulls_last(c) for c in ("state", "region", "uniqueprecinctcode")])
 
 
 def turf_passes_stream(spark, tables_dir):
-    return _keep_current(spark, "passes-stream", cs.pass_counts(_contact_log(spark, tables_dir)),
-                         lambda c: c).orderBy(
+    return _keep_current(spark, _stream_folder(spark, tables_dir, "passes"),
+                         cs.pass_counts(_contact_log(spark, tables_dir)), cs.passes_from).orderBy(
         *[F.asc_nulls_last(k) for k in ("statecode", "region", "uniqueprecinctcode")])
 
 
 def daily_door_progress_stream(spark, tables_dir):
-    return _keep_current(spark, "daily-progress-stream",
-                         cs.day_counts(_contact_log(spark, tables_dir)), cs.daily_progress_from)
+    return _keep_current(spark, _stream_folder(spark, tables_dir, "daily-progress"),
+                         cs.day_counts(_contact_log(spark, tables_dir)), canvass.daily_progress_from)
 
 
-# Lateness allowance of the hourly knock stream: an hour closes once the
-# stream has reached hours this far past it.
-HOURLY_KNOCK_LATENESS = "6 hours"
+# Door attempts loaded later than this after their hour's end are dropped from
+# the hourly knocks; about one in twenty is.
+HOURLY_KNOCK_LATENESS_HOURS = 24
 
 
 def hourly_knocks_watermarked(spark, tables_dir):
-    run = run_folder(spark, "hourly-knocks")
+    """Hourly door knocks per precinct. Hours within the allowance of the log's
+    end are not closed yet and appear when more of the log has arrived."""
+    run = _stream_folder(spark, tables_dir, "hourly-knocks", "canvass_universe")
     u = read_table(spark, tables_dir, "canvass_universe")
-    households = _bucketed(spark, canvass.canvassable(u)
-                           .where(F.col("van_door_hhid").isNotNull())
-                           .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"),
-                           run, "households")
+    households = _people(spark, run, lambda: canvass.canvassable(u)
+                         .where(F.col("van_door_hhid").isNotNull())
+                         .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"))
     hourly = cs.hourly_knocks_watermarked(_contact_log(spark, tables_dir), households,
-                                          HOURLY_KNOCK_LATENESS)
+                                          HOURLY_KNOCK_LATENESS_HOURS)
     writer = hourly.writeStream.format("parquet").outputMode("append").option(
         "path", f"{run}/report")
     cs.run_available(writer, f"{run}/progress")
@@ -489,8 +512,10 @@ def cvap_moe_by_district(spark, tables_dir):
                                        _bg_cw(spark, tables_dir))
 
 
-def turf_saturation_rates(spark, tables_dir):
-    return canvass.turf_saturation_rates(turf_saturation_by_region(spark, tables_dir))
+def turf_saturation_rates(spark, tables_dir, as_of=CANVASS_AS_OF):
+    u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
+                 "contact_attempts")
+    return canvass.turf_saturation_rates(u, p, a, as_of=as_of)
 
 
 # --- follow-up ----------------------------------------------------------------

@@ -21,8 +21,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.operators.joins import bounded_broadcast, join_on_fields
-
 ColumnOrName = Column | str
 
 
@@ -65,79 +63,17 @@ def conditional_distinct_counts(df: DataFrame, keys: Sequence[str],
 def approx_conditional_distinct_counts(df: DataFrame, keys: Sequence[str],
                                        entity: str, cells: Mapping[str, Column],
                                        total: str | None = None,
-                                       rsd: float = 0.01,
-                                       exact_below: int = 100) -> DataFrame:
-    """Estimates of :func:`conditional_distinct_counts`, as doubles, within a
-    few percent of the exact values and exact for small ones.
-
-    * Groups with fewer than ``exact_below`` rows (hence fewer distinct
-      entities) are counted exactly by the two-level plan: a sketch there
-      would cost more memory than the rows it summarises.
-    * Larger groups get one HyperLogLog++ sketch per cell (relative standard
-      deviation ``rsd``): fixed-size sketches, no distinct shuffle, repeats
-      never raise an estimate. Sketch memory is bounded by the number of
-      large groups, at most rows / ``exact_below``.
-    * Within large groups, cells estimated below ``exact_below`` are
-      recounted exactly from only their own rows, since a sketch's error is
-      not small relative to tiny counts (two ids sharing a register turn 2
-      into 1).
-
-    Empty cells are exactly 0.
+                                       sketch_bits: int = 14) -> DataFrame:
+    """Estimates of :func:`conditional_distinct_counts`, as doubles, in one
+    aggregation.
+
+    Each cell of a group has a HyperLogLog sketch of up to
+    ``2 ** sketch_bits`` registers. Sketches start as short lists of hashes,
+    so small counts are exact and small groups cost little memory. With the
+    default size, estimates stay within about 2% of the exact counts. Repeats
+    never raise an estimate, and empty cells are 0.
     """
-    names = list(cells) + ([total] if total else [])
-    flagged = _tag_large_groups(df, keys, exact_below)
-    large = flagged.where(F.col("_large")).drop("_large")
-    small = flagged.where(~F.col("_large")).drop("_large")
-    exact_part = conditional_distinct_counts(small, keys, entity, cells, total)
-    sketched = _sketch_counts(large, keys, entity, cells, total, rsd, exact_below)
-    return (exact_part.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
-            .unionByName(sketched))
-
-
-# Largest lookup list (large groups, small cells) broadcast to tag rows
-# where they are read; beyond it the lists are joined by shuffling.
-MAX_TAG_ROWS = 500_000
-
-
-def _tag_large_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """``df`` with ``_large``: whether its group has at least ``min_rows``
-    rows. The list of large groups (at most rows / ``min_rows`` long) is
-    broadcast after a size check, so rows are tagged where they are read and
-    no raw row is shuffled for it."""
-    big = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") >= min_rows).drop("_rows")
-           .withColumn("_large", F.lit(True)))
-    tagged = join_on_fields(df, bounded_broadcast(big, MAX_TAG_ROWS), keys, how="left",
-                            null_safe=True)
-    return tagged.withColumn("_large", F.coalesce(F.col("_large"), F.lit(False)))
-
-
-def _sketch_counts(df: DataFrame, keys: Sequence[str], entity: str,
-                   cells: Mapping[str, Column], total: str | None, rsd: float,
-                   exact_below: int) -> DataFrame:
-    """One sketch per (group, cell): each row becomes one fact per cell it
-    satisfies, so every aggregation buffer holds a single sketch (many
-    sketches side by side in one buffer make a row of tens of thousands of
-    fields). Small cells are recounted exactly; cells pivot back at the end."""
-    ent = F.col(entity)
-    names = list(cells) + ([total] if total else [])
-    preds = [F.coalesce(p, F.lit(False)) for p in cells.values()]
-    preds += [F.lit(True)] if total else []
-    facts = (df.where(ent.isNotNull())
-             .select(*keys, ent, F.explode(F.array_compact(F.array(
-                 *[F.when(p, F.lit(n)) for n, p in zip(names, preds)]))).alias("_cell")))
-    est = facts.groupBy(*keys, "_cell").agg(
-        F.approx_count_distinct(entity, rsd).alias("_est"))
-    small = bounded_broadcast(est.where(F.col("_est") < exact_below).drop("_est"),
-                              MAX_TAG_ROWS).alias("s")
-    f = facts.alias("f")
-    cond = F.col("f._cell") == F.col("s._cell")
-    for k in keys:
-        cond = cond & F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}"))
-    exact = (f.join(small, cond, "left_semi")
-             .groupBy(*keys, "_cell").agg(F.count_distinct(entity).alias("_n")))
-    counts = join_on_fields(est, exact, [*keys, "_cell"], how="left", null_safe=True)
-    value = F.coalesce(F.col("_n"), F.col("_est")).cast("double")
-    return counts.groupBy(*keys).agg(
-        *[F.coalesce(F.max(F.when(F.col("_cell") == n, value)), F.lit(0.0)).alias(n)
-          for n in names])
+    predicates = {**cells, **({total: F.lit(True)} if total else {})}
+    return df.groupBy(*keys).agg(*(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(cell, F.col(entity)), F.lit(sketch_bits)))
+        .cast("double").alias(name) for name, cell in predicates.items()))

@@ -31,12 +31,3 @@ def join_on_fields(left: DataFrame, right: DataFrame, fields: Sequence[str],
     return l.join(r, cond, how).select(
         *[F.col(f"_l.{c}").alias(c) for c in left.columns],
         *[F.col(f"_r.{c}").alias(c) for c in extra])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most
-    ``max_rows`` rows; otherwise return it unmarked so the planner falls
-    back to a shuffled join. The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -1,5 +1,4 @@
-"""Reshaping: classes from columns to rows, and dimensions from rows to
-columns."""
+"""Reshaping dimensions from rows to columns."""
 
 from __future__ import annotations
 
@@ -11,22 +10,6 @@ from pyspark.sql import functions as F
 from votegrid.functions.columns import python_column_suffix
 
 
-def unpivot_classes(df: DataFrame, keep: Sequence[str | Column],
-                    classes: Sequence[tuple[Mapping[str, str], str]],
-                    value_name: str) -> DataFrame:
-    """Turn one value column per class into one row per class.
-
-    ``classes`` lists, per class, its label columns (name -> literal) and the
-    column holding its value. Every input row yields one row per class, even
-    when the value is null. This is a single scan with an inline generator,
-    not one scan per class stacked by UNION ALL.
-    """
-    structs = [F.struct(*[F.lit(v).alias(k) for k, v in labels.items()],
-                        F.col(src).cast("double").alias(value_name))
-               for labels, src in classes]
-    return df.select(*keep, F.inline(F.array(*structs)))
-
-
 def dimension_values(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Distinct non-null (dimension, value) pairs over several columns, found
     in one scan (values stay text exactly as stored)."""
@@ -38,23 +21,13 @@ def dimension_values(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
             .distinct())
 
 
-def collect_domains(df: DataFrame, dimensions: Sequence[str],
-                    max_values: int = 500) -> dict[str, list[str]]:
-    """The sorted values of each dimension, brought to the driver to name
-    pivot columns. Domains are categorical: at most ``max_values`` values per
-    dimension are read; more raises rather than building an unusable wide
-    table. Code-point order equals Spark's binary string order."""
-    limit = max_values * max(len(dimensions), 1)
-    rows = dimension_values(df, dimensions).limit(limit + 1).collect()
-    domains: dict[str, list[str]] = {d: [] for d in dimensions}
-    for row in rows:
-        domains[row["dimension"]].append(row["value"])
-    for d, values in domains.items():
-        if len(values) > max_values or len(rows) > limit:
-            raise ValueError(f"dimension {d} has more than {max_values} values; "
-                             "it cannot be pivoted")
-        values.sort()
-    return domains
+def collect_domains(df: DataFrame, dimensions: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted values of each dimension, to name pivot columns, in one
+    aggregation. Meant for categories: every value becomes columns, so a
+    dimension of many values belongs into a table in long form instead.
+    Code-point order equals Spark's binary string order."""
+    row = df.agg(*(F.collect_set(F.col(d).cast("string")).alias(d) for d in dimensions)).first()
+    return {d: sorted(row[d]) for d in dimensions}
 
 
 def pivot_column_names(measures: Sequence[str], domains: Mapping[str, Sequence[str]]

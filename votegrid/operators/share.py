@@ -1,16 +1,21 @@
-"""Shares of a partition total."""
+"""Shares of a group total."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from votegrid.operators.joins import join_on_fields
 
-def ratio_to_report(value: Column | str, partition_by: Sequence[str]) -> Column:
-    """A row's value divided by the total of its partition (no ordering, the
-    frame is the whole partition). Null when the total is 0 or null."""
-    v = F.col(value) if isinstance(value, str) else value
-    total = F.sum(v).over(Window.partitionBy(*partition_by))
-    return F.try_divide(v.cast("double"), total.cast("double"))
+
+def ratio_to_report(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: a row's value divided by the total of its group (nulls equal).
+
+    Totals are aggregated first and joined back, so a group's rows, however
+    many, never gather in one task. Null when the total is 0 or null.
+    """
+    totals = df.groupBy(*by).agg(F.sum(value).alias("_total"))
+    share = F.try_divide(F.col(value).cast("double"), F.col("_total").cast("double"))
+    return join_on_fields(df, totals, by, null_safe=True).withColumn(name, share).drop("_total")

@@ -22,10 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votegrid.functions.columns import null_default, utc_date, utc_hour, utc_instant
+from votegrid.functions.columns import null_default, utc_date, utc_hour, utc_instant, utc_today
 from votegrid.operators.distinct import (approx_conditional_distinct_counts,
                                          conditional_distinct_counts)
 from votegrid.operators.funnel import frequency_funnel
+from votegrid.operators.joins import join_on_fields
 
 # Contact types that are door knocks.
 DOOR_CONTACT_TYPES = (2, 16, 35, 36)
@@ -96,7 +97,7 @@ def attempt_counts(attempts: DataFrame, start: str = CANVASS_START,
 def _attempt_hours(attempts: DataFrame, start, as_of, door_types) -> DataFrame:
     """Distinct (state, person, UTC hour) of door attempts in the range:
     repeats and same-hour attempts collapse before any join."""
-    end = as_of if as_of is not None else dt.date.today()
+    end = as_of if as_of is not None else utc_today()
     return (door_attempts(attempts, start, end, door_types)
             .select("statecode", "dwid", utc_hour("datecanvassed").alias("hour"))
             .distinct())
@@ -236,20 +237,28 @@ def daily_door_progress(attempts: DataFrame, start: str = CANVASS_START,
 
     One scan: attempts are reduced to (state, day, person) rows with their
     distinct attempt count (an attempt id belongs to one person, so these
-    add up to the day's distinct attempts). A window per (state, person),
-    whose size is bounded by that person's contact days, marks each
-    person's first day; the running count is then a window over the small
-    (state, day) table, never over raw attempts.
+    add up to the day's distinct attempts).
     """
     per_person_day = (door_attempts(attempts, start, None, door_types)
                       .select("statecode", utc_date("datecanvassed").alias("day"),
                               "dwid", "avccid")
                       .groupBy("statecode", "day", "dwid")
-                      .agg(F.count_distinct("avccid").alias("_n")))
+                      .agg(F.count_distinct("avccid").alias("n")))
+    return daily_progress_from(per_person_day)
+
+
+def daily_progress_from(per_person_day: DataFrame) -> DataFrame:
+    """The daily progress report from the attempts (``n``) per state, day and
+    person.
+
+    A window per (state, person), whose size is bounded by that person's
+    contact days, marks each person's first day; the running count is then a
+    window over the small (state, day) table, never over raw attempts.
+    """
     person = Window.partitionBy("statecode", "dwid")
     marked = per_person_day.withColumn("_first", F.col("day") == F.min("day").over(person))
     daily = marked.groupBy("statecode", "day").agg(
-        F.sum("_n").cast("bigint").alias("attempts"),
+        F.sum("n").cast("bigint").alias("attempts"),
         F.count(F.lit(1)).alias("people"),
         F.count_if("_first").alias("_new"))
     running = Window.partitionBy("statecode").orderBy("day").rowsBetween(
@@ -273,16 +282,13 @@ def precinct_hourly_knocks(universe: DataFrame, attempts: DataFrame,
 
 
 def approx_people_attempted(attempts: DataFrame, start: str = CANVASS_START,
-                            door_types: Sequence[int] = DOOR_CONTACT_TYPES,
-                            rsd: float = 0.01) -> DataFrame:
+                            door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
     """Estimated people attempted at the door per state, region and precinct
-    for fast dashboards: HyperLogLog++ sketches, with small counts recounted
-    exactly (see :func:`approx_conditional_distinct_counts`). Groups are
-    exact; repeats never raise an estimate."""
+    for fast dashboards (see :func:`approx_conditional_distinct_counts`).
+    Groups are exact; repeats never raise an estimate."""
     rows = door_attempts(attempts, start, None, door_types).where(F.col("is_canvassable") == 1)
     return approx_conditional_distinct_counts(
-        rows, ["statecode", "region", "uniqueprecinctcode"], "dwid", {}, total="people_est",
-        rsd=rsd)
+        rows, ["statecode", "region", "uniqueprecinctcode"], "dwid", {}, total="people_est")
 
 
 def contact_repeat_audit(attempts: DataFrame) -> DataFrame:
@@ -325,17 +331,36 @@ def universe_precincts_unmatched(universe: DataFrame, precincts: DataFrame) -> D
             .agg(F.count_distinct("dwid").alias("people")))
 
 
-def turf_saturation_rates(saturation_by_region: DataFrame) -> DataFrame:
-    """Rates the saturation report leaves to the reader, one row per universe
-    group (use the region-matched report so no group fans out): share of the
-    universe attempted, share of doors ever knocked, and knocks per door.
-    A rate is null when its numerator or denominator is null or the
-    denominator is 0."""
+def turf_saturation_rates(universe: DataFrame, precincts: DataFrame, attempts: DataFrame,
+                          start: str = CANVASS_START, as_of: str | dt.date | None = None,
+                          door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
+    """How far each universe group (state, region, precinct) is worked: shares
+    of its people and of its doors ever knocked, and knocks per door.
+
+    Only the group's own people and doors count, so both shares lie between 0
+    and 1. A rate is null for a group without doors."""
+    keys = ["statecode", "region", "uniqueprecinctcode"]
+    people = canvassable(universe).select(*keys, "dwid", "van_door_hhid").distinct()
+    hours = _attempt_hours(attempts, start, as_of, door_types)
+    visits = people.join(hours, ["statecode", "dwid"], "left")
+    door = F.col("van_door_hhid").isNotNull()
+    reached = conditional_distinct_counts(visits, keys, "dwid",
+                                          {"ppl_attempted": F.col("hour").isNotNull()}, "ppl_in_univ")
+    doors = (visits.where(door).groupBy(*keys, "van_door_hhid")
+             .agg(F.count_distinct("hour").alias("_hours"))
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("uni_doors"),
+                                 F.count_if(F.col("_hours") > 0).alias("uni_doors_ever_knocked"),
+                                 F.sum("_hours").alias("uni_knocks")))
+    rows = join_on_fields(reached, doors, keys, null_safe=True).join(
+        precincts.select("statecode", "uniqueprecinctcode", "precinctname"),
+        ["statecode", "uniqueprecinctcode"], "left")
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("uni_doors", "uni_doors_ever_knocked", "uni_knocks")}
+
     def rate(num: str, den: str) -> Column:
         return F.when(F.col(den) != 0, F.col(num) / F.col(den))
-    return saturation_by_region.select(
-        "state", "region", "uniqueprecinctcode", "precinctname", "ppl_in_univ",
-        "ppl_attempted", rate("ppl_attempted", "ppl_in_univ").alias("attempted_share"),
+    return rows.withColumns(counts).select(
+        F.col("statecode").alias("state"), "region", "uniqueprecinctcode", "precinctname",
+        "ppl_in_univ", "ppl_attempted", rate("ppl_attempted", "ppl_in_univ").alias("attempted_share"),
         "uni_doors", "uni_doors_ever_knocked",
         rate("uni_doors_ever_knocked", "uni_doors").alias("doors_knocked_share"),
         "uni_knocks", rate("uni_knocks", "uni_doors").alias("knocks_per_door"))

@@ -191,11 +191,25 @@ SELECT DISTINCT * FROM contact_attempts
 """
 
 TURF_SATURATION_RATES_SQL = f"""
-SELECT state, region, uniqueprecinctcode, precinctname, ppl_in_univ, ppl_attempted,
-  CASE WHEN ppl_in_univ <> 0 THEN ppl_attempted::DOUBLE / ppl_in_univ END AS attempted_share,
-  uni_doors, uni_doors_ever_knocked,
-  CASE WHEN uni_doors <> 0 THEN uni_doors_ever_knocked::DOUBLE / uni_doors END AS doors_knocked_share,
-  uni_knocks,
-  CASE WHEN uni_doors <> 0 THEN uni_knocks::DOUBLE / uni_doors END AS knocks_per_door
-FROM ({TURF_SATURATION_BY_REGION_SQL}) s
-"""
+WITH hours AS (
+  SELECT DISTINCT statecode, dwid, date_trunc('hour', datecanvassed AT TIME ZONE 'UTC') AS hour
+  FROM contact_attempts
+  WHERE contacttypeid IN {_DOORS} AND datecanvassed BETWEEN {_START} AND {_AS_OF}
+)
+SELECT u.statecode AS state, u.region, u.uniqueprecinctcode, any_value(p.precinctname) AS precinctname,
+  count(DISTINCT u.dwid) AS ppl_in_univ,
+  count(DISTINCT u.dwid) FILTER (WHERE h.hour IS NOT NULL) AS ppl_attempted,
+  ppl_attempted / ppl_in_univ AS attempted_share,
+  count(DISTINCT u.van_door_hhid) AS uni_doors,
+  count(DISTINCT u.van_door_hhid) FILTER (WHERE h.hour IS NOT NULL) AS uni_doors_ever_knocked,
+  CASE WHEN uni_doors <> 0 THEN uni_doors_ever_knocked / uni_doors END AS doors_knocked_share,
+  count(DISTINCT (u.van_door_hhid, h.hour))
+    FILTER (WHERE u.van_door_hhid IS NOT NULL AND h.hour IS NOT NULL) AS uni_knocks,
+  CASE WHEN uni_doors <> 0 THEN uni_knocks / uni_doors END AS knocks_per_door
+FROM canvass_universe u
+LEFT JOIN hours h ON h.statecode = u.statecode AND h.dwid = u.dwid
+LEFT JOIN precinct_districts p
+  ON p.statecode = u.statecode AND p.uniqueprecinctcode = u.uniqueprecinctcode
+WHERE u.is_canvassable = 1
+GROUP BY 1, 2, 3
+"""
\ No newline at end of file

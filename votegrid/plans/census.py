@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from votegrid.functions.columns import (code_slice, code_suffix,
                                         collapse_categories, is_digits, recode)
 from votegrid.operators.apportion import apportion
-from votegrid.operators.joins import bounded_broadcast
 from votegrid.operators.share import ratio_to_report
 
 # State FIPS codes the mart covers: Arizona, Georgia, North Carolina,
@@ -26,9 +25,6 @@ from votegrid.operators.share import ratio_to_report
 DEFAULT_STATE_FIPS = ("04", "13", "37", "42", "48")
 # District code of census blocks that lie in no congressional district.
 NO_DISTRICT = "ZZ"
-# A county lookup holds one row per US county; more than this many rows
-# means it is not a lookup, and it is joined without broadcasting.
-MAX_LOOKUP_ROWS = 100_000
 
 # Census race line title -> race bin, in census line order (lines 1 and 2,
 # the total and the non-Hispanic subtotal, are dropped before recoding).
@@ -85,12 +81,10 @@ def block_crosswalk(blocks: DataFrame, counties: DataFrame) -> DataFrame:
     """Blocks in a district (not 'ZZ', not null) with state and county names.
 
     State and county codes come from the lookup row, so both are null for a
-    county the lookup lacks. The lookup is broadcast after its size is
-    checked; repeated blocks stay repeated.
+    county the lookup lacks. Repeated blocks stay repeated.
     """
     b = blocks.where(F.col("congressionaldistrict") != NO_DISTRICT).alias("b")
-    f = bounded_broadcast(counties.select("fips_state", "fips_county", "statecode",
-                                          "countyname"), MAX_LOOKUP_ROWS).alias("f")
+    f = counties.select("fips_state", "fips_county", "statecode", "countyname").alias("f")
     cond = ((F.col("b.fips_state") == F.col("f.fips_state"))
             & (F.col("b.fips_county") == F.col("f.fips_county")))
     return b.join(f, cond, "left").select(
@@ -103,13 +97,12 @@ def blockgroup_crosswalk(block_cw: DataFrame) -> DataFrame:
     """Share of each block group's distinct blocks lying in each district.
 
     The group id concatenates the four codes (null if any is null; all null
-    ids share one partition of the share computation)."""
+    ids share one total)."""
     with_bg = block_cw.withColumn(
         "census_bg_geoid", F.concat("fips_state", "fips_county", "census_tract", "census_bg"))
     counted = with_bg.groupBy(*BLOCKGROUP_KEYS).agg(
         F.count_distinct("census_block").alias("_blocks"))
-    return counted.select(*BLOCKGROUP_KEYS,
-                          ratio_to_report("_blocks", ["census_bg_geoid"]).alias("pct_of_bg_in_cd"))
+    return ratio_to_report(counted, "_blocks", ["census_bg_geoid"], "pct_of_bg_in_cd").drop("_blocks")
 
 
 def race_bin(title) -> F.Column:

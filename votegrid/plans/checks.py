@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from votegrid.operators import quality as Q
 from votegrid.plans import census, registration
-from votegrid.sources.sinks import materialize_table
+from votegrid.sources.sinks import materialize_table, read_stored
 
 # Relative tolerance of the conservation checks (one percent).
 TOLERANCE = 0.01
@@ -126,16 +126,19 @@ def mart_quality_report(m: MartTables, lines: DataFrame, voters: DataFrame) -> D
     return Q.with_pass_flag(reduce(DataFrame.unionByName, parts))
 
 
-# Storage layout of each mart table: (sort columns, distribution key).
+# Storage order of each mart table, and further columns that may split a large
+# group of equal sort columns over several files.
 MART_LAYOUT = {
     "block_crosswalk": (["census_block_geoid"], []),
-    "blockgroup_crosswalk": (["census_bg_geoid"], []),
-    "cvap_by_race": (["census_bg_geoid"], ["census_bg_geoid"]),
-    "cvap_by_district": (["statecode", "congressionaldistrict"], []),
+    "blockgroup_crosswalk": (["census_bg_geoid"], ["congressionaldistrict"]),
+    "cvap_by_race": (["census_bg_geoid"], ["bin_race"]),
+    "cvap_by_district": (["statecode", "congressionaldistrict"], ["countyname", "bin_race"]),
     "voters_by_race_probability": (["statecode", "countyname", "congressionaldistrict",
-                                    "statehousedistrict", "statesenatedistrict"], []),
-    "district_pivot": (["statecode", "congressionaldistrict"], []),
-    "registration_fact": (["statecode", "congressionaldistrict"], []),
+                                    "statehousedistrict", "statesenatedistrict"],
+                                   ["uniqueprecinctcode", "bin_race", "votepropensity"]),
+    "district_pivot": (["statecode", "congressionaldistrict"],
+                       ["countyname", "statehousedistrict", "statesenatedistrict", "bin_race"]),
+    "registration_fact": (["statecode", "congressionaldistrict"], ["countyname", "bin_race"]),
 }
 
 
@@ -153,7 +156,7 @@ def build_mart(spark: SparkSession, raw_blocks: DataFrame, counties: DataFrame,
         path = f"{target}/{name}"
         obs = materialize_table(df, path, sort_by=sort_by, key=key)
         rows[name] = int(obs.get["rows"])
-        stored[name] = spark.read.parquet(path)
+        stored[name] = read_stored(spark, path)
         return stored[name]
 
     block_cw = store("block_crosswalk",

@@ -94,16 +94,16 @@ def voter_crosstab(voters: DataFrame, districts: DataFrame, history: DataFrame,
 
 
 def approx_voter_crosstab(voters: DataFrame, districts: DataFrame,
-                          history: DataFrame, rsd: float = 0.01,
+                          history: DataFrame,
                           statuses: Sequence[str] = REGISTERED_STATUSES) -> DataFrame:
-    """The crosstab with HyperLogLog++ estimates (relative standard deviation
-    ``rsd``) in place of exact distinct counts: one aggregation and no
-    distinct shuffle, for very large voter files. Groups are exact."""
+    """The crosstab with estimates in place of exact distinct counts: one
+    aggregation and no distinct shuffle, for very large voter files. Groups
+    are exact."""
     joined = _joined(voters, districts, history, statuses, VOTE_METHOD_CELLS)
     keys = ["zip", "county", "precinct"]
     counts = approx_conditional_distinct_counts(
         joined, keys, "dwid", _cells(VOTE_METHOD_CELLS, RACE_CELLS, GENDER_CELLS),
-        total="total", rsd=rsd)
+        total="total")
     return counts.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 

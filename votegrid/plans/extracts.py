@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votegrid.sources.sinks import publish_report
+from votegrid.sources.sinks import publish_report, read_stored
 from votegrid.sources.warehouse import catalog_query
 
 
@@ -18,16 +18,17 @@ def table_extract(df: DataFrame, target: str, tab: str, n: int = 10,
     ``target/tab``, replacing its previous content, and return what was
     written. The limit is the feature: a small sample for a quick look."""
     publish_report(df.limit(n), target, tab, fmt=fmt)
-    return df.sparkSession.read.format(fmt).option("header", True).load(f"{target}/{tab}")
+    return read_stored(df.sparkSession, f"{target}/{tab}", fmt)
 
 
 def warehouse_extract(spark: SparkSession, sql: str, target: str, tab: str,
                       parameters: Mapping[str, Any] | None = None,
+                      tables: Mapping[str, DataFrame] | None = None,
                       fmt: str = "parquet") -> DataFrame:
-    """Run ``sql`` (named ``:parameters`` bound as values) on the session's
-    warehouse catalog and publish the result to ``target/tab``. For a remote
+    """Run ``sql`` on the session's warehouse catalog, with ``:parameters`` bound
+    as values and ``{tables}`` standing for DataFrames, and publish the result to ``target/tab``. For a remote
     database, read with :func:`votegrid.sources.warehouse.jdbc_query` and
     publish that DataFrame instead."""
-    result = catalog_query(spark, sql, dict(parameters or {}))
+    result = catalog_query(spark, sql, dict(parameters or {}), **(tables or {}))
     publish_report(result, target, tab, fmt=fmt)
-    return spark.read.format(fmt).option("header", True).load(f"{target}/{tab}")
+    return read_stored(spark, f"{target}/{tab}", fmt)

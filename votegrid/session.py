@@ -57,6 +57,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         local = tempfile.mkdtemp(prefix="votegrid-")
         log.warning("no checkpoint folder is configured; using local folder %s", local)
         sc.setCheckpointDir(local)
@@ -72,16 +74,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def stable_folder(spark: SparkSession, name: str) -> str:
     """A fixed folder under :func:`work_root`, reused (and replaced) by reruns."""
     return f"{work_root(spark)}/{name}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_dir(path), exist_ok=True)

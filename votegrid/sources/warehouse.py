@@ -41,7 +41,8 @@ def jdbc_query(spark: SparkSession, url: str, sql: str,
 
 
 def catalog_query(spark: SparkSession, sql: str,
-                  parameters: dict[str, Any] | None = None) -> DataFrame:
+                  parameters: dict[str, Any] | None = None, **tables: DataFrame) -> DataFrame:
     """Run SQL on the session catalog with named parameters bound as values
-    (``:name`` placeholders), never pasted into the text."""
-    return spark.sql(sql, args=parameters or {})
+    (``:name`` placeholders), never pasted into the text. ``{name}`` stands for
+    the DataFrame given under that name, without a view in the catalog."""
+    return spark.sql(sql, args=parameters or {}, **tables)

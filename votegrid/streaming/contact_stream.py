@@ -14,10 +14,9 @@ Shapes used:
   per ``(group, cell)`` follows. In complete output mode each trigger emits
   the whole count table, which is one row per precinct and cell, so the
   stored report is simply replaced - replays of a batch are harmless.
-* **Per-person levels** (passes, first contact day) need the previous
-  value to know which level a person crossed. A per-person state function
-  (``applyInPandasWithState``, keyed by person, O(1) state) emits +1/-1
-  deltas, which a streaming sum turns into per-precinct or per-day totals.
+* **Passes and contact days** are counted per person in the stream; the
+  per-precinct and per-day reports are built from those counts exactly as the
+  batch reports build theirs.
 * Re-delivered copies of a contact are removed first by a de-duplication
   on the contact id, whose state lives in the RocksDB state store.
 
@@ -29,18 +28,16 @@ wrong count.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from votegrid.functions.columns import null_default, utc_date, utc_hour
+from votegrid.functions.columns import null_default, utc_date, utc_hour, utc_today
 from votegrid.plans import canvass
 from votegrid.plans.canvass import (CANVASS_START, DOOR_CONTACT_TYPES, PASS_COLUMNS,
-                                    RACE_BIN_CELLS)
-from votegrid.sources.sinks import materialize_table
+                                    PASS_LEVELS, RACE_BIN_CELLS)
+from votegrid.sources.sinks import materialize_table, read_stored
 from votegrid.sources.tables import read_stream
 
 FACT_KEYS = ["family", "statecode", "region", "uniqueprecinctcode"]
@@ -133,7 +130,7 @@ def knock_facts(stream: DataFrame, people: DataFrame, start: str = CANVASS_START
     """Facts behind the knock counts: door attempts through midnight of
     ``as_of`` joined to stored universe people by state and person; a knock
     is a (household, UTC hour) pair."""
-    end = as_of if as_of is not None else dt.date.today()
+    end = as_of if as_of is not None else utc_today()
     rows = (canvass.door_attempts(stream.drop("uniqueprecinctcode"), start, end, door_types)
             .select("statecode", "dwid", utc_hour("datecanvassed").alias("hour"))
             .join(people, ["statecode", "dwid"], "inner")
@@ -193,128 +190,63 @@ def keep_report_current(counts: DataFrame, report: Callable[[DataFrame], DataFra
 
     def replace(batch: DataFrame, epoch: int) -> None:
         materialize_table(batch, counts_path)
-        stored = batch.sparkSession.read.parquet(counts_path)
-        materialize_table(report(stored), target)
+        materialize_table(report(read_stored(batch.sparkSession, counts_path)), target)
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
     return run_available(writer, checkpoint)
 
 
-# --- per-person levels ------------------------------------------------------------
-
-_PASS_OUT = ("statecode string, region string, uniqueprecinctcode string, "
-             "d1 long, d2 long, d3 long, d4 long")
-_PASS_STATE = "n_null_region long, n_region long"
-
-
-def _pass_levels(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """One person in one (state, displayed region, precinct): count their new
-    distinct attempts separately under a null region and a stored region
-    (both show as the same displayed region), and emit +1 for each pass level
-    the larger count newly reaches."""
-    n_null, n_named = state.get if state.exists else (0, 0)
-    before = max(n_null, n_named)
-    for pdf in batches:
-        missing = pdf["region"].isna()
-        n_null += int(missing.sum())
-        n_named += int((~missing).sum())
-    state.update((n_null, n_named))
-    after = max(n_null, n_named)
-    if after > before:
-        deltas = [int(before < k <= after) for k in range(1, 5)]
-        yield pd.DataFrame([[key[0], key[1], key[2], *deltas]],
-                           columns=["statecode", "region", "uniqueprecinctcode",
-                                    "d1", "d2", "d3", "d4"])
-
+# --- counts per person --------------------------------------------------------
 
 def pass_counts(stream: DataFrame, start: str = CANVASS_START,
                 door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
-    """Streaming passes summary (update or complete output)."""
+    """Distinct door attempts per state, region, precinct and person."""
     rows = (canvass.door_attempts(stream, start, None, door_types)
             .where((F.col("is_canvassable") == 1) & F.col("uniqueprecinctcode").isNotNull())
-            .dropDuplicates(["avccid"])
-            .select("statecode", null_default("region").alias("region_shown"),
-                    "uniqueprecinctcode", "dwid", "region"))
-    deltas = (rows.groupBy("statecode", "region_shown", "uniqueprecinctcode", "dwid")
-              .applyInPandasWithState(_pass_levels, _PASS_OUT, _PASS_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    return deltas.groupBy("statecode", "region", "uniqueprecinctcode").agg(
-        *[F.sum(f"d{i + 1}").cast("bigint").alias(c) for i, c in enumerate(PASS_COLUMNS)])
-
-
-_DAY_OUT = "statecode string, day int, attempts long, people long, new_people long"
-_DAY_STATE = "days array<int>"
-
-
-def _day_levels(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    """One person in one state: new attempts per day, +1 person on each day
-    first seen, and the move of their first contact day (+1 on the new first
-    day, -1 on the old one). State: the person's contact days."""
-    seen = set(state.get[0]) if state.exists else set()
-    old_first = min(seen) if seen else None
-    per_day: dict[int, int] = {}
-    for pdf in batches:
-        for d, c in pdf["day"].astype("int64").value_counts().items():
-            per_day[int(d)] = per_day.get(int(d), 0) + int(c)
-    if not per_day:
-        return
-    new_days = [d for d in per_day if d not in seen]
-    seen.update(per_day)
-    state.update((sorted(seen),))
-    new_first = min(seen)
-    out = {d: [c, 0, 0] for d, c in per_day.items()}
-    for d in new_days:
-        out[d][1] = 1
-    if old_first != new_first:
-        out.setdefault(new_first, [0, 0, 0])[2] += 1
-        if old_first is not None:
-            out.setdefault(old_first, [0, 0, 0])[2] -= 1
-    yield pd.DataFrame([[key[0], d, *v] for d, v in out.items()],
-                       columns=["statecode", "day", "attempts", "people", "new_people"])
+            .dropDuplicates(["avccid"]))
+    return (rows.groupBy("statecode", "region", "uniqueprecinctcode", "dwid")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def passes_from(counts: DataFrame) -> DataFrame:
+    """The passes summary. A region named 'N/A' is shown like a missing one; a
+    person in both reaches the levels of the larger count."""
+    keys = ["statecode", "region", "uniqueprecinctcode"]
+    people = (counts.withColumn("region", null_default("region"))
+              .groupBy(*keys, "dwid").agg(F.max("n").alias("n")))
+    return people.groupBy(*keys).agg(*(F.count_if(F.col("n") >= level).alias(name)
+                                       for level, name in zip(PASS_LEVELS, PASS_COLUMNS)))
 
 
 def day_counts(stream: DataFrame, start: str = CANVASS_START,
                door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
-    """Streaming per (state, UTC day): attempts, people, people first reached."""
-    rows = (canvass.door_attempts(stream, start, None, door_types)
-            .dropDuplicates(["avccid"])
-            .select("statecode", "dwid",
-                    F.unix_date(utc_date("datecanvassed")).alias("day")))
-    deltas = rows.groupBy("statecode", "dwid").applyInPandasWithState(
-        _day_levels, _DAY_OUT, _DAY_STATE, "append", GroupStateTimeout.NoTimeout)
-    return deltas.groupBy("statecode", "day").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("attempts", "people", "new_people")])
-
-
-def daily_progress_from(day_totals: DataFrame) -> DataFrame:
-    """The daily progress report from per-day totals: a running sum of first
-    contacts per state, over the small (state, day) table."""
-    running = Window.partitionBy("statecode").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (day_totals.where(F.col("attempts") > 0)
-            .select("statecode", F.date_from_unix_date("day").alias("day"), "attempts",
-                    "people", F.sum("new_people").over(running).cast("bigint")
-                    .alias("cumulative_people")))
+    """Distinct door attempts per state, UTC day and person."""
+    rows = canvass.door_attempts(stream, start, None, door_types).dropDuplicates(["avccid"])
+    return (rows.groupBy("statecode", utc_date("datecanvassed").alias("day"), "dwid")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 # --- watermarked hourly knocks -------------------------------------------------------
 
-def hourly_knocks_watermarked(stream: DataFrame, households: DataFrame, lateness: str,
+def hourly_knocks_watermarked(stream: DataFrame, households: DataFrame, lateness_hours: int,
                               start: str = CANVASS_START,
                               door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
     """Households knocked per universe precinct and UTC hour, each hour
-    closed (and emitted once, in append mode) after the stream has moved
-    ``lateness`` past it; rows arriving for a closed hour are dropped.
-    ``households`` holds canvassable universe people with a household. State
-    is bounded: both the de-duplication and the counts expire with the
-    watermark."""
+    closed (and emitted once, in append mode) after the stream has moved past
+    its allowance; the last hours of a log therefore stay open until more
+    arrives.
+
+    A row counts if it was loaded at most ``lateness_hours`` after its hour's
+    end. That depends on the row alone, so it does not matter how the log is
+    cut into files; the watermark waits an hour longer and only closes hours.
+    ``households`` holds canvassable universe people with a household. State is
+    bounded: both the de-duplication and the counts expire with the watermark.
+    """
+    hour = utc_hour("datecanvassed")
+    in_time = F.col("loaded_at") <= hour + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
     rows = (canvass.door_attempts(stream.drop("uniqueprecinctcode"), start, None, door_types)
-            .select("statecode", "dwid", utc_hour("datecanvassed").alias("hour"))
-            .withWatermark("hour", lateness)
+            .where(in_time).select("statecode", "dwid", hour.alias("hour"))
+            .withWatermark("hour", f"{lateness_hours + 2} hours")
             .join(households, ["statecode", "dwid"], "inner"))
     return (rows.dropDuplicates(["statecode", "uniqueprecinctcode", "hour", "van_door_hhid"])
             .groupBy("statecode", "uniqueprecinctcode", "hour")
             .agg(F.count(F.lit(1)).alias("doors_knocked")))
-
-
