@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 SPACED_WORD = re.compile(r"\s*\S+|\s+")
 # White space to Python, but not to the tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-CHARS_KEPT = 6_000_000
+CHARS_KEPT = 12_000_000
 
 
 class TextEncoder:
