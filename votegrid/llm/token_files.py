@@ -115,7 +115,9 @@ class TokenShard:
         at = self.hash.slots(keys)
         known = at >= 0
         known[known] = self.slots["fingerprint"][at[known]] == fingerprints(keys[known])
-        return np.where(known, self.slots["record"][at] if len(self.slots) else -1, -1).astype(np.int64)
+        found = np.full(len(keys), -1)
+        found[known] = self.slots["record"][at[known]]
+        return found
 
     def read(self, record: int) -> np.ndarray:
         return self.ids[self.starts[record]:self.starts[record + 1]]
