@@ -252,13 +252,15 @@ def registration_rate_by_district(spark, tables_dir):
 
 
 # --- mart assertions ----------------------------------------------------------
+# Each rule is an aggregation of its own, so a model is stored once and the
+# rules read the stored copy.
 
 def block_crosswalk_checks(spark, tables_dir):
-    return checks.block_crosswalk_checks(_block_cw(spark, tables_dir))
+    return checks.block_crosswalk_checks(block_crosswalk(spark, tables_dir))
 
 
 def blockgroup_crosswalk_checks(spark, tables_dir):
-    return checks.blockgroup_crosswalk_checks(_bg_cw(spark, tables_dir))
+    return checks.blockgroup_crosswalk_checks(blockgroup_crosswalk(spark, tables_dir))
 
 
 def cvap_by_race_checks(spark, tables_dir):
@@ -267,8 +269,8 @@ def cvap_by_race_checks(spark, tables_dir):
 
 
 def cvap_by_district_checks(spark, tables_dir):
-    return checks.cvap_by_district_checks(_cvap_district(spark, tables_dir),
-                                          _cvap_race(spark, tables_dir))
+    return checks.cvap_by_district_checks(cvap_by_district(spark, tables_dir),
+                                          cvap_by_race(spark, tables_dir))
 
 
 def race_probability_checks(spark, tables_dir):
@@ -283,10 +285,8 @@ def district_pivot_checks(spark, tables_dir):
 
 
 def registration_fact_checks(spark, tables_dir):
-    v = _voters(spark, tables_dir)
-    district = _cvap_district(spark, tables_dir)
-    return checks.registration_fact_checks(
-        registration.registration_fact_core(district, v), district)
+    return checks.registration_fact_checks(registration_fact_core(spark, tables_dir),
+                                           cvap_by_district(spark, tables_dir))
 
 
 def _build(spark, tables_dir, target):

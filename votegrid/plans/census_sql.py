@@ -38,9 +38,8 @@ SELECT census_bg_geoid, statecode, countyname, fips_state, fips_county, census_t
 FROM g
 """
 
-CVAP_BY_RACE_SQL = """
-WITH r AS (
-  SELECT *, CASE line_title
+# The race bin of a census race line.
+_RACE_BIN = """CASE line_title
       WHEN 'American Indian or Alaska Native Alone' THEN 'Native American'
       WHEN 'American Indian or Alaska Native and White' THEN 'Native American'
       WHEN 'Asian Alone' THEN 'AAPI'
@@ -52,7 +51,11 @@ WITH r AS (
       WHEN 'American Indian or Alaska Native and Black or African American' THEN 'Unknown / Other'
       WHEN 'Remainder of Two or More Race Responses' THEN 'Unknown / Other'
       WHEN 'Hispanic or Latino' THEN 'Latinx'
-      ELSE line_title END AS bin_race
+      ELSE line_title END"""
+
+CVAP_BY_RACE_SQL = f"""
+WITH r AS (
+  SELECT *, {_RACE_BIN} AS bin_race
   FROM cvap_lines
   WHERE line_number NOT IN (1, 2)
 )
@@ -350,19 +353,7 @@ WITH r AS (
   SELECT census_bg_geoid, bin_race,
     CASE WHEN bin_race IN ('White', 'Unknown / Other') THEN bin_race ELSE 'BIPOC' END AS bin_race_bipoc,
     cit_est, cvap_est, cit_moe, cvap_moe
-  FROM (SELECT *, CASE line_title
-      WHEN 'American Indian or Alaska Native Alone' THEN 'Native American'
-      WHEN 'American Indian or Alaska Native and White' THEN 'Native American'
-      WHEN 'Asian Alone' THEN 'AAPI'
-      WHEN 'Native Hawaiian or Other Pacific Islander Alone' THEN 'AAPI'
-      WHEN 'Asian and White' THEN 'AAPI'
-      WHEN 'Black or African American Alone' THEN 'Black'
-      WHEN 'Black or African American and White' THEN 'Black'
-      WHEN 'White Alone' THEN 'White'
-      WHEN 'American Indian or Alaska Native and Black or African American' THEN 'Unknown / Other'
-      WHEN 'Remainder of Two or More Race Responses' THEN 'Unknown / Other'
-      WHEN 'Hispanic or Latino' THEN 'Latinx'
-      ELSE line_title END AS bin_race
+  FROM (SELECT *, {_RACE_BIN} AS bin_race
     FROM cvap_lines WHERE line_number NOT IN (1, 2)) x
 ), bg AS (
   SELECT census_bg_geoid, bin_race, bin_race_bipoc, sum(cit_est) AS cit_est,
