@@ -56,20 +56,23 @@ def expressions(text: str | None) -> np.ndarray:
     return runs[inside]
 
 
+KINDS = ("ordinary", "toxic", "ordinary_aside", "toxic_aside")
+
+
 def count_expressions(examples: DataFrame) -> DataFrame:
-    """In how many toxic and ordinary texts (``text``, ``toxic``) each ``expression`` occurs."""
+    """In how many texts of each kind (``text``, ``kind``, an index of KINDS) each ``expression`` occurs."""
     def tally(parts):
         found, place = np.unique(np.concatenate([e for e, _ in parts]), return_inverse=True)
-        toxic = np.repeat([t for _, t in parts], [len(e) for e, _ in parts])
-        sums = [np.bincount(place[toxic == side], minlength=len(found)) for side in (1, 0)]
+        kinds = np.repeat([k for _, k in parts], [len(e) for e, _ in parts])
+        sums = [np.bincount(place[kinds == kind], minlength=len(found)) for kind in range(len(KINDS))]
         return pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)],
-                                          ["expression", "toxic", "ordinary"])
+                                          ["expression", *KINDS])
 
     def count(batches):
         parts, size = [], 0
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                parts.append((np.unique(expressions(text.as_py())), toxic))
+            for text, kind in zip(batch["text"], batch["kind"].to_pylist()):
+                parts.append((np.unique(expressions(text.as_py())), kind))
                 size += len(parts[-1][0])
                 if size > CODES_AT_ONCE:
                     yield tally(parts)
@@ -77,13 +80,16 @@ def count_expressions(examples: DataFrame) -> DataFrame:
         if parts:
             yield tally(parts)
 
-    return (examples.select("text", "toxic")
-            .mapInArrow(count, "expression long, toxic long, ordinary long")
-            .groupBy("expression").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    columns = ", ".join(f"{kind} long" for kind in KINDS)
+    return (examples.select("text", "kind").mapInArrow(count, f"expression long, {columns}")
+            .groupBy("expression").agg(*(F.sum(kind).alias(kind) for kind in KINDS)))
 
 
 def expression_evidence(counts: DataFrame) -> DataFrame:
-    """Each ``expression`` with the log of its toxic over its ordinary likelihood, as ``evidence``."""
+    """Each ``expression`` with the log of its toxic over its ordinary likelihood, as ``evidence``.
+
+    ``counts`` has the texts of either kind as ``toxic`` and ``ordinary``.
+    """
     sides = ("toxic", "ordinary")
     totals = counts.agg(*(F.sum(s).alias(s) for s in sides),
                         *(F.sum(F.least(s, F.lit(DISCOUNT))).alias(f"{s}_discounts") for s in sides)).first()
@@ -125,33 +131,39 @@ def _fit_line(means: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return beta[0] / scale, beta[1]
 
 
+def _evidence_table(counts: DataFrame) -> np.ndarray:
+    """The evidence beyond the margin in each slot, weighed by count where expressions share one."""
+    table = (expression_evidence(counts).groupBy((F.col("expression") % SLOTS).alias("slot"))
+             .agg((F.sum(F.col("evidence") * F.col("seen")) / F.sum("seen")).cast("float").alias("evidence"))
+             .where(F.col("evidence") > MARGIN).toPandas())
+    evidence = np.zeros(SLOTS, np.float32)
+    evidence[table["slot"]] = table["evidence"] - MARGIN
+    return evidence
+
+
 def train(examples: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel | None:
     """Learn from texts labelled 1 (toxic) or 0; other labels and null texts are passed over.
 
-    All expressions of three quarters of the texts are counted; the rest,
-    chosen by key, settle which evidence means even odds. None without both
+    A quarter of the texts, chosen by key, settle which evidence from the others
+    means even odds; then the expressions of all texts count. None without both
     kinds of labels.
     """
     rows = examples.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("toxic"),
                            (F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(4)) == 0).alias("aside")
                            ).where("text is not null and toxic in (0, 1)")
-    counts = stored(count_expressions(rows.where(~F.col("aside"))), "toxicity-counts")
-    table = (expression_evidence(counts).groupBy((F.col("expression") % SLOTS).alias("slot"))
-             .agg((F.sum(F.col("evidence") * F.col("seen")) / F.sum("seen")).cast("float").alias("evidence"))
-             .where(F.col("evidence") > MARGIN).toPandas())
-    evidence = np.zeros(SLOTS, np.float32)
-    evidence[table["slot"]] = table["evidence"] - MARGIN
-    model = ToxicityModel(evidence)
-
-    def means(texts: DataFrame) -> pd.DataFrame:
-        found = texts.select("toxic", F.round(_mean_evidence(model)(F.col("text")) / STEP).alias("step"))
-        return found.groupBy("toxic", "step").count().toPandas()
-
-    found = means(rows.where("aside"))
+    kind = F.col("toxic") + 2 * F.col("aside").cast("int")
+    counts = stored(count_expressions(rows.withColumn("kind", kind)), "toxicity-counts")
+    model = ToxicityModel(_evidence_table(counts))
+    found = (rows.where("aside")
+             .select("toxic", F.round(_mean_evidence(model)(F.col("text")) / STEP).alias("step"))
+             .groupBy("toxic", "step").count().toPandas())
     if found["toxic"].nunique() < 2:
         return None
     model.slope, model.offset = _fit_line(found["step"].to_numpy() * STEP, found["toxic"].to_numpy(),
                                           found["count"].to_numpy().astype(float))
+    everything = counts.select("expression", *(
+        (F.col(side) + F.col(f"{side}_aside")).alias(side) for side in ("toxic", "ordinary")))
+    model.evidence = _evidence_table(everything)
     return model
 
 
