@@ -101,7 +101,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out fold."""
     docs = _read(spark, tables_dir, "documents", "doc_id", "text").withColumn("held_out", _fold(5) == 0)
     labels = _read(spark, tables_dir, "labels", "doc_id", "toxic").where(_fold(5) != 0)
-    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    # Labels may be as many as the documents, so they are never broadcast.
+    model = toxicity.train(docs.where(~F.col("held_out")).join(labels.hint("merge"), "doc_id"))
     return toxicity.score(docs, model).drop("text")
 
 

@@ -141,7 +141,8 @@ def _evidence_table(counts: DataFrame) -> np.ndarray:
     return evidence
 
 
-def train(examples: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel | None:
+def train(examples: DataFrame, text: str = "text", label: str = "toxic",
+          key: str = "doc_id") -> ToxicityModel | None:
     """Learn from texts labelled 1 (toxic) or 0; other labels and null texts are passed over.
 
     A quarter of the texts, chosen by key, settle which evidence from the others
