@@ -13,14 +13,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder in the shared working folder and read it back.
 
     Later steps then read the rows instead of computing them again, also when
     an executor is lost, and Spark knows the true size of the table.
     """
     path = run_folder(df.sparkSession, f"corpus/{name}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

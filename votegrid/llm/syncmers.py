@@ -131,7 +131,8 @@ def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id")
                 [{"doc_id": before[0], "part": part, "last": True, "text": before[1]}], edge)
 
     done = stored(rows.repartitionByRange("key").sortWithinPartitions("key")
-                  .mapInArrow(within, f"{COMPARED}, part int, last boolean, text string"), "neighbours")
+                  .mapInArrow(within, f"{COMPARED}, part int, last boolean, text string"),
+                  "neighbours", compression="zstd")  # halves hexadecimal digits
 
     def across(batches):
         for batch in batches:
