@@ -1,7 +1,7 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-The models are of expressions: runs of five letters within words, so that a
-word's new endings are known by its stem. As usual for Kneser-Ney, what counts
+The models are of expressions: whole words, and runs of five letters within
+words, so that a word's new endings are known by its stem. As usual for Kneser-Ney, what counts
 is in how many contexts, here texts, an expression occurs, and a discount from
 every count goes to a backoff. Both models share that, so expressions too rare
 to tell get the same likelihood from both. A text is as toxic as the mean
@@ -33,6 +33,11 @@ STEP = 1 / 8192
 CODES_AT_ONCE = 1 << 24
 
 
+# Words are told from runs by the bit above those of a run.
+WORD_BITS = 1 << CODE_BITS * ORDER
+_FACTORS = np.random.default_rng(0).integers(1, 1 << 62, 64) | 1
+
+
 @functools.cache
 def _is_letter() -> np.ndarray:
     """For each of the first 65,536 characters, whether it is a letter or digit."""
@@ -40,9 +45,9 @@ def _is_letter() -> np.ndarray:
 
 
 def expressions(text: str | None) -> np.ndarray:
-    """Each run of five characters within a lower-cased text's words, twelve bits a character.
+    """A lower-cased text's words, hashed, and each run of five characters within them.
 
-    A word's start and end count as one character each.
+    Runs take twelve bits a character; a word's start and end count as one each.
     """
     codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), "<u4")
     letters = _is_letter()[np.minimum(codes, (1 << 16) - 1)]
@@ -53,7 +58,12 @@ def expressions(text: str | None) -> np.ndarray:
         runs = runs << CODE_BITS | short[i:i + len(runs)]
         if 0 < i < ORDER - 1:
             inside &= letters[i:i + len(runs)]
-    return runs[inside]
+    starts = np.flatnonzero(letters & ~np.append(False, letters[:-1]))
+    if not len(starts):
+        return runs[:0]
+    place = np.arange(len(codes)) - np.repeat(np.append(0, starts), np.diff(np.append(0, [*starts, len(codes)])))
+    words = np.add.reduceat(short * _FACTORS[place % len(_FACTORS)], starts)
+    return np.concatenate([runs[inside], words & WORD_BITS - 1 | WORD_BITS])
 
 
 KINDS = ("ordinary", "toxic", "ordinary_aside", "toxic_aside")
