@@ -2,7 +2,6 @@
 
 import re
 
-import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -34,8 +33,19 @@ def test_toxicity_of_held_out_documents(spark, odd_documents):
     unlabelled = odd_documents.withColumn("toxic", F.lit(None).cast("int"))
     assert toxicity.train(unlabelled) is None
     assert {r.score for r in toxicity.score(odd_documents, None).collect()} == {0.0}
-    empty = toxicity.ToxicityModel(np.ones(toxicity.SLOTS, np.float32))
-    assert empty.mean_evidence(None) == empty.mean_evidence(" .") == 0.0
+    texts = spark.createDataFrame([(None,), (" .",), ("x",)], "text string").withColumn("n", F.length("text"))
+    everything = spark.createDataFrame([(int(e), 1.0) for e in toxicity.expressions("x")],
+                                       "expression long, evidence double")
+    assert {r.n: r["mean"] for r in toxicity.mean_evidence(texts, everything).collect()} == {None: 0, 2: 0, 1: 1}
+
+
+def test_rare_toxic_words_keep_their_evidence(spark):
+    """Words made up for the test, whose expressions have equal remainders by 2^22 - 3."""
+    rare, common = "the adm house", "the papip bufon house"
+    texts = spark.createDataFrame([(i, rare if i % 10 == 0 else common, int(i % 10 == 0)) for i in range(1000)],
+                                  "doc_id long, text string, toxic int")
+    found = toxicity.score(texts, toxicity.train(texts)).groupBy("toxic", "predicted").count().collect()
+    assert {tuple(r) for r in found} == {(1, 1, 100), (0, 0, 900)}
 
 
 URL_PARTS = st.lists(st.sampled_from(["http", "://", "a.", "example", ".org", ".COM", "/", "es/", "en/1", "fr/",

@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _read(spark, tables_dir, "labels", "doc_id", "toxic").where(_fold(5) != 0)
     # Labels may be as many as the documents, so they are never broadcast.
     model = toxicity.train(docs.where(~F.col("held_out")).join(labels.hint("merge"), "doc_id"))
-    return toxicity.score(docs, model).drop("text")
+    return toxicity.score(docs, model)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

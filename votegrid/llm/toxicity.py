@@ -4,8 +4,9 @@ The models are of expressions: whole words, and runs of five letters within
 words, so that a word's new endings are known by its stem. As usual for Kneser-Ney, what counts
 is in how many contexts, here texts, an expression occurs, and a discount from
 every count goes to a backoff. Both models share that, so expressions too rare
-to tell get the same likelihood from both. A text is as toxic as the mean
-difference of the two log-likelihoods per expression.
+to tell get the same likelihood from both. The difference of the two
+log-likelihoods is an expression's evidence. A text is as toxic as the mean,
+over all its expressions, of the evidence beyond a margin.
 """
 
 from __future__ import annotations
@@ -14,21 +15,20 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.llm.common import stored
+from votegrid.llm.common import carried, stored
 
 ORDER = 5
 CODE_BITS = 12
 DISCOUNT = 2
 # Smaller differences come from the texts' languages and subjects.
 MARGIN = 1.2
-# All expressions are counted. Their evidence is then held in a table of fixed
-# size, a prime, by remainder, so that what tasks receive stays bounded.
-SLOTS = (1 << 22) - 3
+# Tasks receive one bit for each remainder by this prime, set where an expression
+# has evidence. Others with the same remainder only cost a look at the evidence.
+MARKS = (1 << 26) - 5
 STEP = 1 / 8192
 CODES_AT_ONCE = 1 << 24
 
@@ -116,16 +116,59 @@ def expression_evidence(counts: DataFrame) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """Evidence beyond the margin, by slot, and the line that turns its mean into a probability."""
+    """``evidence`` beyond the margin by ``expression``, and the line that turns its mean into a probability."""
 
-    evidence: np.ndarray
+    evidence: DataFrame
     slope: float = 1.0
     offset: float = 0.0
 
-    def mean_evidence(self, text: str | None) -> float:
-        """The toxic evidence per expression of a whole text; zero without any."""
-        found = expressions(text)
-        return float(self.evidence[found % SLOTS].mean()) if len(found) else 0.0
+
+def beyond_margin(counts: DataFrame) -> DataFrame:
+    """Every ``expression`` with more evidence than the margin, and by how much, as ``evidence``."""
+    return stored(expression_evidence(counts).where(F.col("evidence") > MARGIN)
+                  .select("expression", (F.col("evidence") - MARGIN).alias("evidence")), "toxicity-evidence")
+
+
+def _marks(evidence: DataFrame) -> np.ndarray:
+    """The bits of all expressions with evidence, 64 to a number."""
+    mark = F.col("expression") % MARKS
+    found = (evidence.select(F.floor(mark / 64).alias("place"), (mark % 64).cast("int").alias("bit"))
+             .groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+    marks = np.zeros(MARKS // 64 + 1, np.int64)
+    marks[found["place"]] = found["bits"]
+    return marks
+
+
+def mean_evidence(docs: DataFrame, evidence: DataFrame, text: str = "text") -> DataFrame:
+    """Every row with its columns but the text, and ``mean``: the evidence per expression of the whole text.
+
+    Texts without expressions have none. Only expressions that may have
+    evidence, once for each text, are joined to it.
+    """
+    marks = _marks(evidence)
+
+    @F.arrow_udf("struct<size: long, hits: array<struct<expression: long, times: long>>>")
+    def find(texts: pa.Array) -> pa.Array:
+        sizes, hits, times = [], [], []
+        for value in texts:
+            found = expressions(value.as_py())
+            mark = found % MARKS
+            hit, n = np.unique(found[marks[mark >> 6] >> (mark & 63) & 1 == 1], return_counts=True)
+            sizes.append(len(found))
+            hits.append(hit)
+            times.append(n)
+        ends = np.cumsum([0, *map(len, hits)], dtype=np.int32)
+        flat = [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (hits, times)]
+        lists = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(flat, ["expression", "times"]))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), lists], ["size", "hits"])
+
+    # Both joins are shuffled, as either side may grow with the texts.
+    rows = stored(docs.select(carried(docs, text, ["mean"]), find(F.col(f"`{text}`")).alias("found"))
+                  .withColumn("_id", F.monotonically_increasing_id()), "toxicity-found")
+    sums = (rows.select("_id", F.inline("found.hits")).join(evidence.hint("merge"), "expression")
+            .groupBy("_id").agg(F.sum(F.col("evidence") * F.col("times")).alias("_sum")))
+    return rows.join(sums.hint("merge"), "_id", "left").select(
+        "_row.*", F.coalesce(F.col("_sum") / F.col("found.size"), F.lit(0.0)).alias("mean"))
 
 
 def _fit_line(means: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -141,16 +184,6 @@ def _fit_line(means: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return beta[0] / scale, beta[1]
 
 
-def _evidence_table(counts: DataFrame) -> np.ndarray:
-    """The evidence beyond the margin in each slot, weighed by count where expressions share one."""
-    table = (expression_evidence(counts).groupBy((F.col("expression") % SLOTS).alias("slot"))
-             .agg((F.sum(F.col("evidence") * F.col("seen")) / F.sum("seen")).cast("float").alias("evidence"))
-             .where(F.col("evidence") > MARGIN).toPandas())
-    evidence = np.zeros(SLOTS, np.float32)
-    evidence[table["slot"]] = table["evidence"] - MARGIN
-    return evidence
-
-
 def train(examples: DataFrame, text: str = "text", label: str = "toxic",
           key: str = "doc_id") -> ToxicityModel | None:
     """Learn from texts labelled 1 (toxic) or 0; other labels and null texts are passed over.
@@ -164,39 +197,27 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic",
                            ).where("text is not null and toxic in (0, 1)")
     kind = F.col("toxic") + 2 * F.col("aside").cast("int")
     counts = stored(count_expressions(rows.withColumn("kind", kind)), "toxicity-counts")
-    model = ToxicityModel(_evidence_table(counts))
-    found = (rows.where("aside")
-             .select("toxic", F.round(_mean_evidence(model)(F.col("text")) / STEP).alias("step"))
+    found = (mean_evidence(rows.where("aside"), beyond_margin(counts))
+             .select("toxic", F.round(F.col("mean") / STEP).alias("step"))
              .groupBy("toxic", "step").count().toPandas())
     if found["toxic"].nunique() < 2:
         return None
-    model.slope, model.offset = _fit_line(found["step"].to_numpy() * STEP, found["toxic"].to_numpy(),
-                                          found["count"].to_numpy().astype(float))
+    slope, offset = _fit_line(found["step"].to_numpy() * STEP, found["toxic"].to_numpy(),
+                              found["count"].to_numpy().astype(float))
     everything = counts.select("expression", *(
         (F.col(side) + F.col(f"{side}_aside")).alias(side) for side in ("toxic", "ordinary")))
-    model.evidence = _evidence_table(everything)
-    return model
-
-
-def _mean_evidence(model: ToxicityModel):
-    held = model.evidence
-
-    @F.pandas_udf("double")
-    def mean(texts: pd.Series) -> pd.Series:
-        scorer = ToxicityModel(held)
-        return pd.Series([scorer.mean_evidence(t) for t in texts], dtype="float64")
-
-    return mean
+    return ToxicityModel(beyond_margin(everything), float(slope), float(offset))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``, 1 from 0.5 on, replacing columns of these names.
+    """Every row with its columns but the text, and: ``score``, from 0 to 1; ``predicted``, 1 from 0.5 on.
 
     Empty and null texts have no evidence, and without a model every score is 0.
+    An input column named like a result is replaced by it.
     """
-    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("score", "predicted")))
+    rows = docs.select(carried(docs, text, ["score", "predicted"]), F.col(f"`{text}`").alias("_text"))
     if model is None:
-        return rows.withColumn("score", F.lit(0.0)).withColumn("predicted", F.lit(0))
-    line = _mean_evidence(model)(F.col(f"`{text}`")) * float(model.slope) + float(model.offset)
-    return (rows.withColumn("score", 1 / (1 + F.exp(-line)))
+        return rows.select("_row.*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+    line = F.col("mean") * model.slope + model.offset
+    return (mean_evidence(rows, model.evidence, "_text").select("_row.*", (1 / (1 + F.exp(-line))).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
