@@ -1,5 +1,7 @@
 """Language and toxicity models by held-out accuracy, URL rules and fingerprints by brute force."""
 
+import itertools
+import random
 import re
 
 from hypothesis import given, settings
@@ -96,6 +98,21 @@ def test_anchors_depend_on_their_run_alone():
     assert syncmers.likeness("", "") == 1.0 and syncmers.likeness(syncmers.fingerprint(text), "") == 0.0
 
 
+def test_long_documents_share_a_passage():
+    """Words made up for the test."""
+    words = ["".join(random.Random(i).choices("abcdefghij", k=6)) for i in range(6000)]
+    passage = " ".join(words[:60])
+    one, other = (" ".join([*words[i:i + 1400], passage, *words[i + 1400:i + 2800]]) for i in (100, 3000))
+    prints = [syncmers.fingerprint(t) for t in (one, other)]
+    assert [len(p) for p in prints] == [syncmers.DIGITS * len(syncmers.anchors(t)[0]) for t in (one, other)]
+    for text, found in zip((one, other), prints):
+        steps = [int(d, 16) for d in found[syncmers.DIGITS - 1::syncmers.DIGITS]]
+        assert [p - 1 for p in itertools.accumulate(steps)] == syncmers.anchors(text)[0].tolist()
+    shared = len(syncmers.anchors(passage)[0])
+    assert syncmers.likeness(*prints) >= shared / sum(len(syncmers.anchors(t)[0]) for t in (one, other)) > 0
+    assert syncmers.likeness(*map(syncmers.fingerprint, ("sixteen letters!", "sixteen others!!"))) == 0
+
+
 def test_every_document_meets_the_next(documents, odd_documents, no_documents):
     texts = [r.text or "" for r in documents.orderBy("doc_id").collect()]
     rows = syncmers.compare_with_next(documents).orderBy("doc_id").collect()
@@ -104,5 +121,6 @@ def test_every_document_meets_the_next(documents, odd_documents, no_documents):
         edited = syncmers.half_replaced(texts[i], texts[(i + 1) % len(texts)])
         assert r.n_chars == len(texts[i])
         assert (r.fingerprint, r.edited_fingerprint) == tuple(map(syncmers.fingerprint, (texts[i], edited)))
+        assert r.near_next == syncmers.likeness(r.fingerprint, rows[(i + 1) % len(rows)].fingerprint)
     assert syncmers.compare_with_next(odd_documents).count() == odd_documents.count()
     assert syncmers.compare_with_next(no_documents).count() == 0
