@@ -3,6 +3,7 @@ import pytest
 from tests.conftest import tables
 from tests.oracle import assert_same, duck
 from votegrid import jobs
+from votegrid.plans import canvass
 from votegrid.plans import canvass_sql as q
 
 CASES = [
@@ -51,3 +52,16 @@ def test_saturation_rates_are_shares(spark):
     assert rates.count() > 0
     assert rates.where("attempted_share NOT BETWEEN 0 AND 1 "
                        "OR doors_knocked_share NOT BETWEEN 0 AND 1").count() == 0
+
+
+def test_saturation_by_region_follows_its_date(spark):
+    def doors(job, **given):
+        return sorted(map(str, job(spark, tables("sf0.001"), **given).collect()))
+
+    def planned(spark, folder):
+        read = (spark.read.parquet(f"{folder}/{t}.parquet")
+                for t in ("canvass_universe", "precinct_districts", "contact_attempts"))
+        return canvass.turf_saturation(*read, as_of="2022-10-15", match_region=True)
+
+    second = doors(jobs.turf_saturation_by_region, as_of="2022-10-15")
+    assert second == doors(planned) != doors(jobs.turf_saturation_by_region)

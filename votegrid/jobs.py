@@ -76,7 +76,7 @@ def turf_saturation(spark, tables_dir, as_of=CANVASS_AS_OF):
 def turf_saturation_by_region(spark, tables_dir, as_of=CANVASS_AS_OF):
     u, p, a = _t(spark, tables_dir, "canvass_universe", "precinct_districts",
                  "contact_attempts")
-    return canvass.turf_saturation(u, p, a, as_of=CANVASS_AS_OF, match_region=True)
+    return canvass.turf_saturation(u, p, a, as_of=as_of, match_region=True)
 
 
 def turf_passes(spark, tables_dir):
