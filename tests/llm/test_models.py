@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from fnmatch import fnmatchcase
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,6 +82,18 @@ def test_rules_fit_like_plain_string_tests(spark):
         assert (r.host, r.path, r.rule, r.verdict) == _judge(r.url), r.url
 
 
+def test_wildcards_in_rules(spark):
+    rules = [url_filter.Rule("block", "example.org", "/*/ads/"), url_filter.Rule("block", "ad*.com", "/a*b*c"),
+             url_filter.Rule("block", "*.net", "/*")]
+    hosts = ["example.org", "www.example.org", "ad.com", "x.ads1.com", "bad.com", "a.net", "net", "ad/x.com"]
+    paths = ["", "/", "/ads/", "//ads/", "/x/y/ads/z", "/x/ads", "/abc", "/a-b/a-c", "/acb", "/x.com/abc"]
+    pages = spark.createDataFrame([(f"http://{h}{p}",) for h in hosts for p in paths], "url string")
+    for r in url_filter.judge_urls(pages, rules, "allow").collect():
+        fits = any((fnmatchcase(r.host, x.host) or fnmatchcase(r.host, f"*.{x.host}"))
+                   and fnmatchcase(r.path, f"{x.path}*") for x in rules)
+        assert r.verdict == ("block" if fits else "allow"), r.url
+
+
 def _plain_anchors(text):
     """Runs whose least inner substring, by the same hash, stands at an end."""
     runs = []

@@ -24,7 +24,10 @@ RESULTS = ("host", "path", "rule", "verdict")
 
 
 class Rule(NamedTuple):
-    """A verdict on a host and its subdomains, for paths that start with ``path``."""
+    """A verdict on a host and its subdomains, for paths that start with ``path``.
+
+    In both, ``*`` stands for any characters or none.
+    """
 
     verdict: str
     host: str
@@ -36,7 +39,8 @@ class Rule(NamedTuple):
 
     def patterns(self) -> list[list[int]]:
         """The rule as wildcard patterns over a URL's host, border and path."""
-        rest = [*map(ord, self.host), BORDER, *map(ord, self.path)]
+        host, path = ([ANYTHING if c == "*" else ord(c) for c in part] for part in (self.host, self.path))
+        rest = [*host, BORDER, *path]
         return [rest, [ANYTHING, ord("."), *rest]]
 
 
@@ -44,25 +48,28 @@ class WildcardAutomaton:
     """Shift-And over several patterns, each matching from the start of a text.
 
     Bit i of the state tells that its pattern matches up to letter i. A
-    wildcard keeps the bit before it set, whatever letter comes, up to the
-    border. A pattern that has matched once stays matched.
+    wildcard keeps the bit before it set, whatever letter comes; one before
+    the border does so only up to it. A pattern that has matched once stays matched.
     """
 
     def __init__(self, patterns: Sequence[Sequence[int]]):
         letters: dict[int, list[int]] = {}
-        starts, loops, self.ends, at = [], [], [], 0
+        starts, loops, path_loops, self.ends, at = [], [], [], [], 0
         for pattern in patterns:
             starts.append(at)  # set before the first letter
+            here = loops
             for code in pattern:
                 if code == ANYTHING:
-                    loops.append(at)
+                    here.append(at)
                 else:
+                    here = path_loops if code == BORDER else here
                     at += 1
                     letters.setdefault(code, []).append(at)
             self.ends.append(at)
             at += 1
         self.words = at // 64 + 1
-        self.start, self.loop, self.end = map(self._mask, (starts, loops, self.ends))
+        self.start, self.loop, self.path_loop, self.end = map(
+            self._mask, (starts, loops, path_loops, self.ends))
         self.codes = np.array(sorted(letters))
         self.masks = np.stack([*(self._mask(letters[c]) for c in self.codes.tolist()), self._mask([])])
 
@@ -89,7 +96,7 @@ class WildcardAutomaton:
             inside[:live] &= letters[begins[:live] + i] != BORDER
             carry = np.zeros_like(now)
             carry[:, 1:] = now[:, :-1] >> np.uint64(63)
-            loops = np.where(inside[:live, None], now & self.loop, np.uint64(0))
+            loops = now & np.where(inside[:live, None], self.loop, self.path_loop)
             state[:live] = (now << np.uint64(1) | carry) & self.masks[found[begins[:live] + i]] | loops
             matched[:live] |= state[:live] & self.end
             if not state[:live].any():
