@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegrid.llm import (exact_dedup, language, mixing, packing, sharding, simhash, syncmers,
+from votegrid.llm import (alignment, exact_dedup, language, mixing, packing, sharding, simhash, syncmers,
                           token_files, toxicity, url_filter)
 from votegrid.llm.common import ascii_lower
 
@@ -112,3 +112,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "held_out", _fold(3) == 1)
     model = language.train(docs.where(~F.col("held_out")))
     return language.identify(docs.drop("lang"), model).drop("text")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of two tokenizers matched in every document, with a digest of the matches."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    found = alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"),
+                                   digest_only=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

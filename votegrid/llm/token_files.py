@@ -137,7 +137,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, words_o
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
 
     def write(batches):
-        encoder, end = text_encoder(tokenizer_file, words_only), np.array([end_id], "<u2").tobytes()
+        encoder = text_encoder(tokenizer_file, words_only, words_kept=800_000)
+        end = np.array([end_id], "<u2").tobytes()
         task = TaskContext.get()
         path = f"{folder}/shard-{task.partitionId():06d}.tokens"
         files, name = fs.FileSystem.from_uri(path)

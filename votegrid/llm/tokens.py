@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,58 +13,81 @@ from tokenizers import Tokenizer
 SPACED_WORD = re.compile(r"\s*\S+|\s+")
 # White space to Python, but not to the tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-CHARS_KEPT = 12_000_000
+WORDS_KEPT = 300_000
+
+
+class RecentWords:
+    """What was learned of each word, forgotten when the word has long been out of use.
+
+    Words live in two generations. When the newer one holds ``most`` words, it
+    becomes the older one, whose words are dropped; a word that is met again moves
+    to the newer. Frequent words so stay, while rare ones pass through, and
+    memory stays bounded.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable], most: int):
+        self.learn, self.most = learn, most
+        self.newer: dict = {}
+        self.older: dict = {}
+
+    def __call__(self, words: list[str]) -> Iterator:
+        """What is known of each of ``words``, in their order."""
+        if missing := set(words).difference(self.newer):
+            if len(self.newer) >= self.most:
+                self.newer, self.older, missing = {}, self.newer, set(words)
+            again = {word: self.older[word] for word in missing if word in self.older}
+            self.newer.update(again)
+            if unknown := list(missing.difference(again)):
+                self.newer.update(zip(unknown, self.learn(unknown), strict=True))
+        return map(self.newer.__getitem__, words)
 
 
 class TextEncoder:
-    """Ids of whole texts, encoding each distinct word once.
+    """Ids of whole texts, encoding each word once while it is in use.
 
     The tokenizers used here never join characters across the start of white
     space, so a text's ids are those of its words in turn, and most words of a
     corpus were seen before. New words are encoded together, with the
-    tokenizer's end token between them. Words are forgotten when they exceed
-    ``CHARS_KEPT`` characters, so memory stays bounded.
+    tokenizer's end token between them.
     """
 
-    def __init__(self, tokenizer_file: str, words_only: bool):
+    def __init__(self, tokenizer_file: str, words_only: bool, words_kept: int):
+        self.file = tokenizer_file
         self.words = str.split if words_only else SPACED_WORD.findall
-        self.literal = Tokenizer.from_file(tokenizer_file)
-        self.literal.encode_special_tokens = True
-        self.joined = Tokenizer.from_file(tokenizer_file)
-        if self.joined.get_vocab_size() > 1 << 16:
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids do not fit into two bytes")
-        self.gap_id, gap = max(self.joined.get_added_tokens_decoder().items())
+        self.gap_id, gap = max(self.tokenizer.get_added_tokens_decoder().items())
         self.gap = gap.content
-        self.known: dict[str, bytes] = {}
-        self.chars = 0
+        self.known = RecentWords(self._learn, words_kept)
+
+    @functools.cached_property
+    def literal(self) -> Tokenizer:
+        """The tokenizer that takes the end token's name in a text as ordinary text."""
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.joined.encode_batch_fast([self.gap.join(words)], add_special_tokens=False)[0]
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
+        found = self.tokenizer.encode_batch_fast([self.gap.join(words)], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u2")
         ends = [*np.flatnonzero(ids == self.gap_id).tolist(), len(ids)]
-        raw, begin = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self.known[word] = raw[2 * begin:2 * end]
-            begin = end + 1
-        self.chars += sum(map(len, words))
+        raw = ids.tobytes()
+        return (raw[2 * begin:2 * end] for begin, end in zip([0, *(e + 1 for e in ends[:-1])], ends))
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens, as little-endian 16-bit integers."""
         if self.gap in text or any(c in text for c in SEPARATORS):
             return np.array(self.literal.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
-        if self.chars > CHARS_KEPT:
-            self.known.clear()
-            self.chars = 0
-        words = self.words(text)
-        if new := list(set(words).difference(self.known)):
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(self.known(self.words(text)))
 
 
-@functools.cache
-def text_encoder(tokenizer_file: str, words_only: bool = False) -> TextEncoder:
+@functools.lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str, words_only: bool = False,
+                 words_kept: int = WORDS_KEPT) -> TextEncoder:
     """The encoder of this Python process, which keeps its words from task to task.
 
-    ``words_only`` tells that the tokenizer drops white space.
+    ``words_only`` tells that the tokenizer drops white space. ``words_kept``
+    trades memory for time, about 150 MB a million words.
     """
-    return TextEncoder(tokenizer_file, words_only)
+    return TextEncoder(tokenizer_file, words_only, words_kept)
