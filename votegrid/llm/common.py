@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from votegrid.session import run_folder
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+DRAWS = 1 << 62
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -24,6 +25,16 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def draw(*keys: Column) -> Column:
+    """A pseudorandom whole number below DRAWS, the same in every run."""
+    return F.pmod(F.xxhash64(*keys), F.lit(DRAWS))
+
+
+def drawn(wanted: int, of: int) -> int:
+    """The draws below this are expected to be ``wanted`` of ``of`` rows, however many those are."""
+    return min(DRAWS, DRAWS * wanted // max(of, 1))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     plain = F.octet_length(text) == F.char_length(text)

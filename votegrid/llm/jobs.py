@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegrid.llm import (alignment, exact_dedup, language, mixing, packing, sharding, simhash, syncmers,
-                          token_files, toxicity, url_filter)
+from votegrid.llm import (alignment, collocations, exact_dedup, language, mixing, packing, sharding, simhash, syncmers,
+                          token_files, toxicity, url_filter, vectors)
 from votegrid.llm.common import ascii_lower
 
 
@@ -120,3 +120,15 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = alignment.align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"),
                                    digest_only=True)
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    table = _read(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return vectors.near_vectors(table, least=0.9).select("vec_id", "n_links", "component_id", "kept")
+
+
+def ranked_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    docs = _read(spark, tables_dir, "documents", "text", "lang")
+    return collocations.collocations(docs, longest=3, least=10, most=2000)
