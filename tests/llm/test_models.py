@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from votegrid.llm import jobs, language, syncmers, toxicity, url_filter
+from votegrid.llm import common, jobs, language, syncmers, toxicity, url_filter
 
 
 def test_languages_of_held_out_documents(spark, odd_documents, no_documents):
@@ -26,6 +26,12 @@ def test_languages_of_held_out_documents(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_samples_of_any_table_size():
+    assert common.drawn(600, 600) == common.drawn(600, 5) == common.DRAWS
+    for rows in (601, 10**6, 10**10, 10**15):
+        assert 0.999 * 600 < common.drawn(600, rows) * rows / common.DRAWS <= 600
+
+
 def test_toxicity_of_held_out_documents(spark, odd_documents):
     d = tables("sf0.1")
     labels = spark.read.parquet(f"{d}/labels.parquet")

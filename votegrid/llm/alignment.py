@@ -13,7 +13,6 @@ import functools
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +20,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from votegrid.llm.common import carried, stored
-from votegrid.llm.tokens import SEPARATORS, RecentWords
+from votegrid.llm.tokens import RecentWords, text_encoder
 
-# Neither tokenizer joins characters across a blank that follows a visible one.
-UNIT = re.compile(r"\s*\S+(?:(?! )\s+\S+)*(?:(?! )\s+\Z)?|\s+")
+# Pieces never go on across a blank that follows another character.
+BLANKS_AND_WORD = re.compile(r" +[^ ]*")
 BLANK_PIECE = "▁"
-UNITS_KEPT = 120_000
+WORDS_KEPT = 300_000
 # A chunk's links are held in memory, and its distinct pairs return to it.
 LINKS_AT_ONCE = 2_000_000
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 RESULTS = (*MEASURES, "groups")
 NOTHING = (0, 0, 0, b"", "")
-UNALIGNED = None
 
 
 def byte_values() -> dict[str, int]:
@@ -49,79 +46,70 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def align(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[int],
-          ) -> tuple[int, list[tuple[int, int]], str]:
-    """Groups, linked id pairs and the groups' text, for tokens of equal total length."""
-    a_ends, b_ends = list(accumulate(a_bytes)), list(accumulate(b_bytes))
-    pairs, groups = [], []
-    i = j = a_from = b_from = 0
-    while i < len(a):
-        pairs.append((a[i], b[j]))
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-            a_from, b_from = i, j
-    return len(groups), pairs, ";".join(groups)
-
-
 class Aligner:
-    """Aligns whole texts, each unit between safe cuts once while it is in use."""
+    """Aligns whole texts; each tokenizer sees a word once while it is in use."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        self.first = Tokenizer.from_file(byte_level_file)
-        self.first.encode_special_tokens = True
+        self.first = text_encoder(byte_level_file)
         self.second = SentencePieceProcessor(model_file=piece_file)
-        values = byte_values()
-        special = self.first.get_added_tokens_decoder()
-        self.first_bytes = {i: t.encode() if i in special else bytes(map(values.__getitem__, t))
-                            for t, i in self.first.get_vocab().items()}
+        values, vocabulary = byte_values(), self.first.tokenizer.get_vocab()
+        special = self.first.tokenizer.get_added_tokens_decoder()
+        first_bytes = {i: t.encode() if i in special else bytes(map(values.__getitem__, t))
+                       for t, i in vocabulary.items()}
+        self.first_bytes = [first_bytes.get(i, b"") for i in range(max(first_bytes) + 1)]
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second.vocab_size())]
-        if any(b" " in p.strip(b" ") or p.rstrip(b" ") != p and p.strip(b" ") for p in self.second_bytes):
-            raise ValueError("pieces that go on after a blank are not supported")
+        if any(b" " in p.lstrip(b" ") for p in self.second_bytes):
+            raise ValueError("pieces that go on across a blank are not supported")
         self.blank = self.second.piece_to_id(BLANK_PIECE)
-        self.known = RecentWords(self._learn, UNITS_KEPT)
+        self.known = RecentWords(self._learn, WORDS_KEPT)
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, parts))) for parts in
+                                               (self.first_bytes, self.second_bytes))
+        # Ids as text, each with what may follow it: more of its side, or the next side or group.
+        self.labels = [f"{i}{after}" for side, afters in ((self.first_bytes, ",|"), (self.second_bytes, ",;"))
+                       for i in range(len(side)) for after in afters]
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(BLANK_PIECE, " ").encode()
 
-    def _pieces(self, text: str) -> list[int]:
-        """The pieces of a blank and ``text``."""
-        return self.second.encode(text, num_threads=1) if text else [self.blank]
-
-    def _aligned(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        a_parts, b_parts = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        whole = text.encode()
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-            return UNALIGNED
-        groups, pairs, text = align(a, list(map(len, a_parts)), b, list(map(len, b_parts)))
-        return len(a), len(b), groups, np.array(pairs, "<u2").tobytes(), text
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
+        """The pieces of a blank and each word."""
+        found = self.second.encode(words, num_threads=1)
+        return (np.array(ids if word else [self.blank], "<u2").tobytes() for word, ids in zip(words, found))
 
-    def _learn(self, units: list[str]) -> Iterator[tuple | None]:
-        found = self.first.encode_batch_fast(units, add_special_tokens=False)
-        return (self._aligned(unit, a.ids, self._pieces(unit[1:])) for unit, a in zip(units, found))
+    def _pieces(self, text: str) -> np.ndarray:
+        if text[0] == " " or "  " in text:
+            words = [found[1:] for found in BLANKS_AND_WORD.findall(f" {text}")]
+        else:
+            words = text.split(" ")
+        return np.frombuffer(b"".join(self.known(words)), "<u2").astype(np.int64)
 
     def __call__(self, text: str | None) -> tuple:
-        """Numbers of first and second tokens and of groups, links, and the groups' text."""
+        """Numbers of first and second tokens and of groups, the linked pairs of ids, and the groups' text."""
         if not text:
             return NOTHING
-        spaced = f" {text}"
-        if any(c in text for c in SEPARATORS):
-            found = [self._aligned(spaced, self.first.encode(spaced, add_special_tokens=False).ids,
-                                   self._pieces(text))]
-        else:
-            found = list(self.known(UNIT.findall(spaced)))
-        if UNALIGNED in found:
+        whole = f" {text}".encode()
+        a, b = np.frombuffer(self.first(f" {text}"), "<u2").astype(np.int64), self._pieces(text)
+        if (b"".join(map(self.first_bytes.__getitem__, a.tolist())) != whole
+                or b"".join(map(self.second_bytes.__getitem__, b.tolist())) != whole):
             return NOTHING
-        a, b, groups, links, texts = zip(*found)
-        return sum(a), sum(b), sum(groups), b"".join(links), ";".join(texts)
+        a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        a_last, b_last = np.zeros((2, len(whole) + 1), bool)
+        a_last[a_ends] = b_last[b_ends] = True
+        # Between two neighbouring ends of any kind lies what one pair of tokens shares.
+        ends, both = np.flatnonzero(a_last | b_last), a_last & b_last
+        pairs = np.stack([a[np.cumsum(a_last)[ends - 1]], b[np.cumsum(b_last)[ends - 1]]], axis=1)
+        # Groups in turn, the first side before the second; both sides' tokens are in order.
+        group = np.cumsum(both)
+        order = np.argsort(np.concatenate([2 * group[a_ends - 1], 2 * group[b_ends - 1] + 1]), kind="stable")
+        labels = np.concatenate([2 * a + both[a_ends], 2 * (len(self.first_bytes) + b) + both[b_ends]])[order]
+        line = "".join(map(self.labels.__getitem__, labels.tolist()))
+        return len(a), len(b), int(group[-1]), pairs.astype("<u2").tobytes(), line[:-1]
 
 
 @functools.lru_cache(maxsize=1)
 def aligner(byte_level_file: str, piece_file: str) -> Aligner:
-    """The aligner of this Python process, which keeps its units from task to task."""
+    """The aligner of this Python process, which keeps its words from task to task."""
     return Aligner(byte_level_file, piece_file)
 
 
