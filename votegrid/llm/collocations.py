@@ -24,7 +24,9 @@ from votegrid.session import run_folder
 
 SHARDS = 2
 # Words counted at once, or those of one longer text.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
+# Counts leave a task in parts of so many rows.
+ROWS_AT_ONCE = 50_000
 # Slots for each phrase that was reached, within these bounds.
 SLOTS_EACH = 8
 SLOTS_A_ROW = 1 << 16
@@ -123,7 +125,9 @@ def _scan(texts: DataFrame, longest: int, scan: int, shards: int, reached: np.nd
         def flush():
             words = list(vocabulary)
             for lang, parts in held.items():
-                yield from phrase_counts(lang, np.concatenate(parts), words, longest, scan, shards, known.value)
+                for found in phrase_counts(lang, np.concatenate(parts), words, longest, scan, shards,
+                                           known.value):
+                    yield from (found.slice(i, ROWS_AT_ONCE) for i in range(0, len(found), ROWS_AT_ONCE))
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
