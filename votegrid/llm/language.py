@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from votegrid.llm.common import draw, drawn
+
 # Hashed n-grams of one to three characters.
 FEATURES = 1 << 16
 LONGEST = 3
@@ -138,7 +140,7 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", key:
     or language teach nothing; without any example, every prediction is ``und``.
     """
     rows = examples.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language"),
-                           F.abs(F.xxhash64(F.col(f"`{key}`")) % 1_000_000).alias("draw")
+                           draw(F.col(f"`{key}`")).alias("draw")
                            ).where("text is not null and language is not null")
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count()
              .orderBy(F.desc("count")).limit(sample_texts).collect()}
@@ -148,9 +150,9 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", key:
     if not languages:
         return LanguageModel([], rarity, np.zeros((FEATURES, 0)))
 
-    quota = sample_texts / len(languages)
+    quota = sample_texts // len(languages)
     chances = rows.sparkSession.createDataFrame(
-        [(name, int(min(1.0, quota / n) * 1_000_000)) for name, n in sizes.items()],
+        [(name, drawn(quota, n)) for name, n in sizes.items()],
         "language string, most long")
 
     def features(batches):
