@@ -1,7 +1,9 @@
 """Streaming reports: after a stop and restart from saved progress, the
 final result equals the batch report over the whole input."""
 
+import datetime as dt
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -82,34 +84,55 @@ def test_daily_progress_stream(spark, scratch, scale):
                  canvass.daily_door_progress(a))
 
 
+def _tables_with_split_log(scale, scratch):
+    """The stored tables as folders, with the contact log still to be delivered."""
+    for name in ("canvass_universe", "precinct_districts"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+        shutil.copy(os.path.join(tables(scale), f"{name}.parquet"), f"{scratch}/{name}.parquet/part-0.parquet")
+    return _split_log(scale, f"{scratch}/contact_attempts.parquet")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_saturation_stream(spark, scratch, scale):
-    d = tables(scale)
-    u, p, a = (read_table(spark, d, t) for t in
-               ("canvass_universe", "precinct_districts", "contact_attempts"))
-    people = cs.knock_people(u, p)
-    doors = cs.universe_doors(people)
-    univ = canvass.universe_counts(u, p)
-
-    def counts_of(s):
-        facts = cs.attempt_facts(s).unionByName(cs.knock_facts(s, people, as_of="2022-11-01"))
-        return cs.fact_counts(facts)
-    report = (lambda c: canvass.combine_saturation(univ, cs.attempt_counts_from(c),
-                                                   cs.door_knocks_from(c, doors)))
-    _report_case(spark, scratch, scale, counts_of, report,
-                 canvass.turf_saturation(u, p, a, as_of="2022-11-01"))
-
-
-def test_door_knocks_stream(spark, scratch):
-    d = tables("sf0.01")
-    u, p, a = (read_table(spark, d, t) for t in
-               ("canvass_universe", "precinct_districts", "contact_attempts"))
-    people = cs.knock_people(u, p)
-    doors = cs.universe_doors(people)
-    _report_case(spark, scratch, "sf0.01",
-                 lambda s: cs.fact_counts(cs.knock_facts(s, people, as_of="2022-11-01")),
-                 lambda c: cs.door_knocks_from(c, doors),
-                 canvass.door_knocks(u, p, a, as_of="2022-11-01"))
+def test_saturation_and_knocks_follow_the_log_the_universe_and_the_date(spark, scratch, scale, monkeypatch):
+    chunks = _tables_with_split_log(scale, scratch)
+
+    def check(as_of=None):
+        for stream, batch in ((jobs.turf_saturation_stream, jobs.turf_saturation),
+                              (jobs.turf_door_knocks_stream, jobs.turf_door_knocks)):
+            expected = _rows(batch(spark, scratch, as_of=as_of))
+            assert _rows(stream(spark, scratch, as_of=as_of)) == expected
+        return expected
+
+    def today(day):
+        monkeypatch.setattr(cs, "utc_today", lambda: day)
+        monkeypatch.setattr(canvass, "utc_today", lambda: day)
+
+    _deliver(chunks, f"{scratch}/contact_attempts.parquet", 0, 2)
+    today(dt.date(2022, 9, 15))
+    early = check()
+    _deliver(chunks, f"{scratch}/contact_attempts.parquet", 2, 4)
+    today(dt.date(2022, 11, 1))
+    late = check()
+    assert sum(r[3] for r in late) > sum(r[3] for r in early) > 0
+    # Half of the universe is taken out of the stored table.
+    universe = pq.read_table(f"{scratch}/canvass_universe.parquet/part-0.parquet")
+    pq.write_table(universe.slice(0, len(universe) // 2), f"{scratch}/canvass_universe.parquet/part-0.parquet")
+    spark.catalog.clearCache()
+    assert check() != late
+    check("2022-06-01")
+
+
+def test_an_attempt_at_midnight_counts_for_that_day(spark):
+    """Attempts made up for the test."""
+    rows = [(1, "2022-03-01 00:00:00"), (2, "2022-03-01 00:00:01"), (3, "2022-03-01 23:59:59.999999")]
+    log = spark.createDataFrame(rows, "dwid long, at string").selectExpr(
+        "dwid", "'GA' AS statecode", "'x' AS uniqueprecinctcode", "2 AS contacttypeid",
+        "CAST(concat(at, '+00:00') AS timestamp) AS datecanvassed")
+    people = spark.createDataFrame([("GA", "p", i, i) for i in (1, 2, 3)],
+                                   "statecode string, uniqueprecinctcode string, dwid long, van_door_hhid long")
+    hours, doors = cs.door_hours(log, people), cs.universe_doors(people)
+    for day, knocks in (("2022-02-28", 0), ("2022-03-01", 1), ("2022-03-02", 3)):
+        assert tuple(cs.door_knocks_as_of(hours, doors, day).first()) == ("GA", "p", 3, knocks, knocks)
 
 
 def test_hourly_knocks_do_not_depend_on_the_cut_into_files(spark, scratch):
@@ -169,7 +192,7 @@ def test_stored_side_of_stream_join_is_not_reshuffled(spark, scratch):
     old = spark.conf.get(key)
     spark.conf.set(key, "-1")
     try:
-        q = cs.run_available(cs.knock_facts(stream, people, as_of="2022-11-01")
+        q = cs.run_available(cs.door_hours(stream, people)
                              .writeStream.format("noop"), f"{scratch}/progress")
     finally:
         spark.conf.set(key, old)

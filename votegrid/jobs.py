@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from votegrid.plans import (canvass, census, checks, crosstab, extracts, followup, lists,
                             registration, tracker)
 from votegrid.session import stable_folder
-from votegrid.sources.sinks import (input_stamp, is_single_file, materialize_table, read_stored,
+from votegrid.sources.sinks import (content_stamp, input_stamp, is_single_file, materialize_table, read_stored,
                                     stored_bucketed, stored_versions)
 from votegrid.sources.tables import SCHEMAS, read_table, table_path
 from votegrid.streaming import contact_stream as cs
@@ -404,10 +404,11 @@ def _stream_folder(spark: SparkSession, tables_dir: str, name: str, *tables: str
     """Where a stream job keeps its progress and results: the same folder on
     every call, so that a call continues where the last one ended.
 
-    A table that only gains files keeps its folder. One that is a single file
+    A contact log that only gains files keeps its folder. One that is a single file
     starts anew when the file is replaced, since a stream never reads a known
-    file again."""
-    stamps = [input_stamp(spark, table_path(tables_dir, t)) for t in ("contact_attempts", *tables)]
+    file again, and so does every job when one of the other ``tables`` changes."""
+    stamps = [input_stamp(spark, table_path(tables_dir, "contact_attempts")),
+              *(content_stamp(spark, table_path(tables_dir, t)) for t in tables)]
     digest = hashlib.sha1("|".join(stamps).encode()).hexdigest()[:12]
     return stable_folder(spark, f"streams/{name}-{digest}")
 
@@ -445,31 +446,31 @@ def _people(spark: SparkSession, run: str, build) -> DataFrame:
                            buckets)
 
 
-def _knock_inputs(spark, tables_dir, run):
+def _knocks_so_far(spark, tables_dir, run, as_of):
+    """The door-knock report of ``as_of``, after taking in what the log has gained."""
     u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
     people = _people(spark, run, lambda: cs.knock_people(u, p))
-    return people, _once(spark, f"{run}/doors", lambda: cs.universe_doors(people))
+    doors = _once(spark, f"{run}/doors", lambda: cs.universe_doors(people))
+    cs.append_rows(cs.door_hours(_contact_log(spark, tables_dir), people), f"{run}/door-hours",
+                   f"{run}/door-progress")
+    return cs.door_knocks_as_of(spark.read.parquet(f"{run}/door-hours"), doors, as_of)
 
 
 def turf_door_knocks_stream(spark, tables_dir, as_of=CANVASS_AS_OF):
-    run = _stream_folder(spark, tables_dir, f"door-knocks-{as_of}", "canvass_universe", "precinct_districts")
-    people, doors = _knock_inputs(spark, tables_dir, run)
-    counts = cs.fact_counts(cs.knock_facts(_contact_log(spark, tables_dir), people,
-                                           as_of=as_of))
-    return _keep_current(spark, run, counts, lambda c: cs.door_knocks_from(c, doors))
+    run = _stream_folder(spark, tables_dir, "door-knocks", "canvass_universe", "precinct_districts")
+    materialize_table(_knocks_so_far(spark, tables_dir, run, as_of), f"{run}/report")
+    return read_stored(spark, f"{run}/report")
 
 
 def turf_saturation_stream(spark, tables_dir, as_of=CANVASS_AS_OF):
-    run = _stream_folder(spark, tables_dir, f"saturation-{as_of}", "canvass_universe", "precinct_districts")
-    people, doors = _knock_inputs(spark, tables_dir, run)
+    run = _stream_folder(spark, tables_dir, "saturation", "canvass_universe", "precinct_districts")
+    knocks = _knocks_so_far(spark, tables_dir, run, as_of)
     u, p = _t(spark, tables_dir, "canvass_universe", "precinct_districts")
     univ = _once(spark, f"{run}/universe-counts", lambda: canvass.universe_counts(u, p))
-    log = _contact_log(spark, tables_dir)
-    facts = cs.attempt_facts(log).unionByName(cs.knock_facts(log, people, as_of=as_of))
-    return _keep_current(
-        spark, run, cs.fact_counts(facts),
-        lambda c: canvass.combine_saturation(univ, cs.attempt_counts_from(c),
-                                             cs.door_knocks_from(c, doors))).orderBy(
+    attempted = _keep_current(spark, f"{run}/attempts", cs.fact_counts(cs.attempt_facts(
+        _contact_log(spark, tables_dir))), cs.attempt_counts_from)
+    materialize_table(canvass.combine_saturation(univ, attempted, knocks), f"{run}/report")
+    return read_stored(spark, f"{run}/report").orderBy(
         *[F.asc_nulls_last(c) for c in ("state", "region", "uniqueprecinctcode")])
 
 

@@ -11,6 +11,7 @@ changes nothing and a result already handed out stays readable.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 import uuid
@@ -146,6 +147,16 @@ def input_stamp(spark: SparkSession, path: str) -> str:
     return f"{path}:{status.getLen()}:{status.getModificationTime()}"
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """The path of an input, with a digest of its files' names, sizes and times of change."""
+    where, files = _path(spark, path)
+    found, names = files.listFiles(where, True), []
+    while found.hasNext():
+        status = found.next()
+        names.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return f"{path}:{hashlib.sha1('|'.join(sorted(names)).encode()).hexdigest()}"
+
+
 def stored_bucketed(spark: SparkSession, build: Callable[[], DataFrame], name: str, path: str,
                     keys: Sequence[str], buckets: int) -> DataFrame:
     """Catalog table ``name`` at ``path``, hash-bucketed and sorted on ``keys``.

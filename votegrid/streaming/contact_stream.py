@@ -7,13 +7,14 @@ never counts a row twice.
 
 Shapes used:
 
-* **Exact distinct counts** (people attempted, knocks, doors ever knocked)
-  are "facts then counts": each attempt becomes one ``(group, cell, item)``
+* **Exact distinct counts** (people attempted) are "facts then counts": each attempt becomes one ``(group, cell, item)``
   fact per cell it satisfies; a streaming de-duplication keeps each fact
   once (state keyed by the fact, spread over all tasks); a streaming count
   per ``(group, cell)`` follows. In complete output mode each trigger emits
   the whole count table, which is one row per precinct and cell, so the
   stored report is simply replaced - replays of a batch are harmless.
+* **Door knocks** depend on the report's date, which moves. The stream appends
+  each household and hour once; the report of any date is built from those.
 * **Passes and contact days** are counted per person in the stream; the
   per-precinct and per-day reports are built from those counts exactly as the
   batch reports build theirs.
@@ -41,6 +42,8 @@ from votegrid.sources.sinks import materialize_table, read_stored
 from votegrid.sources.tables import read_stream
 
 FACT_KEYS = ["family", "statecode", "region", "uniqueprecinctcode"]
+DOOR_KEYS = ["statecode", "uniqueprecinctcode", "van_door_hhid"]
+KNOCK_COLUMNS = ["uni_knocks", "uni_doors_ever_knocked"]
 
 
 def contact_log_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -79,13 +82,8 @@ def run_available(query_writer, checkpoint: str, state_partitions: int | None =
 
 def ingest_contact_log(stream: DataFrame, table_path: str, checkpoint: str):
     """Append each contact attempt once to the Parquet table at
-    ``table_path``. Copies are dropped by contact id; the file sink commits
-    each batch's files atomically in its own log, so readers never see a
-    partial batch and a restarted batch is not written twice."""
-    deduped = stream.dropDuplicates(["avccid"])
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path))
-    return run_available(writer, checkpoint)
+    ``table_path``. Copies are dropped by contact id."""
+    return append_rows(stream.dropDuplicates(["avccid"]), table_path, checkpoint)
 
 
 # --- facts and counts -----------------------------------------------------------
@@ -124,21 +122,41 @@ def knock_people(universe: DataFrame, precincts: DataFrame) -> DataFrame:
             .select("statecode", "uniqueprecinctcode", "dwid", "van_door_hhid"))
 
 
-def knock_facts(stream: DataFrame, people: DataFrame, start: str = CANVASS_START,
-                as_of: str | dt.date | None = None,
-                door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
-    """Facts behind the knock counts: door attempts through midnight of
-    ``as_of`` joined to stored universe people by state and person; a knock
-    is a (household, UTC hour) pair."""
-    end = as_of if as_of is not None else utc_today()
-    rows = (canvass.door_attempts(stream.drop("uniqueprecinctcode"), start, end, door_types)
-            .select("statecode", "dwid", utc_hour("datecanvassed").alias("hour"))
+def door_hours(stream: DataFrame, people: DataFrame, start: str = CANVASS_START,
+               door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
+    """Each universe household and UTC hour in which it was tried, once, and the
+    first report date that includes it (``since``).
+
+    Reports count attempts up to midnight of their date, so what an hour adds
+    does not change when the date moves on."""
+    at = F.col("datecanvassed")
+    since = F.date_add(utc_date(at - F.make_dt_interval(secs=F.lit(0.000001))), 1)
+    rows = (canvass.door_attempts(stream.drop("uniqueprecinctcode"), start, None, door_types)
+            .select("statecode", "dwid", utc_hour(at).alias("hour"), since.alias("since"))
             .join(people, ["statecode", "dwid"], "inner")
             .where(F.col("van_door_hhid").isNotNull()))
-    hh = F.col("van_door_hhid")
-    knock = F.concat(F.unix_seconds(F.col("hour")).cast("string"), F.lit("|"), hh.cast("string"))
-    cells = [("uni_knocks", None, knock), ("uni_doors_ever_knocked", None, hh)]
-    return _facts(rows, "knocks", cells, F.lit(None))
+    return rows.select(*DOOR_KEYS, "hour", "since").dropDuplicates()
+
+
+def door_knocks_as_of(hours: DataFrame, doors: DataFrame, as_of: str | dt.date | None) -> DataFrame:
+    """The door-knock report of a date (default today) from stored door hours;
+    precincts without knocks yet show 0."""
+    end = F.lit(str(as_of if as_of is not None else utc_today())).cast("date")
+    knocked = (hours.where(F.col("since") <= end).groupBy(*DOOR_KEYS)
+               .agg(F.count_distinct("hour").alias("_hours"))
+               .groupBy("statecode", "uniqueprecinctcode")
+               .agg(F.sum("_hours").alias("uni_knocks"), F.count(F.lit(1)).alias("uni_doors_ever_knocked")))
+    return (doors.join(knocked, ["statecode", "uniqueprecinctcode"], "left")
+            .select("statecode", "uniqueprecinctcode", "uni_doors",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in KNOCK_COLUMNS]))
+
+
+def append_rows(rows: DataFrame, table_path: str, checkpoint: str):
+    """Append what the stream has now to the Parquet table at ``table_path``.
+    The file sink commits each batch's files atomically in its own log, so
+    readers never see a partial batch and a restarted batch is not written twice."""
+    return run_available(rows.writeStream.format("parquet").outputMode("append")
+                         .option("path", table_path), checkpoint)
 
 
 def fact_counts(facts: DataFrame) -> DataFrame:
@@ -156,7 +174,6 @@ def pivot_counts(counts: DataFrame, family: str, keys: Sequence[str],
 
 
 ATTEMPT_COLUMNS = ["ppl_attempted"] + [f"{n}_attempts" for n in RACE_BIN_CELLS]
-KNOCK_COLUMNS = ["uni_knocks", "uni_doors_ever_knocked"]
 
 
 def attempt_counts_from(counts: DataFrame) -> DataFrame:
@@ -164,16 +181,6 @@ def attempt_counts_from(counts: DataFrame) -> DataFrame:
                         ATTEMPT_COLUMNS)
 
 
-def door_knocks_from(counts: DataFrame, doors: DataFrame) -> DataFrame:
-    """Knock counts beside the stored universe doors; precincts without
-    knocks yet show 0."""
-    knocks = pivot_counts(counts, "knocks", ["statecode", "uniqueprecinctcode"], KNOCK_COLUMNS)
-    return (doors.join(knocks, ["statecode", "uniqueprecinctcode"], "left")
-            .select("statecode", "uniqueprecinctcode", "uni_doors",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in KNOCK_COLUMNS]))
-
-
 def universe_doors(people: DataFrame) -> DataFrame:
     return people.groupBy("statecode", "uniqueprecinctcode").agg(
         F.count_distinct("van_door_hhid").alias("uni_doors"))
