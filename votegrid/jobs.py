@@ -15,9 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votegrid.plans import (canvass, census, checks, crosstab, extracts, followup, lists,
-                            registration, tracker)
-from votegrid.session import stable_folder
+from votegrid.functions.columns import participation_flag
+from votegrid.operators.changes import table_changes
+from votegrid.plans import (canvass, census, checks, crosstab, estimates, extracts, fieldwork,
+                            followup, lists, registration, tracker)
+from votegrid.session import run_folder, stable_folder
+from votegrid.sources import seeds
 from votegrid.sources.sinks import (content_stamp, input_stamp, is_single_file, materialize_table, read_stored,
                                     stored_bucketed, stored_versions)
 from votegrid.sources.tables import SCHEMAS, read_table, table_path
@@ -549,3 +552,67 @@ def registration_gap_by_precinct(spark, tables_dir):
 
 def turnout_dropoff_by_district(spark, tables_dir):
     return followup.turnout_dropoff_by_district(_voters(spark, tables_dir))
+
+
+# --- field work ---------------------------------------------------------------
+
+def attempts_on_shift(spark, tables_dir):
+    return fieldwork.attempts_on_shift(*_t(spark, tables_dir, "contact_attempts", "shift_contacts",
+                                           "canvass_shifts"))
+
+
+def canvass_sessions(spark, tables_dir):
+    return fieldwork.canvass_sessions(*_t(spark, tables_dir, "contact_attempts", "shift_contacts",
+                                          "canvass_shifts"))
+
+
+def time_to_next_pass(spark, tables_dir, as_of=CANVASS_AS_OF):
+    return fieldwork.time_to_next_pass(*_t(spark, tables_dir, "contact_attempts"), as_of=as_of)
+
+
+REACH_WINDOWS = (("2022-01-01", "2022-11-08"), ("2022-09-01", "2022-09-30"), ("2022-10-01", "2022-10-31"))
+
+
+def people_reached_between(spark, tables_dir, windows=REACH_WINDOWS):
+    """Summaries are stored anew by each call; other windows can be answered from them."""
+    daily = _store(spark, tables_dir, "daily_people",
+                   fieldwork.daily_people(*_t(spark, tables_dir, "contact_attempts", "voters")))
+    return fieldwork.people_reached_between(daily, windows)
+
+
+# --- estimates ----------------------------------------------------------------
+
+def contact_effect_matched(spark, tables_dir):
+    return estimates.contact_effect_matched(*_t(spark, tables_dir, "canvass_universe",
+                                                "contact_attempts", "voters"))
+
+
+def district_race_raked(spark, tables_dir):
+    return estimates.district_race_raked(_cvap_district(spark, tables_dir),
+                                         registration.district_race_totals(_voters(spark, tables_dir)))
+
+
+def expected_voters_interval(spark, tables_dir):
+    return estimates.expected_voters_interval(_voters(spark, tables_dir))
+
+
+def turnout_score(spark, tables_dir):
+    return estimates.turnout_score(*_t(spark, tables_dir, "voters", "vote_history"))
+
+
+# --- versions and deliveries --------------------------------------------------
+
+def mart_changes(spark, tables_dir):
+    """What changed from the district totals of 2020's voters to those of 2022's."""
+    voters = _voters(spark, tables_dir)
+    old, new = (_store(spark, tables_dir, f"district_race_totals_{year}", registration.district_race_totals(
+        voters.where(participation_flag(f"e{year}gst", "statecode", f"e{year}gvm") == "voted")))
+        for year in (2020, 2022))
+    return table_changes(old, new, registration.DISTRICT_RACE_KEYS, registration.MEASURES)
+
+
+def county_lookup_seed(spark, tables_dir):
+    """The county lookup, delivered as CSV and stored under its declared types."""
+    delivered = run_folder(spark, "deliveries/fips_counties")
+    seeds.write_seed(_counties(spark, tables_dir), delivered)
+    return _store(spark, tables_dir, "fips_counties", seeds.read_typed_seed(spark, delivered))
