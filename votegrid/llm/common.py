@@ -51,6 +51,12 @@ def carried(docs: DataFrame, text: str, results: Sequence[str]) -> Column:
     return F.struct(*(docs[f"`{c}`"] for c in docs.columns if c.lower() not in gone)).alias("_row")
 
 
+def without(docs: DataFrame, gone: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` without the rows whose key and text are in ``gone`` (``_gone``, ``_content``), null keys included."""
+    same = docs[f"`{key}`"].eqNullSafe(F.col("_gone")) & F.xxhash64(docs[f"`{text}`"]).eqNullSafe(F.col("_content"))
+    return docs.join(gone.select("_gone", "_content"), same, "left_anti")
+
+
 def running_start(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
                   out: str, spread: int = 1024) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows placed before this one in its group.

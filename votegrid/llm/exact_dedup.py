@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.llm.common import ascii_lower, carried, stored
+from votegrid.llm.common import ascii_lower, carried, stored, without
 
 # Keys of groups with company are kept as slots of a table of this size, so
 # what is broadcast never grows. Two keys in one slot only cost extra hashing.
@@ -65,6 +65,10 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 
 
 def without_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    marked = exact_duplicates(docs.select(key, text), text, key)
-    return docs.join(marked.where(~F.col("kept")).select(key), key, "left_anti").select(docs.columns)
+    """The documents that stay, with all their columns.
+
+    Rows are told apart by key and text, so a key's other texts are not touched.
+    """
+    marked = exact_duplicates(docs.select(F.col(f"`{key}`").alias("_gone"), F.col(f"`{text}`").alias("_text"),
+                                          F.xxhash64(F.col(f"`{text}`")).alias("_content")), "_text", "_gone")
+    return without(docs, marked.where(~F.col("kept")), key, text)

@@ -170,11 +170,13 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.
     chosen = (first.join(taken, ["source_no", "start"])
               .select(F.col("doc_id").alias("_key"), "content",
                       F.when(F.col("taken") < F.col("size"), F.col("parts")).alias("parts")))
-    body = F.col(f"`{text}`")
-    words = F.regexp_extract_all(body, F.lit(WORD), F.lit(0))
+    # In a struct, the input's columns cannot clash with those of the mix.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"),
+                       F.col(f"`{key}`").alias("_id"), F.col(f"`{text}`").alias("_body"))
+    words = F.regexp_extract_all("_body", F.lit(WORD), F.lit(0))
     some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
         words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    match = F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(body) == F.col("content"))
-    return docs.join(chosen, match).select(*(
-        F.when(F.col("parts").isNull(), body).otherwise(some).alias(text) if c == text else docs[f"`{c}`"]
-        for c in docs.columns))
+    match = F.col("_id").eqNullSafe(F.col("_key")) & (F.xxhash64("_body") == F.col("content"))
+    taken_text = F.when(F.col("parts").isNull(), F.col("_body")).otherwise(some)
+    return rows.join(chosen, match).select(*(
+        taken_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))

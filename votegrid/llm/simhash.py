@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.llm.common import carried, stored
+from votegrid.llm.common import carried, stored, without
 
 BITS = 64
 HASH_SEED = 42
@@ -220,7 +220,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, radius: int, text: str
 
 def one_of_each(docs: DataFrame, shingle_words: int, radius: int, text: str = "text",
                 key: str = "doc_id") -> DataFrame:
-    """The documents with the smallest key of their group, with all their columns."""
-    marked = near_duplicates(docs.select(key, text), shingle_words, radius, text, key)
-    gone = marked.where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(gone, key, "left_anti").select(docs.columns)
+    """The documents with the smallest key of their group, with all their columns.
+
+    Rows are told apart by key and text, so a key's other texts are not touched.
+    """
+    marked = near_duplicates(docs.select(F.col(f"`{key}`").alias("_gone"), F.col(f"`{text}`").alias("_text"),
+                                         F.xxhash64(F.col(f"`{text}`")).alias("_content")),
+                             shingle_words, radius, "_text", "_gone")
+    return without(docs, marked.where(~F.col("_gone").eqNullSafe(F.col("component_id"))), key, text)
