@@ -73,8 +73,8 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         served: dict[str | None, int] = {}
         for batch in batches:
             sources, ids, places = batch["source"].to_pylist(), [], []
-            for source, text in zip(sources, batch["text"]):
-                ids.append(encoder(text.as_py() or "") + end)
+            for source, found in zip(sources, encoder.all(t.as_py() or "" for t in batch["text"])):
+                ids.append(found + end)
                 places.append(served.get(source, 0))
                 served[source] = places[-1] + len(ids[-1]) // 2
             yield pa.RecordBatch.from_arrays(

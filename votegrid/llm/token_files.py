@@ -147,8 +147,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, words_o
         with files.open_output_stream(draft) as out:
             for batch in batches:
                 keys.append(batch["key"].fill_null(NO_KEY).to_numpy())
-                for value in batch["text"]:
-                    ids = encoder(value.as_py() or "") + end
+                for found in encoder.all(value.as_py() or "" for value in batch["text"]):
+                    ids = found + end
                     out.write(ids)
                     starts.append(n_ids)
                     n_ids += len(ids) // 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 SPACED_WORD = re.compile(r"\s*\S+|\s+")
 # White space to Python, but not to the tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 400_000
+CHARS_AT_ONCE = 100_000
 
 
 class RecentWords:
@@ -75,11 +77,34 @@ class TextEncoder:
         raw = ids.tobytes()
         return (raw[2 * begin:2 * end] for begin, end in zip([0, *(e + 1 for e in ends[:-1])], ends))
 
+    def _literal(self, text: str) -> bool:
+        """Whether only the tokenizer itself can split ``text``."""
+        return self.gap in text or any(c in text for c in SEPARATORS)
+
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens, as little-endian 16-bit integers."""
-        if self.gap in text or any(c in text for c in SEPARATORS):
-            return np.array(self.literal.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
-        return b"".join(self.known(self.words(text)))
+        return next(self.all([text]))
+
+    def all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; new words of several texts are encoded together."""
+        held, chars = [], 0
+        for text in texts:
+            held.append(text)
+            chars += len(text)
+            if chars > CHARS_AT_ONCE:
+                yield from self._together(held)
+                held, chars = [], 0
+        yield from self._together(held)
+
+    def _together(self, texts: list[str]) -> Iterator[bytes]:
+        words = [None if self._literal(text) else self.words(text) for text in texts]
+        found = self.known(list(chain.from_iterable(filter(None, words))))
+        for text, own in zip(texts, words):
+            if own is None:
+                ids = self.literal.encode(text, add_special_tokens=False).ids
+                yield np.array(ids, "<u2").tobytes()
+            else:
+                yield b"".join(islice(found, len(own)))
 
 
 @functools.lru_cache(maxsize=1)
