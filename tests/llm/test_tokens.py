@@ -75,18 +75,44 @@ def test_packed_pieces_cover_every_document(odd_documents, no_documents, tokeniz
     assert packing.pack_sequences(no_documents, path, end_id=0).count() == 0
 
 
-def test_round_robin_holds_the_mixture_in_every_window():
-    totals = np.array([900_001, 77, 350_123, 1], np.int64)
-    windows = 19
-    robin = packing.RoundRobin(totals, windows)
-    places = []
-    for queue, total in enumerate(totals.tolist()):
-        spans = list(robin.spans(queue, 0, total))
-        assert sum(end - start for start, end, _ in spans) == total
-        assert all(abs(end - start - total / windows) < 1 for start, end, _ in spans) or total < windows
-        places += [(place, end - start) for start, end, place in spans]
-    at = 0
-    for place, size in sorted(places):
-        assert place == at
-        at += size
-    assert at == totals.sum()
+def _served(spark, sources, targets=None):
+    """Tokens of each source in each window, for made-up documents of 1 to 90 tokens."""
+    rng, rows = random.Random(3), []
+    for source, count in sources.items():
+        places = [0, 0]
+        for i in range(count):
+            size = rng.randint(1, 90)
+            rows.append((source, i % 2, places[i % 2], size))
+            places[i % 2] += size
+    table = spark.createDataFrame(rows, "source string, chunk int, place long, tokens long")
+    found = packing.serving_windows(table, 1000, targets).collect()
+    windows = defaultdict(lambda: defaultdict(int))
+    for r in found:
+        windows[r.source][r.window] += r.tokens
+    assert len(found) == len(rows)
+    return windows, sum(r[3] for r in rows) / 1000
+
+
+def test_round_robin_holds_the_mixture_in_every_window(spark):
+    served, count = _served(spark, {"a": 3000, None: 1500, "b": 400, "c": 1})
+    for source in ("a", None, "b"):
+        share = sum(served[source].values()) / round(count)
+        assert all(abs(served[source][w] - share) < 90 for w in range(round(count)))
+
+
+def test_round_robin_follows_targets_until_a_source_is_dry(spark):
+    served, _ = _served(spark, {"a": 1000, None: 1000}, {"a": 0.75, None: 0.25})
+    last = max(served["a"])
+    assert all(abs(served["a"][w] - 750) < 90 for w in range(last))
+    assert all(abs(served[None][w] - 250) < 90 for w in range(max(served[None])))
+    assert max(served[None]) > 2 * last
+
+
+def test_documents_are_cut_at_the_ends_of_sequences_only(spark, tokenizers):
+    # Made-up texts of many small sources.
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('word ', cast(id % 50 as int)) as text",
+                                       "cast(id % 200 as string) as source")
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    pieces = packing.pack_sequences(docs, path, end_id=0, length=64, window_tokens=512).collect()
+    assert len(pieces) < 600 + len({p.sequence_id for p in pieces})
+    assert all(p.start == 0 or p.offset == 0 for p in pieces)

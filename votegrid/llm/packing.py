@@ -1,16 +1,16 @@
 """Mixture-controlled packing of token streams into sequences.
 
-Each source is a queue of tokens. Deficit round-robin serves the queues: in
-every window each gets its share of the window's tokens, and what rounding
-owes or overdraws is carried to the next one. Shares are those of the whole
-table, so all queues run dry together and the mixture never drifts. The
-served tokens form one stream, which is cut into sequences; only the very
+Each source is a queue of documents. Deficit round-robin serves the queues: in
+every window a queue earns its share of the window's tokens and hands out whole
+documents while it has tokens to its credit; what the last one overdraws is
+carried to the next windows. The windows form one stream, which is cut into
+sequences, so documents are cut at the ends of sequences only; only the very
 last sequence is padded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,49 +22,11 @@ from votegrid.llm.common import stored
 from votegrid.llm.tokens import text_encoder
 
 WINDOW_TOKENS = 1 << 16
+WINDOWS_AT_ONCE = 1 << 12
 PIECES = ("doc_id long, start long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-class RoundRobin:
-    """Where deficit round-robin serves each token of each queue.
-
-    ``totals`` are the queues' tokens, ``windows`` the number of rounds. After
-    w rounds a queue has been served floor(w * total / windows) tokens: its
-    exact share, less a deficit of under one token.
-    """
-
-    def __init__(self, totals: np.ndarray, windows: int):
-        self.totals, self.windows = totals, windows
-        self.whole, self.rest = np.divmod(totals, windows)
-        self.rounds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def served(self, window: int) -> np.ndarray:
-        """Tokens of each queue served before ``window``."""
-        return window * self.whole + window * self.rest // self.windows
-
-    def round(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each queue, tokens served before ``window``, and its place in the stream then."""
-        if window not in self.rounds:
-            if len(self.rounds) > 10_000:
-                self.rounds.clear()
-            before = self.served(window)
-            quota = self.served(window + 1) - before
-            self.rounds[window] = before, before.sum() + np.cumsum(quota) - quota
-        return self.rounds[window]
-
-    def spans(self, queue: int, start: int, end: int) -> Iterator[tuple[int, int, int]]:
-        """Parts of a queue's tokens ``start`` to ``end``, as (from, to, place in the stream)."""
-        window = start * self.windows // int(self.totals[queue])
-        while start < end:
-            while self.round(window + 1)[0][queue] <= start:
-                window += 1
-            before, place = self.round(window)
-            upto = min(end, int(self.round(window + 1)[0][queue]))
-            yield start, upto, int(place[queue] + start - before[queue])
-            start = upto
-
-
 def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """The documents' ids, each with its place among its source's tokens in its chunk of the table."""
     def encode(batches):
@@ -72,21 +34,69 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         end, chunk = np.array([end_id], "<u2").tobytes(), TaskContext.get().partitionId()
         served: dict[str | None, int] = {}
         for batch in batches:
-            sources, ids, places = batch["source"].to_pylist(), [], []
+            sources, ids, places, sizes = batch["source"].to_pylist(), [], [], []
             for source, found in zip(sources, encoder.all(t.as_py() or "" for t in batch["text"])):
                 ids.append(found + end)
+                sizes.append(len(ids[-1]) // 2)
                 places.append(served.get(source, 0))
-                served[source] = places[-1] + len(ids[-1]) // 2
+                served[source] = places[-1] + sizes[-1]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["source"], pa.array([chunk] * len(ids), pa.int32()),
-                 pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "source", "chunk", "place", "ids"])
+                 pa.array(places, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "source", "chunk", "place", "tokens", "ids"])
 
-    return docs.mapInArrow(encode, "doc_id long, source string, chunk int, place long, ids binary")
+    return docs.mapInArrow(encode, "doc_id long, source string, chunk int, place long, tokens long, ids binary")
+
+
+def serving_windows(tokens: DataFrame, window_tokens: int = WINDOW_TOKENS,
+                    targets: Mapping[str | None, float] | None = None) -> DataFrame:
+    """Add ``window``, in which deficit round-robin serves each document.
+
+    ``tokens`` has ``source``, ``chunk``, ``place`` (tokens of the source before the
+    document in its chunk) and ``tokens``. A document is served in the window in which
+    its source's credit passes the tokens before it. Without ``targets`` a source's
+    share is that of the whole table, so no queue runs dry early; each begins
+    at a window of its own and goes round once, which spreads small sources. Sources in
+    ``targets`` get these shares of a window from the first one on, until they are dry.
+    """
+    spark = tokens.sparkSession
+    chunks = stored(tokens.groupBy("source", "chunk").agg(F.sum("tokens").alias("sum")), "pack-chunks")
+    windows = max(1, round((chunks.agg(F.sum("sum")).first()[0] or 0) / window_tokens))
+    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    queues = chunks.select(
+        F.col("source").alias("_source"), F.col("chunk").alias("_chunk"),
+        F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("_base"),
+        (F.sum("sum").over(Window.partitionBy("source")) / windows).alias("_share"))
+    wanted = spark.createDataFrame([(s, float(t) * window_tokens) for s, t in (targets or {}).items() if t > 0],
+                                   "_target_source string, _target double")
+    queues = stored(queues.join(wanted, F.col("_source").eqNullSafe(F.col("_target_source")), "left")
+                    .drop("_target_source"), "pack-queues")
+    earlier = F.col("_base") + F.col("place")
+    turn = F.least(F.floor(earlier / F.col("_share")), F.lit(windows - 1))
+    window = F.when(F.col("_target").isNotNull(), F.floor(earlier / F.col("_target"))).otherwise(
+        F.pmod(turn + F.pmod(F.xxhash64("source"), F.lit(windows)), F.lit(windows)))
+    match = F.col("source").eqNullSafe(F.col("_source")) & (F.col("chunk") == F.col("_chunk"))
+    return tokens.join(queues, match).select(*tokens.columns, window.alias("window"))
+
+
+def _window_starts(served: DataFrame) -> DataFrame:
+    """The tokens before each window, summed over runs of windows first."""
+    sums = stored(served.groupBy("window").agg(F.sum("tokens").alias("sum"))
+                  .withColumn("run", F.floor(F.col("window") / WINDOWS_AT_ONCE)), "pack-windows")
+
+    def earlier(order):
+        return F.coalesce(F.sum("sum").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    runs = sums.groupBy("run").agg(F.sum("sum").alias("sum")).select(
+        "run", earlier(Window.orderBy("run")).alias("base"))
+    inside = sums.select("run", "window", earlier(Window.partitionBy("run").orderBy("window")).alias("inside"))
+    return inside.join(runs, "run").select("window", (F.col("base") + F.col("inside")).alias("window_start"))
 
 
 def pack_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 1024,
-                   text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
+                   text: str = "text", key: str = "doc_id", source: str = "source",
+                   window_tokens: int = WINDOW_TOKENS,
+                   targets: Mapping[str | None, float] | None = None) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens that keep the sources' mixture.
 
     A document is its text's ids and ``end_id``; a null text has only that. A
@@ -94,59 +104,33 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     ``start``, its document's ids before it; ``ids``, as little-endian 32-bit
     integers; ``doc_tokens``; ``sequence_id`` and ``offset``, its place. Every
     sequence but the last is full. Repeated rows are packed as often as they
-    occur.
+    occur. ``targets`` names sources with their shares of the tokens, from 0 to 1; once one is
+    dry, the others go on with their own shares. Other sources keep their share of the table.
     """
-    spark = docs.sparkSession
     tokens = stored(_encoded(docs.select(F.col(f"`{key}`").cast("long").alias("doc_id"),
                                          F.col(f"`{source}`").cast("string").alias("source"),
                                          F.col(f"`{text}`").alias("text")),
                              tokenizer_file, end_id), "pack-tokens")
-    chunks = (tokens.groupBy("source", "chunk")
-              .agg(F.sum(F.octet_length("ids") / 2).cast("long").alias("tokens")))
-    chunks = stored(chunks, "pack-chunks")
-    total = chunks.agg(F.sum("tokens")).first()[0] or 0
-    windows = max(1, round(total / WINDOW_TOKENS))
-
-    # A source without a whole token in each window cannot hold a share there.
-    # Such sources queue together, so there are at most about WINDOW_TOKENS queues.
-    sources = chunks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    queue = F.when(F.col("tokens") >= windows, F.concat(F.lit("="), F.coalesce("source", F.lit("")),
-                   F.col("source").isNull().cast("string"))).otherwise("")
-    queues = sources.select("source", queue.alias("queue"))
-    chunks = chunks.alias("c").join(queues.alias("q"), F.col("c.source").eqNullSafe(F.col("q.source"))
-                                    ).select("c.*", "queue")
-    before = (Window.partitionBy("queue").orderBy("chunk", F.col("source").asc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = stored(chunks.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0))),
-                    "pack-queues")
-    totals = chunks.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").collect()
-    served = np.array([r.tokens for r in totals], np.int64)
-    numbers = F.broadcast(spark.createDataFrame([(r.queue, i) for i, r in enumerate(totals)],
-                                                "queue string, number int"))
-    chunks = stored(chunks.join(numbers, "queue").select(
-        F.col("source").alias("_source"), F.col("chunk").alias("_chunk"), "base", "number"),
-        "pack-bases")
+    served = serving_windows(tokens, window_tokens, targets)
+    order = (Window.partitionBy("window").orderBy("source", "chunk", "place")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    placed = served.join(_window_starts(served), "window").select(
+        "doc_id", "ids", (F.col("window_start") + F.coalesce(F.sum("tokens").over(order), F.lit(0))).alias("at"))
 
     def cut(batches):
-        robin = RoundRobin(served, windows)
         for batch in batches:
             rows = []
-            for doc, queue, start, ids in zip(batch["doc_id"].to_pylist(), batch["number"].to_pylist(),
-                                              batch["start"].to_pylist(), batch["ids"]):
+            for doc, place, ids in zip(batch["doc_id"].to_pylist(), batch["at"].to_pylist(), batch["ids"]):
                 ids = np.frombuffer(ids.as_buffer(), "<u2").astype("<u4")
-                for begin, end, place in robin.spans(queue, start, start + len(ids)):
-                    while begin < end:
-                        size = min(end - begin, length - place % length)
-                        rows.append((doc, begin - start, ids[begin - start:begin - start + size].tobytes(),
-                                     len(ids), place // length, place % length))
-                        begin, place = begin + size, place + size
+                begin, end = 0, length - place % length
+                while begin < len(ids):
+                    at = place + begin
+                    rows.append((doc, begin, ids[begin:end].tobytes(), len(ids), at // length, at % length))
+                    begin, end = end, end + length
             columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.binary(),
                                                           pa.int64(), pa.int64(), pa.int64()])],
                 ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    match = (F.col("source").eqNullSafe(F.col("_source"))) & (F.col("chunk") == F.col("_chunk"))
-    return (tokens.join(chunks, match)
-            .select("doc_id", "number", (F.col("base") + F.col("place")).alias("start"), "ids")
-            .mapInArrow(cut, PIECES))
+    return placed.mapInArrow(cut, PIECES)
