@@ -40,6 +40,18 @@ def test_perfect_hash_is_minimal(n):
     assert sorted(token_files.PerfectHash.build(keys).slots(keys).tolist()) == list(range(n))
 
 
+def test_documents_are_found_by_key(tmp_path):
+    keys = np.array(random.Random(5).sample(range(10**12), 5000), np.int64)
+    starts = np.arange(5000) * 3
+    path = tmp_path / "one.tokens"
+    ids = (np.arange(15_000) % 60_000).astype("<u2")
+    path.write_bytes(ids.tobytes() + token_files.index_bytes(keys, starts, len(ids)))
+    shard = token_files.TokenShard(path.as_uri())
+    for record in (0, 17, 4999):
+        assert shard.records(keys[[record]]).tolist() == [record]
+        assert shard.read(record).tolist() == ids[3 * record:3 * record + 3].tolist()
+
+
 def test_token_files_return_every_document(odd_documents, no_documents, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     shards = token_files.write_token_files(odd_documents, path, end_id=1, words_only=True)

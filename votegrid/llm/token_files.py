@@ -6,8 +6,9 @@ storing the keys' order, and a fingerprint that tells foreign keys apart.
 
 Layout, all little-endian: ids (16 bits each); per record its key and its
 first id (64 bits each); per index slot its record and fingerprint (32 bits
-each); the hash's bits, packed per level; the sizes of the levels; and last
-the numbers of ids, records, slots and levels (64 bits each).
+each); the hash's bits, each level filled up to whole words of 64; per word the
+number of bits set in earlier ones (32 bits each); the sizes of the levels; and last
+the numbers of ids, records, slots, words and levels (64 bits each).
 """
 
 from __future__ import annotations
@@ -43,31 +44,39 @@ class PerfectHash:
     """A minimal perfect hash: each of n distinct keys gets its own slot from 0 to n - 1.
 
     On each level, keys that alone hash to a bit set it and are done; the
-    others go on to the next. A key's slot is the number of bits set before.
+    others go on to the next. A key's slot is the number of bits set before:
+    those of earlier words, which are stored, and those of its own word.
     """
 
-    levels: Sequence[np.ndarray]
+    sizes: Sequence[int]
+    words: np.ndarray
+    earlier: np.ndarray
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
-        levels = []
+        sizes, words = [], [np.zeros(0, "<u8")]
         while len(keys):
             size = SLOTS_PER_KEY * len(keys)
-            at = (mixed(keys, len(levels)) % np.uint64(size)).astype(np.int64)
-            alone = np.bincount(at, minlength=size) == 1
-            levels.append(alone)
+            at = (mixed(keys, len(sizes)) % np.uint64(size)).astype(np.int64)
+            alone = np.bincount(at, minlength=-(-size // 64) * 64) == 1
+            sizes.append(size)
+            words.append(np.packbits(alone, bitorder="little").view("<u8"))
             keys = keys[~alone[at]]
-        return cls(levels)
+        words = np.concatenate(words)
+        counts = np.bitwise_count(words).astype(np.int64)
+        return cls(sizes, words, (np.cumsum(counts) - counts).astype("<u4"))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key; -1, or any slot, for a key that was not built in."""
-        found, open_, passed = np.full(len(keys), -1), np.arange(len(keys)), 0
-        for level, bits in enumerate(self.levels):
-            at = (mixed(keys[open_], level) % np.uint64(len(bits))).astype(np.int64)
-            rank = np.cumsum(bits) - 1 + passed
-            hit = bits[at]
-            found[open_[hit]] = rank[at[hit]]
-            open_, passed = open_[~hit], passed + int(bits.sum())
+        found, open_, first = np.full(len(keys), -1), np.arange(len(keys)), 0
+        for level, size in enumerate(self.sizes):
+            at = mixed(keys[open_], level) % np.uint64(size)
+            place, bit = first + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
+            word = self.words[place]
+            hit = word & bit != 0
+            before = np.bitwise_count(word & (bit - np.uint64(1)))
+            found[open_[hit]] = self.earlier[place[hit]].astype(np.int64) + before[hit]
+            open_, first = open_[~hit], first - (-size // 64)
         return found
 
 
@@ -83,32 +92,35 @@ def index_bytes(keys: np.ndarray, starts: np.ndarray, n_ids: int) -> bytes:
     at = hashed.slots(distinct)
     slots["record"][at], slots["fingerprint"][at] = first, fingerprints(distinct)
     return b"".join([keys.astype("<i8").tobytes(), starts.astype("<i8").tobytes(), slots.tobytes(),
-                     *(np.packbits(bits).tobytes() for bits in hashed.levels),
-                     np.array([len(bits) for bits in hashed.levels], "<i8").tobytes(),
-                     np.array([n_ids, len(keys), len(distinct), len(hashed.levels)], "<i8").tobytes()])
+                     hashed.words.tobytes(), hashed.earlier.tobytes(), np.array(hashed.sizes, "<i8").tobytes(),
+                     np.array([n_ids, len(keys), len(distinct), len(hashed.words), len(hashed.sizes)],
+                              "<i8").tobytes()])
 
 
 class TokenShard:
-    """A shard file opened for reading by key."""
+    """A shard file opened for reading by key.
+
+    A file on a mounted disk is mapped, so that only the parts in use are read; one
+    in another store is read whole when it is opened.
+    """
 
     def __init__(self, path: str):
         files, name = fs.FileSystem.from_uri(path)
-        with files.open_input_file(name) as f:
-            self.raw = f.read_buffer()
-        n_ids, records, slots, levels = np.frombuffer(self.raw, "<i8", 4, len(self.raw) - 32).tolist()
-        sizes = np.frombuffer(self.raw, "<i8", levels, len(self.raw) - 32 - 8 * levels)
-        at = 2 * n_ids
-        self.ids = np.frombuffer(self.raw, "<u2", n_ids)
-        self.keys = np.frombuffer(self.raw, "<i8", records, at)
-        self.starts = np.append(np.frombuffer(self.raw, "<i8", records, at + 8 * records), n_ids)
-        at += 16 * records
-        self.slots = np.frombuffer(self.raw, [("record", "<u4"), ("fingerprint", "<u4")], slots, at)
-        at, bits = at + 8 * slots, []
-        for size in sizes.tolist():
-            packed = np.frombuffer(self.raw, np.uint8, -(-size // 8), at)
-            bits.append(np.unpackbits(packed, count=size).astype(bool))
-            at += len(packed)
-        self.hash = PerfectHash(bits)
+        with pa.memory_map(name) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(name) as f:
+            raw = f.read_buffer()
+        at, n_ids, records, slots, words, levels = 0, *np.frombuffer(raw, "<i8", 5, len(raw) - 40).tolist()
+
+        def part(kind, count: int) -> np.ndarray:
+            nonlocal at
+            found = np.frombuffer(raw, kind, count, at)
+            at += found.nbytes
+            return found
+
+        self.ids = part("<u2", n_ids)
+        self.keys, self.starts = part("<i8", records), part("<i8", records)
+        self.slots = part([("record", "<u4"), ("fingerprint", "<u4")], slots)
+        bits, earlier = part("<u8", words), part("<u4", words)
+        self.hash = PerfectHash(part("<i8", levels).tolist(), bits, earlier)
 
     def records(self, keys: np.ndarray) -> np.ndarray:
         """The first record of each key; -1 where the shard has none."""
@@ -120,7 +132,8 @@ class TokenShard:
         return found
 
     def read(self, record: int) -> np.ndarray:
-        return self.ids[self.starts[record]:self.starts[record + 1]]
+        end = self.starts[record + 1] if record + 1 < len(self.starts) else None
+        return self.ids[self.starts[record]:end]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, words_only: bool = False,
