@@ -100,18 +100,29 @@ def test_wildcards_in_rules(spark):
         assert r.verdict == ("block" if fits else "allow"), r.url
 
 
+def _plain_hash(part):
+    """The hash of an inner substring, in plain whole numbers."""
+    h, factor, whole = 0, 0x9E3779B97F4A7C15, (1 << 64) - 1
+    for c in part:
+        h = (h * factor + ord(c)) & whole
+    h = (h ^ h >> 32) * factor & whole
+    return h ^ h >> 29
+
+
 def _plain_anchors(text):
-    """Runs whose least inner substring, by the same hash, stands at an end."""
-    runs = []
+    """Places of the runs whose least inner substring stands at an end."""
+    found = []
     for i in range(len(text) - syncmers.RUN + 1):
         run = text[i:i + syncmers.RUN]
-        at, _ = syncmers.anchors(run)
-        runs += [i] if len(at) else []
-    return runs
+        inner = [_plain_hash(run[j:j + syncmers.INNER]) for j in range(syncmers.RUN - syncmers.INNER + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            found.append(i)
+    return found
 
 
 def test_anchors_depend_on_their_run_alone():
-    text = "It was the best of times, it was the worst of times, ✓ it was the age of wisdom"
+    text = "It was the best of times, it was the worst of times, ✓ it was the age of wisdom " * 3
+    assert len(_plain_anchors(text)) > 5
     assert syncmers.anchors(text)[0].tolist() == _plain_anchors(text)
     assert syncmers.fingerprint("") == "" and len(syncmers.fingerprint("short")) == syncmers.DIGITS
     assert syncmers.likeness("", "") == 1.0 and syncmers.likeness(syncmers.fingerprint(text), "") == 0.0
@@ -125,11 +136,13 @@ def test_long_documents_share_a_passage():
     prints = [syncmers.fingerprint(t) for t in (one, other)]
     assert [len(p) for p in prints] == [syncmers.DIGITS * len(syncmers.anchors(t)[0]) for t in (one, other)]
     for text, found in zip((one, other), prints):
-        steps = [int(d, 16) for d in found[syncmers.DIGITS - 1::syncmers.DIGITS]]
+        steps = [int(found[i - syncmers.STEP_DIGITS:i], 16)
+                 for i in range(syncmers.DIGITS, len(found) + 1, syncmers.DIGITS)]
         assert [p - 1 for p in itertools.accumulate(steps)] == syncmers.anchors(text)[0].tolist()
     shared = len(syncmers.anchors(passage)[0])
     assert syncmers.likeness(*prints) >= shared / sum(len(syncmers.anchors(t)[0]) for t in (one, other)) > 0
-    assert syncmers.likeness(*map(syncmers.fingerprint, ("sixteen letters!", "sixteen others!!"))) == 0
+    assert syncmers.likeness(*map(syncmers.fingerprint, ("sixteen letters!" * 2, "sixteen others!!" * 2))) == 0
+    assert all(len(p) < len(t) for p, t in zip(prints, (one, other)))
 
 
 def test_every_document_meets_the_next(documents, odd_documents, no_documents):

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INNER = 8
-RUN = 2 * INNER
+# A run is a whole number of inner substrings long. About 2 in 26 places
+# are anchors, so that a fingerprint is shorter than its text.
+RUN = 32
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# Eight for an anchor's hash and one for its distance from the anchor before,
-# which is INNER at most.
-DIGITS = 9
+# Hexadecimal digits of an anchor: its hash, then its distance from the anchor before.
+HASH_DIGITS, STEP_DIGITS = 8, 2
+DIGITS = HASH_DIGITS + STEP_DIGITS
 KEYS_A_PART = 100
 CHARS_AT_ONCE = 1 << 23
 
@@ -48,12 +50,15 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     for i in range(INNER):
         inner = inner * FACTOR + codes[i:i + len(inner)]
     inner = _scattered(inner)
-    least = inner
-    for step in (1, 2, 4):  # then the least of 8 neighbours, INNER being 8
-        least = np.minimum(least[:-step], least[step:])
-    least = np.minimum(least[:-1], inner[INNER:])
-    at = np.flatnonzero((inner[:-INNER] == least) | (inner[INNER:] == least))
-    return at, _scattered(inner[at] * FACTOR + inner[at + INNER]) >> np.uint64(32)
+    width, span, least = RUN - INNER, 1, inner
+    while span <= width:  # the least of so many neighbours, doubled until all of a run are covered
+        step = min(span, width + 1 - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    at = np.flatnonzero((inner[:-width] == least) | (inner[width:] == least))
+    hashes = np.zeros(len(at), np.uint64)
+    for i in range(0, RUN, INNER):
+        hashes = _scattered(hashes + inner[at + i])
+    return at, hashes >> np.uint64(32)
 
 
 def fingerprint(text: str) -> str:
@@ -65,13 +70,13 @@ def fingerprint(text: str) -> str:
     if text and not len(at):
         at, hashes = _whole(text)
     steps = np.diff(at, prepend=-1).astype(np.uint64)
-    digits = (hashes << np.uint64(4) | steps).astype(">u8").tobytes().hex().encode()
+    digits = (hashes << np.uint64(4 * STEP_DIGITS) | steps).astype(">u8").tobytes().hex().encode()
     return np.frombuffer(digits, np.uint8).reshape(-1, 16)[:, -DIGITS:].tobytes().decode()
 
 
 def _by_hash(print_: str) -> tuple[np.ndarray, np.ndarray]:
     """A fingerprint's hashes in rising order, repeats numbered above their 32 bits, and their ranks in the text."""
-    digits = np.frombuffer(print_.encode(), np.uint8).reshape(-1, DIGITS)[:, :-1].tobytes().decode()
+    digits = np.frombuffer(print_.encode(), np.uint8).reshape(-1, DIGITS)[:, :HASH_DIGITS].tobytes().decode()
     hashes = np.frombuffer(bytes.fromhex(digits), ">u4").astype(np.int64)
     order = np.argsort(hashes, kind="stable")
     hashes, place = hashes[order], np.arange(len(order))
