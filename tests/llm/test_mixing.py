@@ -63,6 +63,32 @@ def test_mixed_documents_hold_the_words_taken(documents):
     assert {d: n for d, n in taken.items() if n} == dict(words)
 
 
+def test_each_shard_is_a_mix(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1 << 13)
+    placed, spans = mixing.mix_sources(documents, (5, 2, 1), 1.5, 2)
+    drawn = (spans.join(placed.select("source_no", "source").distinct(), "source_no")
+             .groupBy("shard", "source").agg(F.sum("words").alias("words")))
+    drawn = {(r.shard, r.source): r.words for r in drawn.collect()}
+    mixed = mixing.mixed_documents(documents, (5, 2, 1), 1.5, 2, shard="part")
+    assert mixed.columns == [*documents.columns, "part"]
+    found = defaultdict(int)
+    for r in mixed.collect():
+        found[r.part, r.source] += len(r.text.split())
+    assert found == drawn
+    # Each source's share of a shard is near its share of the mix.
+    shards, whole = defaultdict(int), defaultdict(int)
+    for (shard, source), words in drawn.items():
+        shards[shard] += words
+        whole[source] += words
+    assert len(shards) > 5
+    for source, words in whole.items():
+        share = words / sum(whole.values())
+        for shard, size in shards.items():
+            spread = (share * (1 - share) / (size / 16)) ** 0.5
+            assert abs(drawn.get((shard, source), 0) / size - share) < 6 * spread
+
+
 def test_best_fit_takes_the_tightest_room():
     assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
     assert max(sharding.fill_evenly([7, 7, 7, 1, 1, 1], 3)) == 2

@@ -152,23 +152,28 @@ def words_taken(placed: DataFrame, spans: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
                     most_repeats: float = 2, seed: int = 0, text: str = "text",
-                    key: str = "doc_id", source: str = "source") -> DataFrame:
+                    key: str = "doc_id", source: str = "source", shard: str | None = None) -> DataFrame:
     """The documents of the mix, with all their columns: a row for each time one is taken.
 
     A document taken whole keeps its text as it is; one that lies partly in
     blocks not taken keeps its other words, joined by blanks. Documents of
     which nothing is taken are left out. Rows repeated with the same key and
     text all get what the first of them takes.
+
+    With ``shard``, a column of this name tells the output shard of each row, to
+    write the mix by. Each shard then is a mix of its own: it draws its blocks from
+    all sources by their shares, and a document whose blocks went to several
+    shards has a row with its words in each.
     """
     placed, spans = mix_sources(docs, weights, share, most_repeats, seed, text, key, source)
     first = (placed.where("size > 0").groupBy("doc_id", "content")
              .agg(F.min_by(F.struct("source_no", "start", "size"), F.struct("source_no", "start")).alias("at"))
              .select("doc_id", "content", "at.*"))
-    taken = (spans.groupBy("source_no", "start", "pass")
+    taken = (spans.groupBy("source_no", "start", "pass", *(["shard"] if shard else []))
              .agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("parts"),
                   F.sum("words").alias("taken")))
     chosen = (first.join(taken, ["source_no", "start"])
-              .select(F.col("doc_id").alias("_key"), "content",
+              .select(F.col("doc_id").alias("_key"), "content", *(["shard"] if shard else []),
                       F.when(F.col("taken") < F.col("size"), F.col("parts")).alias("parts")))
     # In a struct, the input's columns cannot clash with those of the mix.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"),
@@ -179,4 +184,5 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.
     match = F.col("_id").eqNullSafe(F.col("_key")) & (F.xxhash64("_body") == F.col("content"))
     taken_text = F.when(F.col("parts").isNull(), F.col("_body")).otherwise(some)
     return rows.join(chosen, match).select(*(
-        taken_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
+        taken_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != shard),
+        *([F.col("shard").alias(shard)] if shard else []))
