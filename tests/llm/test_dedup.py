@@ -16,6 +16,34 @@ def test_exact_duplicates_of_odd_rows(odd_documents, no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
 
 
+def test_exact_duplicates_are_those_of_plain_python(spark, documents):
+    """Beside a whole table, texts made up for the test: equal lengths, equal beginnings."""
+    made = [(-i, "same beginning " * 30 + "abcdefgh"[i % 8], None) for i in range(1, 21)]
+    made += [(-i, f"{i:04}", None) for i in range(100, 120)]
+    docs = documents.select("doc_id", "text", "lang").union(spark.createDataFrame(made, "a long, b string, c string"))
+    groups = {}
+    for r in docs.collect():
+        groups.setdefault((r.text or "").encode().lower(), []).append(r.doc_id)
+    wanted = {d: (max(ids), len(ids), d == max(ids)) for ids in groups.values() for d in ids}
+    found = exact_dedup.exact_duplicates(docs)
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found.collect()} == wanted
+
+
+def test_only_texts_with_company_are_hashed_in_full(spark, monkeypatch):
+    """Texts made up for the test: all of one length, and one pair with equal beginnings."""
+    texts = [f"{i:03}" + "x" * 300 for i in range(200)] + ["000" + "x" * 299 + "y"]
+    kept = {}
+    monkeypatch.setattr(exact_dedup, "stored", lambda df, name: kept.setdefault(name, df.cache()))
+    exact_dedup.exact_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count()
+    hashed = kept["dedup-contents"].where("content not like 'alone-%'")
+    assert sorted(r._key for r in hashed.collect()) == [0, 200]
+
+
+def test_one_of_repeated_rows_stays(odd_documents):
+    for left in (exact_dedup.without_duplicates(odd_documents), simhash.one_of_each(odd_documents, 3, 2)):
+        assert [r.doc_id for r in left.collect()].count(9) == 1
+
+
 def test_documents_that_stay_keep_their_columns(documents):
     left = exact_dedup.without_duplicates(documents)
     assert left.columns == documents.columns

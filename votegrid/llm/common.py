@@ -51,10 +51,20 @@ def carried(docs: DataFrame, text: str, results: Sequence[str]) -> Column:
     return F.struct(*(docs[f"`{c}`"] for c in docs.columns if c.lower() not in gone)).alias("_row")
 
 
-def without(docs: DataFrame, gone: DataFrame, key: str, text: str) -> DataFrame:
-    """``docs`` without the rows whose key and text are in ``gone`` (``_gone``, ``_content``), null keys included."""
+def marks(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """What tells a row from others, its key (``_gone``) and a hash of its text (``_content``), beside its ``_text``."""
+    return docs.select(F.col(f"`{key}`").alias("_gone"), F.col(f"`{text}`").alias("_text"),
+                       F.xxhash64(F.col(f"`{text}`")).alias("_content"))
+
+
+def chosen(docs: DataFrame, marked: DataFrame, kept: Column, text: str, key: str) -> DataFrame:
+    """The rows of ``docs`` for whose :func:`marks` ``kept`` holds, null keys included; one of equal marks."""
+    rows = marked.groupBy("_gone", "_content").agg(F.bool_or(kept).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    # Most rows stay and have no equal, so only the others are joined.
+    others = stored(rows.where(~F.col("_kept") | (F.col("_rows") > 1)), "marked-rows")
     same = docs[f"`{key}`"].eqNullSafe(F.col("_gone")) & F.xxhash64(docs[f"`{text}`"]).eqNullSafe(F.col("_content"))
-    return docs.join(gone.select("_gone", "_content"), same, "left_anti")
+    repeated = docs.join(others.where("_kept"), same, "left_semi").dropDuplicates([key, text])
+    return docs.join(others, same, "left_anti").unionByName(repeated)
 
 
 def running_start(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str,

@@ -6,25 +6,24 @@ only rows that still have company are read and hashed in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.llm.common import ascii_lower, carried, stored, without
+from votegrid.llm.common import ascii_lower, carried, chosen, marks, stored
 
-# Keys of groups with company are kept as slots of a table of this size, so
-# what is broadcast never grows. Two keys in one slot only cost extra hashing.
-SLOTS = 1 << 20
 PREFIX_CHARS = 256
 RESULTS = ("keep_id", "group_size", "kept")
 
 
-def _slot(*keys: Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+def _crowded(heads: DataFrame) -> DataFrame:
+    """The prefix hashes that several rows of one length share.
 
-
-def _crowded(rows: DataFrame, slot: str) -> DataFrame:
-    """Slots that hold more than one row: at most SLOTS rows."""
-    return F.broadcast(rows.groupBy(slot).count().where("count > 1").select(slot))
+    The table grows with the number of such groups. It is stored, so that Spark
+    sees its size when it chooses between sending it to all tasks and a shuffle.
+    """
+    lengths = heads.groupBy("length").count().where("count > 1").select("length")
+    prefixes = heads.join(lengths, "length", "left_semi").groupBy("by_prefix").count()
+    return stored(prefixes.where("count > 1").select("by_prefix"), "dedup-crowded")
 
 
 def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -39,20 +38,16 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     length = F.octet_length(content)
-    prefix = ascii_lower(F.substring(content, 1, PREFIX_CHARS))
-    heads = stored(docs.select(_slot(length).alias("by_length"),
-                               _slot(length, prefix).alias("by_prefix")), "dedup-heads")
-    lengths = _crowded(heads, "by_length")
-    prefixes = _crowded(heads.join(lengths, "by_length", "left_semi"), "by_prefix")
+    by_prefix = F.xxhash64(length, ascii_lower(F.substring(content, 1, PREFIX_CHARS)))
+    crowded = _crowded(stored(docs.select(length.alias("length"), by_prefix.alias("by_prefix")), "dedup-heads"))
 
     rows = docs.select(carried(docs, text, RESULTS), F.col(f"`{key}`").alias("_key"),
-                       content.alias("_text"), _slot(length, prefix).alias("by_prefix"))
-    rows = rows.join(prefixes.withColumn("company", F.lit(True)), "by_prefix", "left")
-    # A row without company is its own group; its key spreads such rows evenly.
+                       content.alias("_text"), by_prefix.alias("by_prefix"))
+    rows = rows.join(crowded.withColumn("company", F.lit(True)), "by_prefix", "left")
+    # A row without company is its own group; no other row has both its length and its prefix hash.
     digest = F.when(F.col("company"), F.sha2(ascii_lower(F.col("_text")), 256))
-    rows = stored(rows.select("_row", "_key", F.coalesce(digest, F.concat(
-        F.lit("alone-"), F.xxhash64("_key", "by_prefix").cast("string"))).alias("content")),
-        "dedup-contents")
+    rows = stored(rows.select("_row", "_key", F.coalesce(
+        digest, F.concat_ws("-", F.lit("alone"), F.octet_length("_text"), "by_prefix")).alias("content")), "dedup-contents")
 
     groups = (rows.groupBy("content")
               .agg(F.max("_key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -68,7 +63,7 @@ def without_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """The documents that stay, with all their columns.
 
     Rows are told apart by key and text, so a key's other texts are not touched.
+    Of rows with the same key and text, one stays.
     """
-    marked = exact_duplicates(docs.select(F.col(f"`{key}`").alias("_gone"), F.col(f"`{text}`").alias("_text"),
-                                          F.xxhash64(F.col(f"`{text}`")).alias("_content")), "_text", "_gone")
-    return without(docs, marked.where(~F.col("kept")), key, text)
+    marked = exact_duplicates(marks(docs, text, key), "_text", "_gone")
+    return chosen(docs, marked, F.col("kept"), text, key)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votegrid.llm.common import carried, stored, without
+from votegrid.llm.common import carried, chosen, marks, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -223,8 +223,7 @@ def one_of_each(docs: DataFrame, shingle_words: int, radius: int, text: str = "t
     """The documents with the smallest key of their group, with all their columns.
 
     Rows are told apart by key and text, so a key's other texts are not touched.
+    Of rows with the same key and text, one stays.
     """
-    marked = near_duplicates(docs.select(F.col(f"`{key}`").alias("_gone"), F.col(f"`{text}`").alias("_text"),
-                                         F.xxhash64(F.col(f"`{text}`")).alias("_content")),
-                             shingle_words, radius, "_text", "_gone")
-    return without(docs, marked.where(~F.col("_gone").eqNullSafe(F.col("component_id"))), key, text)
+    marked = near_duplicates(marks(docs, text, key), shingle_words, radius, "_text", "_gone")
+    return chosen(docs, marked, F.col("_gone").eqNullSafe(F.col("component_id")), text, key)
