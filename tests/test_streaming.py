@@ -57,10 +57,10 @@ def test_ingest_keeps_each_attempt_once_across_restarts(spark, scratch, scale):
     assert _rows(stored) == _rows(raw.dropDuplicates(["avccid"]))
 
 
-def _report_case(spark, scratch, scale, counts_of, report, batch):
+def _report_case(spark, scratch, scale, counts_of, report, batch, keep=cs.keep_report_current):
     target, cp = f"{scratch}/report", f"{scratch}/progress"
     _run_twice(spark, scale, scratch,
-               lambda s: cs.keep_report_current(counts_of(s), report, target, cp))
+               lambda s: keep(counts_of(s), report, target, cp))
     assert _rows(read_stored(spark, target)) == _rows(batch)
 
 
@@ -72,16 +72,34 @@ def test_attempt_counts_stream(spark, scratch, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_passes_stream(spark, scratch, scale):
+def test_passes_stream(spark, scratch, scale, monkeypatch):
+    monkeypatch.setattr(cs, "BATCHES_TOGETHER", 2)
     a = read_table(spark, tables(scale), "contact_attempts")
-    _report_case(spark, scratch, scale, cs.pass_counts, cs.passes_from, canvass.turf_passes(a))
+    _report_case(spark, scratch, scale, cs.pass_counts, cs.passes_from, canvass.turf_passes(a),
+                 cs.keep_people_report_current)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_daily_progress_stream(spark, scratch, scale):
     a = read_table(spark, tables(scale), "contact_attempts")
     _report_case(spark, scratch, scale, cs.day_counts, canvass.daily_progress_from,
-                 canvass.daily_door_progress(a))
+                 canvass.daily_door_progress(a),
+                 cs.keep_people_report_current)
+
+
+def test_a_batch_writes_only_the_people_it_changed(spark, scratch):
+    src, target = f"{scratch}/src", f"{scratch}/report"
+    log = pq.read_table(os.path.join(tables("sf0.001"), "contact_attempts.parquet"))
+    os.makedirs(src)
+    sizes = []
+    for part in (log.slice(0, len(log) - 10), log.slice(len(log) - 10)):
+        _deliver([part], src, 0, 1) if not sizes else pq.write_table(part, f"{src}/part-later.parquet")
+        cs.keep_people_report_current(cs.pass_counts(cs.contact_log_stream(spark, src)), cs.passes_from,
+                                      target, f"{scratch}/progress")
+        sizes.append(spark.read.parquet(f"{target}_changes/0").count())
+    assert sizes[0] > 100 and sizes[1] - sizes[0] <= 10
+    attempts = read_table(spark, tables("sf0.001"), "contact_attempts")
+    assert _rows(read_stored(spark, target)) == _rows(canvass.turf_passes(attempts))
 
 
 def _tables_with_split_log(scale, scratch):

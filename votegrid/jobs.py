@@ -429,8 +429,8 @@ def contact_log_ingest(spark, tables_dir):
     return spark.read.parquet(f"{run}/table")
 
 
-def _keep_current(spark, run, counts, report):
-    cs.keep_report_current(counts, report, f"{run}/report", f"{run}/progress")
+def _keep_current(spark, run, counts, report, keep=cs.keep_report_current):
+    keep(counts, report, f"{run}/report", f"{run}/progress")
     return read_stored(spark, f"{run}/report")
 
 
@@ -478,14 +478,16 @@ def turf_saturation_stream(spark, tables_dir, as_of=CANVASS_AS_OF):
 
 
 def turf_passes_stream(spark, tables_dir):
-    return _keep_current(spark, _stream_folder(spark, tables_dir, "passes"),
-                         cs.pass_counts(_contact_log(spark, tables_dir)), cs.passes_from).orderBy(
+    return _keep_current(spark, _stream_folder(spark, tables_dir, "person-passes"),
+                         cs.pass_counts(_contact_log(spark, tables_dir)), cs.passes_from,
+                         cs.keep_people_report_current).orderBy(
         *[F.asc_nulls_last(k) for k in ("statecode", "region", "uniqueprecinctcode")])
 
 
 def daily_door_progress_stream(spark, tables_dir):
-    return _keep_current(spark, _stream_folder(spark, tables_dir, "daily-progress"),
-                         cs.day_counts(_contact_log(spark, tables_dir)), canvass.daily_progress_from)
+    return _keep_current(spark, _stream_folder(spark, tables_dir, "person-days"),
+                         cs.day_counts(_contact_log(spark, tables_dir)), canvass.daily_progress_from,
+                         cs.keep_people_report_current)
 
 
 # Door attempts loaded later than this after their hour's end are dropped from

@@ -15,9 +15,10 @@ Shapes used:
   stored report is simply replaced - replays of a batch are harmless.
 * **Door knocks** depend on the report's date, which moves. The stream appends
   each household and hour once; the report of any date is built from those.
-* **Passes and contact days** are counted per person in the stream; the
-  per-precinct and per-day reports are built from those counts exactly as the
-  batch reports build theirs.
+* **Passes and contact days** are counted per person in the stream. A batch
+  writes the counts of the people it changed; as counts only grow, a person's
+  largest one is current. The per-precinct and per-day reports are built from
+  those exactly as the batch reports build theirs.
 * Re-delivered copies of a contact are removed first by a de-duplication
   on the contact id, whose state lives in the RocksDB state store.
 
@@ -38,7 +39,7 @@ from votegrid.functions.columns import null_default, utc_date, utc_hour, utc_tod
 from votegrid.plans import canvass
 from votegrid.plans.canvass import (CANVASS_START, DOOR_CONTACT_TYPES, PASS_COLUMNS,
                                     PASS_LEVELS, RACE_BIN_CELLS)
-from votegrid.sources.sinks import materialize_table, read_stored
+from votegrid.sources.sinks import materialize_table, read_stored, stored_versions
 from votegrid.sources.tables import read_stream
 
 FACT_KEYS = ["family", "statecode", "region", "uniqueprecinctcode"]
@@ -204,6 +205,35 @@ def keep_report_current(counts: DataFrame, report: Callable[[DataFrame], DataFra
 
 # --- counts per person --------------------------------------------------------
 
+# After so many batches, the counts that are still current are written together.
+BATCHES_TOGETHER = 100
+
+
+def keep_people_report_current(counts: DataFrame, report: Callable[[DataFrame], DataFrame],
+                               target: str, checkpoint: str):
+    """Like :func:`keep_report_current`, for counts ``n`` of people, which only grow.
+
+    A batch adds the counts that it changed to ``<target>_changes`` instead of
+    writing everybody's again. Now and then all current counts are stored at
+    ``<target>_people``, so that readers need only the changes since. A
+    replayed batch adds the same counts once more, which changes no maximum."""
+    keys = [c for c in counts.columns if c != "n"]
+
+    def current(spark: SparkSession, span: int) -> DataFrame:
+        rows = spark.read.schema(counts.schema).parquet(f"{target}_changes/{span}")
+        if stored_versions(spark, f"{target}_people"):
+            rows = rows.unionByName(read_stored(spark, f"{target}_people"))
+        return rows.groupBy(*keys).agg(F.max("n").alias("n"))
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        spark, span = batch.sparkSession, epoch // BATCHES_TOGETHER
+        if span and epoch % BATCHES_TOGETHER == 0:
+            materialize_table(current(spark, span - 1), f"{target}_people")
+        batch.write.mode("append").parquet(f"{target}_changes/{span}")
+        materialize_table(report(current(spark, span)), target)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+
+
 def pass_counts(stream: DataFrame, start: str = CANVASS_START,
                 door_types: Sequence[int] = DOOR_CONTACT_TYPES) -> DataFrame:
     """Distinct door attempts per state, region, precinct and person."""
