@@ -183,7 +183,7 @@ def test_registered_job_reads_only_new_files(spark, scratch):
     chunks = _split_log("sf0.01", src)
     _deliver(chunks, src, 0, 2)
     assert _rows(jobs.turf_passes_stream(spark, scratch)) == _rows(jobs.turf_passes(spark, scratch))
-    progress = f"{jobs._stream_folder(spark, scratch, 'passes')}/progress".removeprefix("file:")
+    progress = f"{jobs._stream_folder(spark, scratch, 'person-passes')}/progress".removeprefix("file:")
 
     def offsets():
         return {f for f in os.listdir(f"{progress}/sources/0") if not f.startswith(".")}
