@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.oracle import assert_same, duck
 from votegrid import jobs
 from votegrid.plans import census_sql as q
 from votegrid.plans import checks, registration
+from votegrid.sources.tables import SCHEMAS
 
 CASES = [
     ("census_blocks", q.CENSUS_BLOCKS_SQL),
@@ -72,3 +74,24 @@ def test_mart_build_lists_its_tables(spark):
     assert [r.table for r in built] == list(checks.MART_LAYOUT)
     for r in built:
         assert r.rows == getattr(jobs, r.table)(spark, d).count() > 0
+
+
+def _one_voter_a_district(spark, n):
+    """Made-up voters, each alone in a legislative district."""
+    raw = spark.read.schema(SCHEMAS["voters"]).parquet(tables("sf0.001") + "/voters.parquet").limit(1)
+    return (raw.drop("dwid", "statehousedistrict", "deceased", "voterstatus")
+            .crossJoin(spark.range(n).select(F.col("id").alias("dwid"),
+                                             F.col("id").cast("string").alias("statehousedistrict")))
+            .withColumns({"deceased": F.lit(False), "voterstatus": F.lit("active")}))
+
+
+def _districts_by_task(report):
+    held = (report.select(F.spark_partition_id().alias("task"), "statehousedistrict").distinct()
+            .groupBy("task").count().collect())
+    return [r["count"] for r in held]
+
+
+def test_long_profile_holds_few_districts_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
+    held = _districts_by_task(registration.district_profile_long(_one_voter_a_district(spark, 2000)))
+    assert sum(held) == 2000 and max(held) <= 300

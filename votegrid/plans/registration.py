@@ -7,10 +7,15 @@ Plan shape: voters are aggregated to the grain a report needs *first*, with
 one sum per (race class, measure); only the small aggregate is then turned
 into one row per race class. That is the same arithmetic as unpivoting
 every voter six times and aggregating, with one sixth of the shuffle.
+
+Detailed reports can have about as many groups as voters, and many rows or
+columns for each. For them, voters are dealt by district before anything is
+widened (:func:`dealt_voters`), so that each task holds few groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -46,6 +51,12 @@ RACE_KEYS = ["bin_race", "bin_race_bipoc"]
 DISTRICT_KEYS = ["statecode", "countyname", "countyfips", "congressionaldistrict",
                  "statehousedistrict", "statesenatedistrict"]
 DISTRICT_RACE_KEYS = DISTRICT_KEYS + RACE_KEYS
+# Order in which voters are dealt to tasks: that of the stored tables.
+DISTRICT_ORDER = ["statecode", "congressionaldistrict", "countyname", "countyfips",
+                  "statehousedistrict", "statesenatedistrict"]
+# Voters of one task in reports that widen them; a voter can become six pivot rows
+# of about a kilobyte each.
+VOTERS_PER_TASK = 20_000
 # The demographic dimensions of the district pivot, in column order.
 PIVOT_DIMENSIONS = ["bin_gender", "bin_age", "bin_partyreg", "bin_partisanshippropensity",
                     "bin_votepropensity", "e2020g", "e2022g"]
@@ -62,6 +73,15 @@ def living_registered(voters: DataFrame) -> DataFrame:
     return base
 
 
+def dealt_voters(base: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal voters to tasks by ranges of ``order``, about ``VOTERS_PER_TASK``
+    to each however many there are. Groups that contain all these columns
+    then lie in one task each and need no further shuffle."""
+    tasks = max(math.ceil(base.count() / VOTERS_PER_TASK),
+                base.sparkSession.sparkContext.defaultParallelism)
+    return base.repartitionByRange(tasks, *order)
+
+
 def expected_by_class(base: DataFrame, keys: Sequence[str],
                       measures: Sequence[str] = MEASURES) -> DataFrame:
     """Sum race probabilities per group of ``keys`` and race class: one row
@@ -122,12 +142,12 @@ def pivot_domains(voters: DataFrame,
             .orderBy(order[F.col("dimension")], "value"))
 
 
-def _district_dimension_rows(voters: DataFrame, pad: str, dimensions: Sequence[str],
-                             keys: Sequence[str] = DISTRICT_KEYS) -> DataFrame:
-    """Per group of ``keys``, dimension combination and race class: the
-    measures."""
-    base = _padded_districts(living_registered(voters), pad)
-    return expected_by_class(base, list(keys) + list(dimensions))
+def _district_dimension_rows(voters: DataFrame, pad: str,
+                             dimensions: Sequence[str]) -> DataFrame:
+    """Per district, dimension combination and race class: the measures. All
+    rows of a district lie in one task."""
+    base = dealt_voters(_padded_districts(living_registered(voters), pad), DISTRICT_ORDER)
+    return expected_by_class(base, DISTRICT_KEYS + list(dimensions))
 
 
 def district_profile_long(voters: DataFrame, pad: str = "0",
@@ -151,13 +171,15 @@ def district_pivot(voters: DataFrame, pad: str = "0",
     measures, then ``<measure>_<dimension>_<value>`` for every measure,
     dimension and observed value (0 where no row matches).
 
-    Value domains are discovered by one bounded job unless given.
+    Value domains are discovered by one bounded job unless given. Rows come
+    in the order of state and congressional district, as they are stored.
     """
     if domains is None:
         domains = collect_domains(living_registered(voters), dimensions)
     rows = _district_dimension_rows(voters, pad, dimensions)
-    return multi_pivot(rows, DISTRICT_RACE_KEYS, MEASURES,
+    wide = multi_pivot(rows, DISTRICT_RACE_KEYS, MEASURES,
                        {d: domains.get(d, []) for d in dimensions})
+    return wide.sortWithinPartitions("statecode", "congressionaldistrict")
 
 
 def _voter_groups(per_district: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -191,7 +213,8 @@ def registration_fact_from_voters(cvap_district: DataFrame, voters: DataFrame,
     if domains is None:
         domains = collect_domains(living_registered(voters), dimensions)
     grain = [k for k in FACT_KEYS if k not in RACE_KEYS]
-    rows = _district_dimension_rows(voters, pad, dimensions, keys=grain)
+    rows = expected_by_class(_padded_districts(living_registered(voters), pad),
+                             grain + list(dimensions))
     voters_v = multi_pivot(rows, FACT_KEYS, MEASURES, {d: domains.get(d, []) for d in dimensions})
     return join_on_fields(cvap_district, voters_v, FACT_KEYS, how="left")
 
