@@ -95,3 +95,9 @@ def test_long_profile_holds_few_districts_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
     held = _districts_by_task(registration.district_profile_long(_one_voter_a_district(spark, 2000)))
     assert sum(held) == 2000 and max(held) <= 300
+
+
+def test_pivot_holds_few_districts_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
+    held = _districts_by_task(registration.district_pivot(_one_voter_a_district(spark, 2000)))
+    assert sum(held) == 2000 and max(held) <= 300

@@ -127,7 +127,8 @@ def mart_quality_report(m: MartTables, lines: DataFrame, voters: DataFrame) -> D
 
 
 # Storage order of each mart table, and further columns that may split a large
-# group of equal sort columns over several files.
+# group of equal sort columns over several files. The district pivot is computed in
+# its storage order.
 MART_LAYOUT = {
     "block_crosswalk": (["census_block_geoid"], []),
     "blockgroup_crosswalk": (["census_bg_geoid"], ["congressionaldistrict"]),
@@ -136,8 +137,7 @@ MART_LAYOUT = {
     "voters_by_race_probability": (["statecode", "countyname", "congressionaldistrict",
                                     "statehousedistrict", "statesenatedistrict"],
                                    ["uniqueprecinctcode", "bin_race", "votepropensity"]),
-    "district_pivot": (["statecode", "congressionaldistrict"],
-                       ["countyname", "statehousedistrict", "statesenatedistrict", "bin_race"]),
+    "district_pivot": ([], []),
     "registration_fact": (["statecode", "congressionaldistrict"], ["countyname", "bin_race"]),
 }
 
