@@ -101,3 +101,9 @@ def test_pivot_holds_few_districts_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
     held = _districts_by_task(registration.district_pivot(_one_voter_a_district(spark, 2000)))
     assert sum(held) == 2000 and max(held) <= 300
+
+
+def test_detailed_voters_hold_few_districts_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
+    held = _districts_by_task(registration.voters_by_race_probability(_one_voter_a_district(spark, 2000)))
+    assert sum(held) == 2000 and max(held) <= 300

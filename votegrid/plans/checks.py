@@ -127,16 +127,14 @@ def mart_quality_report(m: MartTables, lines: DataFrame, voters: DataFrame) -> D
 
 
 # Storage order of each mart table, and further columns that may split a large
-# group of equal sort columns over several files. The district pivot is computed in
-# its storage order.
+# group of equal sort columns over several files. The two tables of voters
+# are computed in their storage order.
 MART_LAYOUT = {
     "block_crosswalk": (["census_block_geoid"], []),
     "blockgroup_crosswalk": (["census_bg_geoid"], ["congressionaldistrict"]),
     "cvap_by_race": (["census_bg_geoid"], ["bin_race"]),
     "cvap_by_district": (["statecode", "congressionaldistrict"], ["countyname", "bin_race"]),
-    "voters_by_race_probability": (["statecode", "countyname", "congressionaldistrict",
-                                    "statehousedistrict", "statesenatedistrict"],
-                                   ["uniqueprecinctcode", "bin_race", "votepropensity"]),
+    "voters_by_race_probability": ([], []),
     "district_pivot": ([], []),
     "registration_fact": (["statecode", "congressionaldistrict"], ["countyname", "bin_race"]),
 }

@@ -51,9 +51,11 @@ RACE_KEYS = ["bin_race", "bin_race_bipoc"]
 DISTRICT_KEYS = ["statecode", "countyname", "countyfips", "congressionaldistrict",
                  "statehousedistrict", "statesenatedistrict"]
 DISTRICT_RACE_KEYS = DISTRICT_KEYS + RACE_KEYS
-# Order in which voters are dealt to tasks: that of the stored tables.
+# Orders in which voters are dealt to tasks: those of the stored tables.
 DISTRICT_ORDER = ["statecode", "congressionaldistrict", "countyname", "countyfips",
                   "statehousedistrict", "statesenatedistrict"]
+DETAIL_ORDER = ["statecode", "countyname", "congressionaldistrict", "statehousedistrict",
+                "statesenatedistrict"]
 # Voters of one task in reports that widen them; a voter can become six pivot rows
 # of about a kilobyte each.
 VOTERS_PER_TASK = 20_000
@@ -106,9 +108,12 @@ def expected_by_class(base: DataFrame, keys: Sequence[str],
 
 def voters_by_race_probability(voters: DataFrame) -> DataFrame:
     """Expected living registered voters per detailed district, demographic
-    group and race class (19 keys, nulls grouped together)."""
-    out = expected_by_class(living_registered(voters), DETAIL_KEYS + DEMOGRAPHIC_KEYS)
-    return out.select(*DETAIL_KEYS, *RACE_KEYS, *DEMOGRAPHIC_KEYS, *MEASURES)
+    group and race class (19 keys, nulls grouped together), in the order of
+    ``DETAIL_ORDER``, as they are stored."""
+    base = dealt_voters(living_registered(voters), DETAIL_ORDER + ["uniqueprecinctcode"])
+    out = expected_by_class(base, DETAIL_KEYS + DEMOGRAPHIC_KEYS)
+    return (out.select(*DETAIL_KEYS, *RACE_KEYS, *DEMOGRAPHIC_KEYS, *MEASURES)
+            .sortWithinPartitions(*DETAIL_ORDER))
 
 
 def precinct_expected_voters(voters: DataFrame) -> DataFrame:
