@@ -163,3 +163,33 @@ def test_turnout_scores_beat_the_group_average(spark, scale):
     if len(rows) > 10_000:
         assert (sum((r.score - r.voted) ** 2 for r in rows)
                 <= 1.005 * sum((baseline[k] - v[3]) ** 2 for k, v in people.items()))
+
+
+def _shift_report(spark):
+    """Attempts and shifts made up for the test: attempt 1 was stored with two times and
+    attempt 2 matches no shift; shift 10 was stored with two spans that overlap."""
+    def at(rows, columns, *times):
+        df = spark.createDataFrame(rows, columns)
+        return df.withColumns({c: F.concat(F.lit("2022-05-01 "), c, F.lit(":00+00:00")).cast("timestamp")
+                               for c in times})
+    log = at([(1, "GA", "P1", 2, "10:10"), (1, "GA", "P1", 2, "11:10"), (2, "GA", "P1", 2, "20:00"),
+              (3, "GA", "P1", 2, "10:20"), (4, "GA", "P1", 2, "10:30"), (5, "GA", None, 2, "11:59")],
+             "avccid long, statecode string, uniqueprecinctcode string, contacttypeid int, datecanvassed string",
+             "datecanvassed")
+    shifts = at([(10, 7, "GA", "10:00", "11:30"), (10, 7, "GA", "10:15", "12:00"), (11, 8, "GA", "11:00", "12:00")],
+                "shift_id long, canvasser_id long, statecode string, started_at string, ended_at string",
+                "started_at", "ended_at")
+    return fieldwork.attempts_on_shift(log, spark.createDataFrame([(4, 10)], "avccid long, shift_id long"), shifts)
+
+
+def test_each_shift_under_way_is_listed_once(spark):
+    rows = sorted((tuple(r) for r in _shift_report(spark).collect()), key=str)
+    assert rows == [(1, 10, 7, 1), (1, 11, 8, 0), (2, None, None, None), (3, 10, 7, 1),
+                    (5, 10, 7, 0), (5, 11, 8, 0)]
+
+
+def test_pairs_of_attempt_and_shift_are_not_shuffled(spark):
+    plan = _shift_report(spark)._jdf.queryExecution().executedPlan().toString().splitlines()
+    first = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert "hour" in plan[first]
+    assert not any(step in line for line in plan[:first] for step in ("Exchange", "Aggregate", "Sort"))

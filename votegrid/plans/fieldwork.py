@@ -27,26 +27,42 @@ def attempts_on_shift(attempts: DataFrame, links: DataFrame, shifts: DataFrame,
     touches, so no attempt is compared with shifts of other times.
     ``precinct_attempts`` counts the shift's own linked attempts in the same
     precinct; an attempt without any shift under way gives one row of nulls.
+
+    Busy hours give many pairs of attempt and shift. All that a pair needs is
+    therefore joined to the shifts beforehand, and pairs are neither shuffled nor
+    kept, except those of attempts whose repeated rows differ.
     """
     doors = (canvass.door_attempts(attempts, start, None, door_types)
              .select("avccid", "statecode", "uniqueprecinctcode", "datecanvassed").distinct())
     linked = links.select("avccid", "shift_id").distinct()
     open_ = (doors.join(linked.select("avccid").distinct(), "avccid", "left_anti")
-             .withColumn("hour", utc_hour("datecanvassed")))
+             .withColumn("hour", utc_hour("datecanvassed"))
+             .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("avccid"))))
+    usual = (doors.where(F.col("uniqueprecinctcode").isNotNull()).join(linked, "avccid")
+             .groupBy("shift_id", "uniqueprecinctcode").agg(F.count_distinct("avccid").alias("n"))
+             .groupBy("shift_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("uniqueprecinctcode", "n"))).alias("usual")))
     hours = F.sequence(utc_hour("started_at"), utc_hour("ended_at"), F.expr("INTERVAL 1 HOUR"))
-    under_way = (shifts.where(F.col("ended_at") >= F.col("started_at")).distinct()
-                 .select("statecode", "shift_id", "canvasser_id", "started_at", "ended_at",
-                         F.explode(hours).alias("hour")))
-    # Rows of one busy state are spread by the hour.
-    found = (open_.join(under_way, ["statecode", "hour"])
-             .where(F.col("datecanvassed").between(F.col("started_at"), F.col("ended_at")))
-             .select("avccid", "uniqueprecinctcode", "shift_id", "canvasser_id").distinct())
-    usual = (doors.join(linked, "avccid").groupBy("shift_id", "uniqueprecinctcode")
-             .agg(F.count_distinct("avccid").alias("precinct_attempts")))
-    found = (found.join(usual, ["shift_id", "uniqueprecinctcode"], "left")
-             .select("avccid", "shift_id", "canvasser_id",
-                     F.coalesce("precinct_attempts", F.lit(0)).cast("bigint").alias("precinct_attempts")))
-    return open_.select("avccid").distinct().join(found, "avccid", "left")
+    under_way = (shifts.where(F.col("ended_at") >= F.col("started_at"))
+                 .select("statecode", "shift_id", "canvasser_id", F.struct("started_at", "ended_at").alias("span"),
+                         F.explode(hours).alias("hour"))
+                 .groupBy("statecode", "hour", "shift_id", "canvasser_id").agg(F.collect_set("span").alias("spans"))
+                 .join(usual, "shift_id", "left"))
+
+    def met(rows: DataFrame, how: str) -> DataFrame:
+        a, s = rows.alias("a"), under_way.alias("s")
+        at_the_time = F.exists("s.spans", lambda x: F.col("a.datecanvassed").between(x["started_at"], x["ended_at"]))
+        # Rows of one busy state are spread by the hour.
+        same = (F.col("a.statecode") == F.col("s.statecode")) & (F.col("a.hour") == F.col("s.hour"))
+        known = F.coalesce(F.col("s.usual")[F.col("a.uniqueprecinctcode")], F.lit(0))
+        return a.join(s, same & at_the_time, how).select(
+            "a.avccid", "a.uniqueprecinctcode", "s.shift_id", "s.canvasser_id",
+            F.when(F.col("s.shift_id").isNotNull(), known).alias("precinct_attempts"))
+
+    differing = open_.where("versions > 1")
+    found = (differing.select("avccid").distinct()
+             .join(met(differing, "inner").distinct(), "avccid", "left"))
+    return met(open_.where("versions = 1"), "left").unionByName(found).drop("uniqueprecinctcode")
 
 
 def canvass_sessions(attempts: DataFrame, links: DataFrame, shifts: DataFrame,
