@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from votegrid.llm import packing, token_files
-from votegrid.llm.tokens import text_encoder
+from votegrid.llm.tokens import joined_words, text_encoder
 
 FILES = [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 
@@ -34,6 +34,18 @@ def test_words_give_the_ids_of_whole_texts(tokenizers, name, words_only):
     check()
 
 
+def test_each_distinct_word_is_looked_up_once():
+    asked = []
+
+    def known(words):
+        asked.extend(words)
+        return (f"<{word}>".encode() for word in words)
+
+    found = list(joined_words(["a b b a b", "", "b", "a b"], known))
+    assert found == [b"<a>< b>< b>< a>< b>", b"<>", b"<b>", b"<a>< b>"]
+    assert sorted(w for w in asked if w.startswith(" ")) == [" a", " b"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 1000])
 def test_perfect_hash_is_minimal(n):
     keys = np.array(random.Random(n).sample(range(-10**12, 10**12), n), np.int64)

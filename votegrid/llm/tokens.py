@@ -4,18 +4,37 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Byte-level tokenizers put white space before a word into its first token.
-SPACED_WORD = re.compile(r"\s*\S+|\s+")
+# Latin letters. Byte-level tokenizers end a token between one of them and any ASCII character that is none.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LETTERS_ONLY = re.compile(f" ?[{LETTERS}]+")
+# Parts of a text that byte-level tokenizers never join. White space goes with what follows it.
+PART = re.compile(rf" ?[{LETTERS}]++(?![^\x00-\x7f])|\n(?=[{LETTERS}])|\s*\S+|\s+")
+# A blank that may share a token with white space around it.
+LOOSE_BLANK = re.compile(r" (?!\S)")
 # White space to Python, but not to the tokenizers.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORDS_KEPT = 400_000
-CHARS_AT_ONCE = 100_000
+CHARS_AT_ONCE = 4_000_000
+
+
+def byte_values() -> dict[str, int]:
+    """The characters that stand for single bytes in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves, other bytes for the
+    characters from U+0100 on, in order.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 class RecentWords:
@@ -44,24 +63,55 @@ class RecentWords:
         return map(self.newer.__getitem__, words)
 
 
+def portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in turn, in lists of bounded size."""
+    held, chars = [], 0
+    for text in texts:
+        held.append(text)
+        chars += len(text)
+        if chars > CHARS_AT_ONCE:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
+
+
+def joined_words(texts: list[str], known: RecentWords) -> Iterator[bytes]:
+    """What is known of the words of each text, one after the other.
+
+    Texts are parted at single blanks, which go with the word after them. Each
+    distinct word is looked up once, however often the texts hold it.
+    """
+    split = [text.partition(" ") for text in texts]
+    rest = pc.split_pattern(pa.array([r if blank else None for _, blank, r in split], pa.large_string()), " ")
+    words = rest.flatten().dictionary_encode()
+    found = pa.array(list(known([f" {word}" for word in words.dictionary.to_pylist()])), pa.large_binary())
+    found = found.take(words.indices)
+    ends = np.frombuffer(found.buffers()[1], np.int64)[rest.offsets.to_numpy()].tolist()
+    data = memoryview(found.buffers()[2] or b"")
+    for first, begin, end in zip(known([first for first, *_ in split]), ends, ends[1:]):
+        yield first + data[begin:end]
+
+
 class TextEncoder:
     """Ids of whole texts, encoding each word once while it is in use.
 
     The tokenizers used here never join characters across the start of white
     space, so a text's ids are those of its words in turn, and most words of a
-    corpus were seen before. New words are encoded together, with the
-    tokenizer's end token between them.
+    corpus were seen before. Of new words, plain letters go straight to the
+    tokenizer's model; the others are encoded together, with its end token between them.
     """
 
     def __init__(self, tokenizer_file: str, words_only: bool, words_kept: int):
         self.file = tokenizer_file
-        self.words = str.split if words_only else SPACED_WORD.findall
+        self.parts = str.split if words_only else PART.findall
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids do not fit into two bytes")
         self.gap_id, gap = max(self.tokenizer.get_added_tokens_decoder().items())
         self.gap = gap.content
-        self.known = RecentWords(self._learn, words_kept)
+        self.spelling = {b: c for c, b in byte_values().items()}
+        self.known = RecentWords(self._encoded if words_only else self._learn, words_kept)
 
     @functools.cached_property
     def literal(self) -> Tokenizer:
@@ -71,6 +121,20 @@ class TextEncoder:
         return tokenizer
 
     def _learn(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, from those of its parts."""
+        parts = [PART.findall(word) for word in words]
+        known, others = {}, []
+        tokenize = self.tokenizer.model.tokenize
+        for part in set(chain.from_iterable(parts)):
+            if LETTERS_ONLY.fullmatch(part):
+                spelled = part.encode().decode("latin-1").translate(self.spelling)
+                known[part] = array("H", [token.id for token in tokenize(spelled)]).tobytes()
+            else:
+                others.append(part)
+        known.update(zip(others, self._encoded(others)))
+        return (b"".join(map(known.__getitem__, own)) for own in parts)
+
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
         found = self.tokenizer.encode_batch_fast([self.gap.join(words)], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u2")
         ends = [*np.flatnonzero(ids == self.gap_id).tolist(), len(ids)]
@@ -87,24 +151,18 @@ class TextEncoder:
 
     def all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text; new words of several texts are encoded together."""
-        held, chars = [], 0
-        for text in texts:
-            held.append(text)
-            chars += len(text)
-            if chars > CHARS_AT_ONCE:
-                yield from self._together(held)
-                held, chars = [], 0
-        yield from self._together(held)
+        return chain.from_iterable(map(self._together, portions(texts)))
 
     def _together(self, texts: list[str]) -> Iterator[bytes]:
-        words = [None if self._literal(text) else self.words(text) for text in texts]
-        found = self.known(list(chain.from_iterable(filter(None, words))))
-        for text, own in zip(texts, words):
-            if own is None:
+        literal = [self._literal(text) for text in texts]
+        loose = [not own and LOOSE_BLANK.search(text) is not None for text, own in zip(texts, literal)]
+        found = joined_words([t for t, own, gaps in zip(texts, literal, loose) if not own and not gaps], self.known)
+        for text, own, gaps in zip(texts, literal, loose):
+            if own:
                 ids = self.literal.encode(text, add_special_tokens=False).ids
                 yield np.array(ids, "<u2").tobytes()
             else:
-                yield b"".join(islice(found, len(own)))
+                yield b"".join(self.known(self.parts(text))) if gaps else next(found)
 
 
 @functools.lru_cache(maxsize=1)
