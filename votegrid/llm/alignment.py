@@ -12,7 +12,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from votegrid.llm.common import carried, stored
-from votegrid.llm.tokens import RecentWords, text_encoder
+from votegrid.llm.tokens import RecentWords, byte_values, joined_words, portions, text_encoder
 
 # Pieces never go on across a blank that follows another character.
 BLANKS_AND_WORD = re.compile(r" +[^ ]*")
@@ -35,15 +36,10 @@ RESULTS = (*MEASURES, "groups")
 NOTHING = (0, 0, 0, b"", "")
 
 
-def byte_values() -> dict[str, int]:
-    """The characters that stand for single bytes in byte-level vocabularies.
-
-    Visible Latin-1 characters stand for themselves, other bytes for the
-    characters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+def glued(parts: pa.Array, chosen: np.ndarray) -> bytes:
+    """The chosen ones of ``parts``, one after the other."""
+    found = parts.take(pa.array(chosen)).buffers()[2]
+    return found.to_pybytes() if found else b""
 
 
 class Aligner:
@@ -65,33 +61,39 @@ class Aligner:
         self.first_sizes, self.second_sizes = (np.array(list(map(len, parts))) for parts in
                                                (self.first_bytes, self.second_bytes))
         # Ids as text, each with what may follow it: more of its side, or the next side or group.
-        self.labels = [f"{i}{after}" for side, afters in ((self.first_bytes, ",|"), (self.second_bytes, ",;"))
-                       for i in range(len(side)) for after in afters]
+        self.labels = pa.array([f"{i}{after}".encode() for side, afters in
+                                ((self.first_bytes, ",|"), (self.second_bytes, ",;"))
+                                for i in range(len(side)) for after in afters], pa.large_binary())
+        self.first_parts, self.second_parts = (pa.array(parts, pa.large_binary()) for parts in
+                                               (self.first_bytes, self.second_bytes))
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(BLANK_PIECE, " ").encode()
 
     def _learn(self, words: list[str]) -> Iterator[bytes]:
-        """The pieces of a blank and each word."""
-        found = self.second.encode(words, num_threads=1)
-        return (np.array(ids if word else [self.blank], "<u2").tobytes() for word, ids in zip(words, found))
+        """The pieces of each word, which begins with a blank; nothing has none."""
+        found = self.second.encode([word[1:] for word in words], num_threads=1)
+        return (array("H", [self.blank] if word == " " else ids).tobytes() for word, ids in zip(words, found))
 
-    def _pieces(self, text: str) -> np.ndarray:
-        if text[0] == " " or "  " in text:
-            words = [found[1:] for found in BLANKS_AND_WORD.findall(f" {text}")]
-        else:
-            words = text.split(" ")
-        return np.frombuffer(b"".join(self.known(words)), "<u2").astype(np.int64)
+    def _pieces(self, texts: list[str]) -> Iterator[bytes]:
+        """The pieces of each text, which begins with a blank."""
+        found = joined_words([text for text in texts if "  " not in text], self.known)
+        return (b"".join(self.known(BLANKS_AND_WORD.findall(text))) if "  " in text else next(found)
+                for text in texts)
 
     def __call__(self, text: str | None) -> tuple:
         """Numbers of first and second tokens and of groups, the linked pairs of ids, and the groups' text."""
-        if not text:
-            return NOTHING
-        whole = f" {text}".encode()
-        a, b = np.frombuffer(self.first(f" {text}"), "<u2").astype(np.int64), self._pieces(text)
-        if (b"".join(map(self.first_bytes.__getitem__, a.tolist())) != whole
-                or b"".join(map(self.second_bytes.__getitem__, b.tolist())) != whole):
+        return next(self.all([text or ""]))
+
+    def all(self, texts: Iterable[str]) -> Iterator[tuple]:
+        """The same for each text; new words of several texts are cut together."""
+        for spaced in portions(f" {text}" for text in texts):
+            for text, *ids in zip(spaced, self.first.all(spaced), self._pieces(spaced)):
+                yield self._aligned(text.encode(), *(np.frombuffer(i, "<u2").astype(np.int64) for i in ids))
+
+    def _aligned(self, whole: bytes, a: np.ndarray, b: np.ndarray) -> tuple:
+        if whole == b" " or glued(self.first_parts, a) != whole or glued(self.second_parts, b) != whole:
             return NOTHING
         a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
         a_last, b_last = np.zeros((2, len(whole) + 1), bool)
@@ -103,8 +105,8 @@ class Aligner:
         group = np.cumsum(both)
         order = np.argsort(np.concatenate([2 * group[a_ends - 1], 2 * group[b_ends - 1] + 1]), kind="stable")
         labels = np.concatenate([2 * a + both[a_ends], 2 * (len(self.first_bytes) + b) + both[b_ends]])[order]
-        line = "".join(map(self.labels.__getitem__, labels.tolist()))
-        return len(a), len(b), int(group[-1]), pairs.astype("<u2").tobytes(), line[:-1]
+        line = glued(self.labels, labels)[:-1].decode()
+        return len(a), len(b), int(group[-1]), pairs.astype("<u2").tobytes(), line
 
 
 @functools.lru_cache(maxsize=1)
@@ -143,11 +145,12 @@ def _chunk_rows(chunk: int, texts: list[tuple], digest_only: bool) -> pa.RecordB
 def _aligned_texts(texts: DataFrame, files: tuple[str, str], digest_only: bool) -> DataFrame:
     """Each distinct text aligned, in chunks of bounded size, beside the chunks' counts of pairs."""
     def run(batches):
-        align_text, chunk = aligner(*files), TaskContext.get().partitionId() << 32
+        aligned, chunk = aligner(*files), TaskContext.get().partitionId() << 32
         held, links = [], 0
         for batch in batches:
-            for digest, text, copies in zip(batch["digest"].to_pylist(), batch["text"], batch["copies"].to_pylist()):
-                a, b, groups, pairs, line = align_text(text.as_py())
+            found = aligned.all(text.as_py() for text in batch["text"])
+            for digest, copies, (a, b, groups, pairs, line) in zip(
+                    batch["digest"].to_pylist(), batch["copies"].to_pylist(), found):
                 held.append((digest, copies, a, b, groups, line, pairs))
                 links += len(pairs) // 4
                 if links >= LINKS_AT_ONCE:
