@@ -107,3 +107,15 @@ def test_detailed_voters_hold_few_districts_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
     held = _districts_by_task(registration.voters_by_race_probability(_one_voter_a_district(spark, 2000)))
     assert sum(held) == 2000 and max(held) <= 300
+
+
+def test_many_voters_are_spread_before_they_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(registration, "VOTERS_PER_TASK", 10)
+    monkeypatch.setattr(registration, "PARTS_WRITTEN_AT_ONCE", 4)
+    voters = spark.range(200).select(F.col("id").alias("dwid"), (F.col("id") % 50).alias("district"))
+    dealt = registration.dealt_voters(voters, ["district"])
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
+    rows = dealt.select("dwid", "district", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.dwid for r in rows) == list(range(200))
+    assert len({(r.district, r.task) for r in rows}) == 50

@@ -59,6 +59,9 @@ DETAIL_ORDER = ["statecode", "countyname", "congressionaldistrict", "statehoused
 # Voters of one task in reports that widen them; a voter can become six pivot rows
 # of about a kilobyte each.
 VOTERS_PER_TASK = 20_000
+# Spark writes a shuffle into up to so many parts row by row; for more, each task
+# first gathers its rows in memory (spark.shuffle.sort.bypassMergeThreshold).
+PARTS_WRITTEN_AT_ONCE = 200
 # The demographic dimensions of the district pivot, in column order.
 PIVOT_DIMENSIONS = ["bin_gender", "bin_age", "bin_partyreg", "bin_partisanshippropensity",
                     "bin_votepropensity", "e2020g", "e2022g"]
@@ -78,9 +81,15 @@ def living_registered(voters: DataFrame) -> DataFrame:
 def dealt_voters(base: DataFrame, order: Sequence[str]) -> DataFrame:
     """Deal voters to tasks by ranges of ``order``, about ``VOTERS_PER_TASK``
     to each however many there are. Groups that contain all these columns
-    then lie in one task each and need no further shuffle."""
+    then lie in one task each and need no further shuffle.
+
+    Large files are read in large pieces. Their voters are spread first, so
+    that no task has to gather a whole piece in memory."""
     tasks = max(math.ceil(base.count() / VOTERS_PER_TASK),
                 base.sparkSession.sparkContext.defaultParallelism)
+    if tasks > PARTS_WRITTEN_AT_ONCE:
+        # Spark would drop the first of two shuffles in a row; this condition always holds.
+        base = base.repartition(PARTS_WRITTEN_AT_ONCE, "dwid").where(F.spark_partition_id() >= 0)
     return base.repartitionByRange(tasks, *order)
 
 
