@@ -62,3 +62,19 @@ def test_many_scans_and_shared_slots(spark, monkeypatch):
 
 def test_no_documents(no_documents):
     assert collocations.collocations(no_documents).count() == 0
+
+
+def test_rare_phrases_are_few_rows_between_scans(spark, monkeypatch):
+    """Made-up words, nearly all of which occur once."""
+    rows, stored = [], collocations.stored
+
+    def counted(*args):
+        table = stored(*args)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(collocations, "stored", counted)
+    texts = [(" ".join(f"w{i}x{j}" for j in range(500)) + ". Very common", "en") for i in range(20)]
+    found = collocations.collocations(spark.createDataFrame(texts, "text string, lang string"))
+    assert [tuple(r) for r in found.collect()] == [("en", 1, "very common", 20, 20, 20, 10_040, 1_000_000)]
+    assert max(rows) < 1000
