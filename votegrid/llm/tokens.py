@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import functools
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Latin letters. Byte-level tokenizers end a token between one of them and any ASCII character that is none.
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
@@ -85,7 +84,8 @@ def joined_words(texts: list[str], known: RecentWords) -> Iterator[bytes]:
     split = [text.partition(" ") for text in texts]
     rest = pc.split_pattern(pa.array([r if blank else None for _, blank, r in split], pa.large_string()), " ")
     words = rest.flatten().dictionary_encode()
-    found = pa.array(list(known([f" {word}" for word in words.dictionary.to_pylist()])), pa.large_binary())
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = pa.array(list(known([f" {word}" for word in distinct])), pa.large_binary())
     found = found.take(words.indices)
     ends = np.frombuffer(found.buffers()[1], np.int64)[rest.offsets.to_numpy()].tolist()
     data = memoryview(found.buffers()[2] or b"")
@@ -98,8 +98,8 @@ class TextEncoder:
 
     The tokenizers used here never join characters across the start of white
     space, so a text's ids are those of its words in turn, and most words of a
-    corpus were seen before. Of new words, plain letters go straight to the
-    tokenizer's model; the others are encoded together, with its end token between them.
+    corpus were seen before. New words are encoded together: plain letters as lines, which
+    saves the tokenizer's search for words in them, the others with its end token between them.
     """
 
     def __init__(self, tokenizer_file: str, words_only: bool, words_kept: int):
@@ -110,9 +110,17 @@ class TextEncoder:
             raise ValueError("token ids do not fit into two bytes")
         self.gap_id, gap = max(self.tokenizer.get_added_tokens_decoder().items())
         self.gap = gap.content
-        self.spelling = {b: c for c, b in byte_values().items()}
+        self.line_id = self.tokenizer.token_to_id("\u010a")  # how byte-level vocabularies spell a line end
         self.known = RecentWords(self._encoded if words_only else self._learn, words_kept)
 
+    @functools.cached_property
+    def lines(self) -> Tokenizer:
+        """The tokenizer that splits texts at line ends only."""
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        return tokenizer
+
     @functools.cached_property
     def literal(self) -> Tokenizer:
         """The tokenizer that takes the end token's name in a text as ordinary text."""
@@ -122,24 +130,26 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word, from those of its parts."""
-        parts = [PART.findall(word) for word in words]
-        known, others = {}, []
-        tokenize = self.tokenizer.model.tokenize
-        for part in set(chain.from_iterable(parts)):
-            if LETTERS_ONLY.fullmatch(part):
-                spelled = part.encode().decode("latin-1").translate(self.spelling)
-                known[part] = array("H", [token.id for token in tokenize(spelled)]).tobytes()
-            else:
-                others.append(part)
+        letters = {word for word in words if LETTERS_ONLY.fullmatch(word)}
+        parts = {word: PART.findall(word) for word in words if word not in letters}
+        others = set(chain.from_iterable(parts.values())) - letters
+        letters.update(found := [part for part in others if LETTERS_ONLY.fullmatch(part)])
+        others.difference_update(found)
+        known = dict(zip(letters, self._split_ids(self.lines, "\n", self.line_id, letters)))
         known.update(zip(others, self._encoded(others)))
-        return (b"".join(map(known.__getitem__, own)) for own in parts)
+        return (known[word] if word in letters else b"".join(map(known.__getitem__, parts[word])) for word in words)
+
+    def _encoded(self, words: Iterable[str]) -> Iterator[bytes]:
+        return self._split_ids(self.tokenizer, self.gap, self.gap_id, words)
 
-    def _encoded(self, words: list[str]) -> Iterator[bytes]:
-        found = self.tokenizer.encode_batch_fast([self.gap.join(words)], add_special_tokens=False)[0]
+    @staticmethod
+    def _split_ids(tokenizer: Tokenizer, gap: str, gap_id: int, words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each word, encoded together with ``gap`` between them."""
+        found = tokenizer.encode_batch_fast([gap.join(words)], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u2")
-        ends = [*np.flatnonzero(ids == self.gap_id).tolist(), len(ids)]
+        ends = [*(2 * np.flatnonzero(ids == gap_id)).tolist(), 2 * len(ids)]
         raw = ids.tobytes()
-        return (raw[2 * begin:2 * end] for begin, end in zip([0, *(e + 1 for e in ends[:-1])], ends))
+        return (raw[begin:end] for begin, end in zip([0, *(e + 2 for e in ends[:-1])], ends))
 
     def _literal(self, text: str) -> bool:
         """Whether only the tokenizer itself can split ``text``."""
