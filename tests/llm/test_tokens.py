@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from votegrid.llm import packing, token_files
-from votegrid.llm.tokens import joined_words, text_encoder
+from votegrid.llm.tokens import TextEncoder, joined_words, text_encoder
 
 FILES = [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 
@@ -46,6 +47,14 @@ def test_each_distinct_word_is_looked_up_once():
     assert sorted(w for w in asked if w.startswith(" ")) == [" a", " b"]
 
 
+def test_new_words_are_encoded_together(tokenizers):
+    encoder = TextEncoder(os.path.join(tokenizers, "byte_bpe_50k.json"), words_only=False, words_kept=1000)
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    text = " ".join(a + b + "é" for a in "abcdefghij" for b in "klmnopqrst") + ", a1 b2."
+    assert np.frombuffer(encoder(text), "<u2").tolist() == _whole(tokenizers, "byte_bpe_50k.json")(text)
+    assert len(encoder.tokenizer.mock_calls) < 10
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 1000])
 def test_perfect_hash_is_minimal(n):
     keys = np.array(random.Random(n).sample(range(-10**12, 10**12), n), np.int64)

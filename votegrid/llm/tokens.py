@@ -110,15 +110,15 @@ class TextEncoder:
             raise ValueError("token ids do not fit into two bytes")
         self.gap_id, gap = max(self.tokenizer.get_added_tokens_decoder().items())
         self.gap = gap.content
-        self.line_id = self.tokenizer.token_to_id("\u010a")  # how byte-level vocabularies spell a line end
+        self.spelling = {b: c for c, b in byte_values().items()}
+        self.line_id = self.tokenizer.token_to_id(self.spelling[0x0A])
         self.known = RecentWords(self._encoded if words_only else self._learn, words_kept)
 
     @functools.cached_property
     def lines(self) -> Tokenizer:
-        """The tokenizer that splits texts at line ends only."""
+        """The tokenizer for texts that are spelled already, which it splits at line ends only."""
         tokenizer = Tokenizer.from_file(self.file)
-        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(self.spelling[0x0A], "isolated")
         return tokenizer
 
     @functools.cached_property
@@ -135,17 +135,18 @@ class TextEncoder:
         others = set(chain.from_iterable(parts.values())) - letters
         letters.update(found := [part for part in others if LETTERS_ONLY.fullmatch(part)])
         others.difference_update(found)
-        known = dict(zip(letters, self._split_ids(self.lines, "\n", self.line_id, letters)))
+        spelled = "\n".join(letters).encode().decode("latin-1").translate(self.spelling)
+        known = dict(zip(letters, self._split_ids(self.lines, spelled, self.line_id)))
         known.update(zip(others, self._encoded(others)))
         return (known[word] if word in letters else b"".join(map(known.__getitem__, parts[word])) for word in words)
 
     def _encoded(self, words: Iterable[str]) -> Iterator[bytes]:
-        return self._split_ids(self.tokenizer, self.gap, self.gap_id, words)
+        return self._split_ids(self.tokenizer, self.gap.join(words), self.gap_id)
 
     @staticmethod
-    def _split_ids(tokenizer: Tokenizer, gap: str, gap_id: int, words: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each word, encoded together with ``gap`` between them."""
-        found = tokenizer.encode_batch_fast([gap.join(words)], add_special_tokens=False)[0]
+    def _split_ids(tokenizer: Tokenizer, text: str, gap_id: int) -> Iterator[bytes]:
+        """The ids of each word of a text that has the token ``gap_id`` between them."""
+        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u2")
         ends = [*(2 * np.flatnonzero(ids == gap_id)).tolist(), 2 * len(ids)]
         raw = ids.tobytes()
