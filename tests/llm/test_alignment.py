@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +89,22 @@ def _expected(rows, plain):
                len(found), sum(count[p] == most[p[0]] for p in found), sum(count[p] for p in found), line)
 
 
+def test_counting_a_chunk_takes_little_memory():
+    """Links made up for the test: 200 texts with 2000 of them each."""
+    links = np.random.default_rng(0).integers(0, 5000, (200, 2000)).astype("<u4")
+    texts = [(str(i), i % 3 + 1, 1, 1, 1, "x", own.tobytes()) for i, own in enumerate(links)]
+    tracemalloc.start()
+    counted = alignment._chunk_rows(0, texts).to_pylist()[-1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * links.size
+    expected = Counter()
+    for i, own in enumerate(links.tolist()):
+        expected.update(dict.fromkeys(own, i % 3 + 1))
+    pairs, documents = np.frombuffer(counted["pairs"], "<u4"), np.frombuffer(counted["documents"], "<i8")
+    assert dict(zip(pairs.tolist(), documents.tolist())) == expected
+
+
 def test_alignment_of_odd_rows(odd_documents, no_documents, tokenizers, plain, monkeypatch):
     short = odd_documents.where("doc_id is null or doc_id <> 8").withColumnRenamed("size", "chunk")
     files = [os.path.join(tokenizers, f) for f in FILES]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from votegrid.llm.common import carried, stored
-from votegrid.llm.tokens import RecentWords, byte_values, joined_words, portions, text_encoder
+from votegrid.llm.tokens import RecentWords, byte_values, joined_words, portions, release_memory, text_encoder
 
 # Pieces never go on across a blank that follows another character.
 BLANKS_AND_WORD = re.compile(r" +[^ ]*")
@@ -119,22 +119,18 @@ ALIGNED = ("chunk long, digest string, n_a long, n_b long, n_groups long, groups
            "links binary, pairs binary, documents binary")
 
 
-def _chunk_rows(chunk: int, texts: list[tuple], digest_only: bool) -> pa.RecordBatch:
+def _chunk_rows(chunk: int, texts: list[tuple]) -> pa.RecordBatch:
     """A row for each text, whose links are places among the chunk's distinct pairs, and one for the pairs."""
     sizes = [len(links) // 4 for *_, links in texts]
     pairs, places = np.unique(np.frombuffer(b"".join(t[-1] for t in texts), "<u4"), return_inverse=True)
-    text_of = np.repeat(np.arange(len(texts)), sizes)
-    # A pair counts once for each document of each text that links it.
-    once = np.unique(text_of * np.int64(max(len(pairs), 1)) + places)
-    copies = np.array([t[1] for t in texts], np.int64)
-    documents = np.zeros(len(pairs), np.int64)
-    np.add.at(documents, once % max(len(pairs), 1), copies[once // max(len(pairs), 1)])
-    ends = np.cumsum(sizes)
-    own = [places[end - n:end].astype("<u4").tobytes() for n, end in zip(sizes, ends.tolist())]
+    documents, own = np.zeros(len(pairs), np.int64), []
+    for (_, copies, *_), n, end in zip(texts, sizes, np.cumsum(sizes).tolist()):
+        linked = places[end - n:end].astype("<u4")
+        # A pair counts once for each document of each text that links it.
+        documents[np.unique(linked)] += copies
+        own.append(linked.tobytes())
     n = len(texts)
     digests, _, a, b, groups, lines, _ = zip(*texts)
-    if digest_only:
-        lines = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in lines]
     columns = [[chunk] * (n + 1), [*digests, None], [*a, None], [*b, None], [*groups, None], [*lines, None],
                [*own, None], [None] * n + [pairs.tobytes()], [None] * n + [documents.tobytes()]]
     types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()] + [pa.binary()] * 3
@@ -151,13 +147,18 @@ def _aligned_texts(texts: DataFrame, files: tuple[str, str], digest_only: bool)
             found = aligned.all(text.as_py() for text in batch["text"])
             for digest, copies, (a, b, groups, pairs, line) in zip(
                     batch["digest"].to_pylist(), batch["copies"].to_pylist(), found):
+                if digest_only and line:
+                    line = hashlib.sha256(line.encode()).hexdigest()
                 held.append((digest, copies, a, b, groups, line, pairs))
                 links += len(pairs) // 4
                 if links >= LINKS_AT_ONCE:
-                    yield _chunk_rows(chunk, held, digest_only)
+                    yield _chunk_rows(chunk, held)
                     held, links, chunk = [], 0, chunk + 1
+                    release_memory()
         if held:
-            yield _chunk_rows(chunk, held, digest_only)
+            yield _chunk_rows(chunk, held)
+        held = []
+        release_memory()
 
     return texts.mapInArrow(run, ALIGNED)
 
