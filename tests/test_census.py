@@ -97,6 +97,37 @@ def test_long_profile_holds_few_districts_in_a_task(spark, monkeypatch):
     assert sum(held) == 2000 and max(held) <= 300
 
 
+def _shuffles_asked_for(report):
+    return report._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression")
+
+
+def test_long_profile_moves_each_voter_once(spark, monkeypatch):
+    monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
+    monkeypatch.setattr(registration, "PARTS_WRITTEN_AT_ONCE", 10)
+    report = registration.district_profile_long(_one_voter_a_district(spark, 2000))
+    assert _shuffles_asked_for(report) == 1
+    held = _districts_by_task(report)
+    assert sum(held) == 2000 and max(held) <= 500
+
+
+def test_long_profile_keeps_odd_voters(spark):
+    # Made-up voters: no county, no party, no probability, and one that comes twice.
+    voters = _one_voter_a_district(spark, 1).drop("dwid", "voterstatus", "countyname", "bin_partyreg",
+                                                  "bin_gender", "prob_race_white")
+    odd = spark.createDataFrame(
+        [(1, "active", None, "None", "Male", 0.5), (1, "active", None, "None", "Male", 0.5),
+         (2, "inactive", None, None, "Male", 0.25), (3, "active", "Clay", "None", None, None)],
+        "dwid long, voterstatus string, countyname string, bin_partyreg string, bin_gender string, "
+        "prob_race_white double")
+    rows = registration.district_profile_long(voters.crossJoin(odd)).where("bin_race = 'White'").collect()
+    got = {(r.countyname, r.dimension, r.value): tuple(r[m] for m in registration.MEASURES)
+           for r in rows if r.dimension in ("bin_gender", "bin_partyreg")}
+    assert got == {(None, "bin_gender", "Male"): (1.25, 1.0, 0.25),
+                   (None, "bin_partyreg", "None"): (1.0, 1.0, None),
+                   ("Clay", "bin_partyreg", "None"): (None, None, None)}
+    assert registration.district_profile_long(voters.crossJoin(odd).limit(0)).count() == 0
+
+
 def test_pivot_holds_few_districts_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
     held = _districts_by_task(registration.district_pivot(_one_voter_a_district(spark, 2000)))

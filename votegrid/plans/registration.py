district_profile_long: move each voter once and split race classes last

Symptom: district_profile_long shuffled every voter twice once there were more than 4 million of them, and read the first shuffle twice.
Evidence: on 4.9 million voters it wrote 858 MB of shuffle data and read 1,337 MB. Each voter became 42 rows before they were summed, so tasks had to be small (up to 471 MB of memory for 20,000 voters), and more than 200 tasks need the extra shuffle.
Fix: voters are summed per district and dimension value first and split into race classes afterwards. A task then has room for five times as many voters, and the extra shuffle starts at 20 million living voters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 745 -> 386 s, shuffle 1.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 438 -> 113 MB; at 6 GB of input CPU 1930 -> 930 s, shuffle 7.28 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 182 -> 113 MB; with hot keys, at 1 GB of input CPU 738 -> 420 s, shuffle 1.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 421 -> 113 MB.

@@ -78,14 +78,19 @@ def living_registered(voters: DataFrame) -> DataFrame:
     return base
 
 
-def dealt_voters(base: DataFrame, order: Sequence[str]) -> DataFrame:
+def dealt_voters(base: DataFrame, order: Sequence[str], most: int = 1) -> DataFrame:
     """Deal voters to tasks by ranges of ``order``, about ``VOTERS_PER_TASK``
     to each however many there are. Groups that contain all these columns
     then lie in one task each and need no further shuffle.
 
-    Large files are read in large pieces. Their voters are spread first, so
-    that no task has to gather a whole piece in memory."""
-    tasks = max(math.ceil(base.count() / VOTERS_PER_TASK),
+    Large files are read in large pieces. For more than ``PARTS_WRITTEN_AT_ONCE``
+    tasks, voters are spread first, so that no task has to gather a whole piece
+    in memory. That moves every voter twice. Reports that hold a voter in less
+    memory than the pivot avoid it for longer: their tasks take up to ``most``
+    times as many voters."""
+    voters = base.count()
+    tasks = max(min(math.ceil(voters / VOTERS_PER_TASK), PARTS_WRITTEN_AT_ONCE),
+                math.ceil(voters / (most * VOTERS_PER_TASK)),
                 base.sparkSession.sparkContext.defaultParallelism)
     if tasks > PARTS_WRITTEN_AT_ONCE:
         # Spark would drop the first of two shuffles in a row; this condition always holds.
@@ -156,26 +161,28 @@ def pivot_domains(voters: DataFrame,
             .orderBy(order[F.col("dimension")], "value"))
 
 
-def _district_dimension_rows(voters: DataFrame, pad: str,
-                             dimensions: Sequence[str]) -> DataFrame:
+def _district_dimension_rows(voters: DataFrame, pad: str, dimensions: Sequence[str],
+                             long: bool = False) -> DataFrame:
     """Per district, dimension combination and race class: the measures. All
-    rows of a district lie in one task."""
-    base = dealt_voters(_padded_districts(living_registered(voters), pad), DISTRICT_ORDER)
-    return expected_by_class(base, DISTRICT_KEYS + list(dimensions))
+    rows of a district lie in one task. With ``long``, each dimension counts by
+    itself: its name and non-null value stand in place of the combination."""
+    base = dealt_voters(_padded_districts(living_registered(voters), pad), DISTRICT_ORDER,
+                        most=5 if long else 1)
+    if not long:
+        return expected_by_class(base, DISTRICT_KEYS + list(dimensions))
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"),
+                               F.col(d).cast("string").alias("value"))
+                      for d in dimensions])
+    return expected_by_class(base.select("*", F.inline(pairs)).where(F.col("value").isNotNull()),
+                             DISTRICT_KEYS + ["dimension", "value"])
 
 
 def district_profile_long(voters: DataFrame, pad: str = "0",
                           dimensions: Sequence[str] = PIVOT_DIMENSIONS) -> DataFrame:
     """The district pivot in long form: per district, race class, dimension
     and non-null value, the summed measures."""
-    rows = _district_dimension_rows(voters, pad, dimensions)
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"),
-                               F.col(d).cast("string").alias("value"))
-                      for d in dimensions])
-    exploded = rows.select(*DISTRICT_RACE_KEYS, *MEASURES, F.inline(pairs))
-    return (exploded.where(F.col("value").isNotNull())
-            .groupBy(*DISTRICT_RACE_KEYS, "dimension", "value")
-            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    rows = _district_dimension_rows(voters, pad, dimensions, long=True)
+    return rows.select(*DISTRICT_RACE_KEYS, "dimension", "value", *MEASURES)
 
 
 def district_pivot(voters: DataFrame, pad: str = "0",
