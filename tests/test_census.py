@@ -140,6 +140,15 @@ def test_detailed_voters_hold_few_districts_in_a_task(spark, monkeypatch):
     assert sum(held) == 2000 and max(held) <= 300
 
 
+def test_detailed_voters_move_once_and_come_in_order(spark, monkeypatch):
+    monkeypatch.setattr(registration, "VOTERS_PER_TASK", 100)
+    monkeypatch.setattr(registration, "PARTS_WRITTEN_AT_ONCE", 10)
+    report = registration.voters_by_race_probability(_one_voter_a_district(spark, 2000))
+    assert _shuffles_asked_for(report) == 1
+    rows = report.select(F.spark_partition_id().alias("task"), "statehousedistrict").collect()
+    assert len(rows) == 12000 and rows == sorted(rows)
+
+
 def test_many_voters_are_spread_before_they_are_dealt(spark, monkeypatch):
     monkeypatch.setattr(registration, "VOTERS_PER_TASK", 10)
     monkeypatch.setattr(registration, "PARTS_WRITTEN_AT_ONCE", 4)

@@ -98,12 +98,13 @@ def dealt_voters(base: DataFrame, order: Sequence[str], most: int = 1) -> DataFr
     return base.repartitionByRange(tasks, *order)
 
 
-def expected_by_class(base: DataFrame, keys: Sequence[str],
-                      measures: Sequence[str] = MEASURES) -> DataFrame:
+def expected_by_class(base: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES,
+                      order: Sequence[str] = ()) -> DataFrame:
     """Sum race probabilities per group of ``keys`` and race class: one row
     per group and class (even when the sum is 0 or null). The ``_active``
     and ``_inactive`` measures only sum over voters of that status; a sum
-    with nothing to add is null."""
+    with nothing to add is null. With ``order``, some of the keys, each task's
+    rows come in that order; groups are sorted before they become six rows."""
     status = F.col("voterstatus")
     aggs = []
     for i, (prob, _, _) in enumerate(RACE_PROBABILITY_CLASSES):
@@ -113,6 +114,8 @@ def expected_by_class(base: DataFrame, keys: Sequence[str],
                  F.when(status == ("active" if m.endswith("_active") else "inactive"), p))
             aggs.append(F.sum(v).alias(f"_{i}_{m}"))
     grouped = base.groupBy(*keys).agg(*aggs)
+    if order:
+        grouped = grouped.sortWithinPartitions(*order)
     classes = F.array(*[
         F.struct(F.lit(race).alias("bin_race"), F.lit(bipoc).alias("bin_race_bipoc"),
                  *[F.col(f"_{i}_{m}").alias(m) for m in measures])
@@ -124,10 +127,9 @@ def voters_by_race_probability(voters: DataFrame) -> DataFrame:
     """Expected living registered voters per detailed district, demographic
     group and race class (19 keys, nulls grouped together), in the order of
     ``DETAIL_ORDER``, as they are stored."""
-    base = dealt_voters(living_registered(voters), DETAIL_ORDER + ["uniqueprecinctcode"])
-    out = expected_by_class(base, DETAIL_KEYS + DEMOGRAPHIC_KEYS)
-    return (out.select(*DETAIL_KEYS, *RACE_KEYS, *DEMOGRAPHIC_KEYS, *MEASURES)
-            .sortWithinPartitions(*DETAIL_ORDER))
+    base = dealt_voters(living_registered(voters), DETAIL_ORDER + ["uniqueprecinctcode"], most=2)
+    out = expected_by_class(base, DETAIL_KEYS + DEMOGRAPHIC_KEYS, order=DETAIL_ORDER)
+    return out.select(*DETAIL_KEYS, *RACE_KEYS, *DEMOGRAPHIC_KEYS, *MEASURES)
 
 
 def precinct_expected_voters(voters: DataFrame) -> DataFrame:
