@@ -197,6 +197,18 @@ def test_reconcile_tolerance(spark, a, b, fails):
     assert Q.evaluate("m", left, [rule]).collect()[0].failures == fails
 
 
+def test_usual_values_counted_side_by_side_give_the_same_failures(spark):
+    # Made-up rows: repeated usual, unusual and missing values, missing keys, and single rows.
+    rows = spark.createDataFrame(
+        [("GA", "White"), ("GA", "White"), ("GA", "White"), ("GA", "Black"), ("TX", "White"),
+         ("TX", None), ("TX", None), ("TX", "Martian"), ("TX", "Martian"), ("TX", "Venusian"),
+         (None, "Black"), (None, "Black"), (None, None)], "statecode string, bin_race string")
+    for df, fails in ((rows, 4), (rows.distinct(), 0), (rows.limit(0), 0)):
+        rules = [Q.unique_combination(["statecode", "bin_race"], usual=usual)
+                 for usual in ((), ("White", "Black"))]
+        assert [Q.evaluate("m", df, [rule]).collect()[0].failures for rule in rules] == [fails, fails]
+
+
 def test_every_rule_kind_can_fail(spark):
     df = spark.createDataFrame([("a", "X", 1.5, 1, 2), ("a", "Y", 0.5, 3, 1),
                                 (None, "Y", None, None, 1)],

@@ -42,6 +42,12 @@ def test_threshold_lists_scan_once(spark):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_pivot_checks_do_not_shuffle_a_row_for_each_race(spark):
+    shuffles = [line for line in _plan(jobs.district_pivot_checks(spark, tables("sf0.001"))).splitlines()
+                if "hashpartitioning" in line]
+    assert shuffles and not any("bin_race" in line for line in shuffles)
+
+
 def _depth(line):
     return len(line) - len(line.lstrip(" :+-|"))
 

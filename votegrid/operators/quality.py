@@ -59,11 +59,27 @@ def unique(col: str) -> TableRule:
     return TableRule(f"unique:{col}", failures)
 
 
-def unique_combination(cols: Sequence[str]) -> TableRule:
-    """Distinct combinations (nulls equal) found on more than one row."""
+def unique_combination(cols: Sequence[str], usual: Sequence[str] = ()) -> TableRule:
+    """Distinct combinations (nulls equal) found on more than one row.
+
+    ``usual`` names common values of the last column. They are counted side by
+    side, in one row for each combination of the other columns, so that far
+    fewer rows are shuffled. Any other value is still counted by itself."""
+    *others, last = cols
+
     def failures(df: DataFrame) -> DataFrame:
-        return (df.groupBy(*cols).count()
-                .agg(F.count_if(F.col("count") > 1).alias("failures")))
+        if not usual:
+            return (df.groupBy(*cols).count()
+                    .agg(F.count_if(F.col("count") > 1).alias("failures")))
+        is_usual = F.coalesce(F.col(last).isin(*usual), F.lit(False))
+        counts = (df.groupBy(*others, is_usual.alias("_usual"),
+                             F.when(~is_usual, F.col(last)).alias("_unusual"))
+                  .agg(F.count_if(~is_usual).alias("_n"),
+                       *[F.count_if(F.col(last) == v).alias(f"_n{i}")
+                         for i, v in enumerate(usual)]))
+        repeated = [F.count_if(F.col(n) > 1)
+                    for n in ("_n", *(f"_n{i}" for i in range(len(usual))))]
+        return counts.agg(reduce(lambda x, y: x + y, repeated).alias("failures"))
     return TableRule(f"unique_combination:{','.join(cols)}", failures)
 
 

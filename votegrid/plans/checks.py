@@ -82,8 +82,10 @@ def district_pivot_checks(district_totals: DataFrame, by_race_prob: DataFrame,
     """Grain and two conservation checks, on any table carrying the pivot's
     keys and total measures."""
     tot = F.sum("regvoters_tot")
+    races = [race for _, race, _ in registration.RACE_PROBABILITY_CLASSES]
     rules = [Q.unique_combination(["statecode", "countyname", "congressionaldistrict",
-                                   "statehousedistrict", "statesenatedistrict", "bin_race"]),
+                                   "statehousedistrict", "statesenatedistrict", "bin_race"],
+                                  usual=races),
              Q.reconcile("sum(regvoters_tot) by statecode vs voters_by_race_probability",
                          tot, by_race_prob, F.sum("regvoters_tot"), ["statecode"],
                          tolerance=TOLERANCE),
