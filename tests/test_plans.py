@@ -42,6 +42,12 @@ def test_threshold_lists_scan_once(spark):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_measures_that_a_report_drops_are_not_summed(spark):
+    totals = jobs.district_race_totals(spark, tables("sf0.001"))
+    assert "regvoters_tot_active" in _plan(totals)
+    assert "regvoters_tot_active" not in _plan(totals.select("statecode", "bin_race", "regvoters_tot"))
+
+
 def test_pivot_checks_do_not_shuffle_a_row_for_each_race(spark):
     shuffles = [line for line in _plan(jobs.district_pivot_checks(spark, tables("sf0.001"))).splitlines()
                 if "hashpartitioning" in line]

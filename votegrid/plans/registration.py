@@ -116,11 +116,14 @@ def expected_by_class(base: DataFrame, keys: Sequence[str], measures: Sequence[s
     grouped = base.groupBy(*keys).agg(*aggs)
     if order:
         grouped = grouped.sortWithinPartitions(*order)
-    classes = F.array(*[
-        F.struct(F.lit(race).alias("bin_race"), F.lit(bipoc).alias("bin_race_bipoc"),
-                 *[F.col(f"_{i}_{m}").alias(m) for m in measures])
-        for i, (_, race, bipoc) in enumerate(RACE_PROBABILITY_CLASSES)])
-    return grouped.select(*keys, F.inline(classes))
+    classes = F.array(*[F.struct(F.lit(i).alias("_class"), F.lit(race).alias("bin_race"),
+                                 F.lit(bipoc).alias("bin_race_bipoc"))
+                        for i, (_, race, bipoc) in enumerate(RACE_PROBABILITY_CLASSES)])
+    # Each measure is picked by itself, so that Spark leaves out those that a report drops.
+    picked = [F.coalesce(*[F.when(F.col("_class") == i, F.col(f"_{i}_{m}"))
+                           for i in range(len(RACE_PROBABILITY_CLASSES))]).alias(m)
+              for m in measures]
+    return grouped.select("*", F.inline(classes)).select(*keys, *RACE_KEYS, *picked)
 
 
 def voters_by_race_probability(voters: DataFrame) -> DataFrame:
